@@ -35,7 +35,7 @@ def _norm_value(v, digits: int):
             v = v.tz_convert("UTC").tz_localize(None)
         return v.strftime("%Y-%m-%dT%H:%M:%S.%f")
     if isinstance(v, datetime.date):
-        return v.isoformat()
+        return pd.Timestamp(v).strftime("%Y-%m-%dT%H:%M:%S.%f")
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
     if isinstance(v, float):

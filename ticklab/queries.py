@@ -11,7 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticklab.operators import dedup as D
+from ticklab.operators import quality as Q
+from ticklab.operators import quotes as P
+from ticklab.operators import summaries as S
 from ticklab.operators import trends as T
+from ticklab.operators import views as V
 from ticklab.session import configure
 from ticklab.sources import tables
 
@@ -60,3 +65,234 @@ def trend_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored trend rows relabelled from their momentum by the strict 0.05 % threshold."""
     configure(spark)
     return T.relabel(tables.trend_metrics(spark, tables_dir))
+
+
+# --- quality checks and counts ---------------------------------------------------
+
+# Reference time and freshness limit for the checks and freshness views.
+AS_OF = "2026-05-29T00:00:00+00:00"
+MAX_AGE_MINUTES = 60
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return tables.raw_prices(spark, tables_dir)
+
+
+def _trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return tables.trend_metrics(spark, tables_dir)
+
+
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return tables.check_log(spark, tables_dir)
+
+
+def invalid_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tick rows with a missing/blank asset, a bad price or no readable time, as stored."""
+    return Q.invalid_ticks(_raw(spark, tables_dir))
+
+
+def duplicate_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(asset, tick time) pairs recorded more than once, with their row counts."""
+    return Q.duplicate_ticks(_raw(spark, tables_dir))
+
+
+def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of duplicated (asset, tick time) keys."""
+    return Q.duplicate_count(_raw(spark, tables_dir))
+
+
+def stale_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assets with no tick in the last 60 minutes before the reference time."""
+    return Q.stale_assets(_raw(spark, tables_dir), AS_OF, MAX_AGE_MINUTES)
+
+
+def asset_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per asset: newest tick time, its age in minutes and a stale flag."""
+    return Q.asset_freshness(_raw(spark, tables_dir), AS_OF, MAX_AGE_MINUTES)
+
+
+def invalid_price_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tick rows with a bad price or asset (time ignored)."""
+    return Q.invalid_price_count(_raw(spark, tables_dir))
+
+
+def invalid_label_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored trend rows whose label is missing or not up/down/flat."""
+    return Q.invalid_label_count(_trends(spark, tables_dir))
+
+
+def null_and_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.null_and_range_check(_raw(spark, tables_dir))
+
+
+def duplicate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.duplicate_check(_raw(spark, tables_dir))
+
+
+def freshness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.freshness_check(_raw(spark, tables_dir), AS_OF, MAX_AGE_MINUTES)
+
+
+def trend_metrics_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.trend_metrics_not_empty(_trends(spark, tables_dir))
+
+
+def trend_label_values_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.trend_label_values_valid(_trends(spark, tables_dir))
+
+
+def integrity_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four count-based integrity checks on ticks and trends (not logged)."""
+    return Q.integrity_gate(_raw(spark, tables_dir), _trends(spark, tables_dir))
+
+
+def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of every required column of the tick, trend and check-log tables."""
+    configure(spark)
+    return Q.required_column_nulls(
+        {
+            "raw_prices": tables.raw_prices(spark, tables_dir),
+            "trend_metrics": tables.trend_metrics(spark, tables_dir),
+            "dq_check_results": tables.check_log(spark, tables_dir),
+        }
+    )
+
+
+def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the warehouse tables; names are checked before any read."""
+    configure(spark)
+    return tables.count_rows(
+        spark, tables_dir, ["raw_prices", "quote_payloads", "trend_metrics", "dq_check_results", "watchlist"]
+    )
+
+
+def trend_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend keys stored more than once and whether their copies agree."""
+    return Q.trend_duplicate_keys(_trends(spark, tables_dir))
+
+
+# --- serving views ---------------------------------------------------------------
+
+
+def asset_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks of the watchlist's assets, matched exactly."""
+    configure(spark)
+    return V.asset_filter(tables.ticks(spark, tables_dir), tables.watchlist(spark, tables_dir))
+
+
+def distinct_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct asset with ticks, in code-point order."""
+    return V.distinct_assets(_raw(spark, tables_dir))
+
+
+def price_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices of the dashboard's assets by tick time; a repeated cell is an error."""
+    configure(spark)
+    return V.price_pivot(tables.ticks(spark, tables_dir), V.DASHBOARD_ASSETS)
+
+
+def moving_average_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moving averages of the dashboard's assets by window end; a repeated cell is an error."""
+    return V.moving_average_pivot(_trends(spark, tables_dir), V.DASHBOARD_ASSETS)
+
+
+def latest_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trend row at each asset's newest window end, ties kept, by asset."""
+    return V.latest_trend(_trends(spark, tables_dir))
+
+
+def latest_trend_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One newest trend row per asset."""
+    return V.latest_trend_row(_trends(spark, tables_dir))
+
+
+def latest_check_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the newest check run."""
+    return V.latest_check_run(_log(spark, tables_dir))
+
+
+def price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole price history, oldest first."""
+    configure(spark)
+    return V.price_series(tables.ticks(spark, tables_dir))
+
+
+def trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored trend history, oldest first."""
+    return V.trend_series(_trends(spark, tables_dir))
+
+
+def check_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty newest check-log rows."""
+    return V.check_history(_log(spark, tables_dir))
+
+
+def tick_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retry duplicates collapsed to the first landed row per asset and tick time."""
+    configure(spark)
+    return D.tick_dedup(tables.ticks(spark, tables_dir))
+
+
+# --- summaries -------------------------------------------------------------------
+
+
+def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return S.valid_ticks(tables.ticks(spark, tables_dir))
+
+
+def daily_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per asset and UTC day: count, open, close, low, high and mean of valid ticks."""
+    return S.daily_price_summary(_valid(spark, tables_dir))
+
+
+def daily_trend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per asset, day and window size: counts of each stored label."""
+    return S.daily_trend_summary(_trends(spark, tables_dir))
+
+
+def check_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and check: rows logged, failures and runs."""
+    return S.check_status_daily(_log(spark, tables_dir))
+
+
+def approx_distinct_assets_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: valid ticks and an estimate of distinct assets that ticked."""
+    return S.approx_distinct_assets_daily(_valid(spark, tables_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per asset: approximate 5th, 50th and 95th price percentiles of valid ticks."""
+    return S.approx_price_quantiles(_valid(spark, tables_dir))
+
+
+# --- quote payloads --------------------------------------------------------------
+
+
+def _payloads(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    configure(spark)
+    return tables.quote_payloads(spark, tables_dir), tables.watchlist(spark, tables_dir)
+
+
+def quote_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One tick per readable poll and watched asset quoted in US dollars."""
+    return P.quote_ticks(*_payloads(spark, tables_dir))
+
+
+def missing_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per readable poll, each watched asset without a usable US-dollar quote."""
+    return P.missing_quotes(*_payloads(spark, tables_dir))
+
+
+def missing_quote_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per watched asset: readable polls and how many lacked its quote."""
+    return P.missing_quote_counts(*_payloads(spark, tables_dir))
+
+
+def quote_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable number in every readable poll, one row per asset and currency."""
+    payloads, _ = _payloads(spark, tables_dir)
+    return P.quote_flatten(payloads)
