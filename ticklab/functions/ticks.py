@@ -35,10 +35,33 @@ def tick_time(text: Column | str) -> Column:
     """The UTC instant an ``observed_at`` text denotes, or NULL.
 
     Only the four layouts count; any other text, an impossible date or time, empty
-    text or NULL gives NULL. The text is rewritten to one layout with an explicit
-    ``+00:00`` offset, so the result does not depend on the session time zone.
+    text or NULL gives NULL. Each layout is recognised by its length and fixed
+    marks and parsed by a strict formatter (fixed-width digits, real calendar
+    dates); layouts without an offset get ``+00:00`` appended, so the result does
+    not depend on the session time zone.
     """
     s = F.col(text) if isinstance(text, str) else text
+    n = F.length(s)
+    t_mark = F.substring(s, 11, 1) == F.lit("T")
+    utc = s.endswith("+00:00")
+    with_offset = "yyyy-MM-dd'T'HH:mm:ssXXX"
+    return (
+        F.when(
+            (n == 32) & t_mark & utc & (F.substring(s, 20, 1) == F.lit(".")),
+            F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
+        )
+        .when((n == 25) & t_mark & utc, F.try_to_timestamp(s, F.lit(with_offset)))
+        .when((n == 19) & t_mark, F.try_to_timestamp(F.concat(s, F.lit("+00:00")), F.lit(with_offset)))
+        .when(
+            (n == 19) & (F.substring(s, 11, 1) == F.lit(" ")),
+            F.try_to_timestamp(F.concat(s, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX")),
+        )
+    )
+
+
+def tick_time_reference(text: Column | str) -> Column:
+    """The same rule written with a regular expression; slower, kept for tests."""
+    s = F.col(text) if isinstance(text, str) else text
     fraction = F.when(F.substring(s, 20, 1) == ".", F.substring(s, 21, 6)).otherwise(
         F.lit("000000")
     )

@@ -420,12 +420,16 @@ def _nulls_sql(table: str) -> str:
 
 REQUIRED_COLUMNS_SQL = " UNION ALL ".join(_nulls_sql(t) for t in REQUIRED_COLUMNS)
 
-INVALID_TREND_ROWS_SQL = """
+def _not_finite_sql(c: str) -> str:
+    # NaN is tested on the text form: DuckDB's isnan misses NaN read from some files.
+    return f"({c} IS NULL OR lower(CAST({c} AS VARCHAR)) LIKE '%nan%' OR isinf({c}))"
+
+
+INVALID_TREND_ROWS_SQL = f"""
 SELECT * FROM trend_metrics
 WHERE id IS NULL OR asset IS NULL OR window_end IS NULL OR window_size IS NULL OR window_size < 1
-   OR moving_avg_usd IS NULL OR isnan(moving_avg_usd) OR isinf(moving_avg_usd)
-   OR volatility IS NULL OR isnan(volatility) OR isinf(volatility) OR volatility < 0
-   OR momentum IS NULL OR isnan(momentum) OR isinf(momentum)
+   OR {_not_finite_sql('moving_avg_usd')} OR {_not_finite_sql('volatility')} OR volatility < 0
+   OR {_not_finite_sql('momentum')}
    OR trend_label IS NULL OR trend_label NOT IN ('up', 'down', 'flat')"""
 
 TREND_DUPLICATE_KEYS_SQL = """

@@ -41,12 +41,29 @@ DEFAULT_ROWS_PER_SPLIT = 2_000_000
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, time: str, rows_per_split: int) -> DataFrame:
-    """Keys holding more than ``rows_per_split`` rows, with their split width."""
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(F.unix_micros(F.col(time))).alias("_t0"),
-        F.max(F.unix_micros(F.col(time))).alias("_t1"),
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """``(key, _n)``: rows per key (a partial aggregate)."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def hot_keys(
+    df: DataFrame, key: str, time: str, rows_per_split: int, counts: DataFrame | None = None
+) -> DataFrame:
+    """Keys holding more than ``rows_per_split`` rows, with their time origin and split width.
+
+    ``counts`` may be precomputed from a cheaper source (an upper bound of the
+    rows of ``df`` per key is enough: it only decides which keys are split).
+    """
+    counts = key_counts(df, key) if counts is None else counts
+    candidates = counts.where(F.col("_n") > F.lit(rows_per_split)).select(key)
+    stats = (
+        df.join(F.broadcast(candidates), on=key, how="left_semi")
+        .groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(F.unix_micros(F.col(time))).alias("_t0"),
+            F.max(F.unix_micros(F.col(time))).alias("_t1"),
+        )
     )
     return stats.where(F.col("_n") > F.lit(rows_per_split)).select(
         key,
@@ -68,19 +85,26 @@ def with_lookback(
     lookback: int,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` plus ``_split`` and ``_halo`` columns (see module doc).
 
     Rows are ordered by ``(time, tiebreak)`` within a key. A window over
     ``partitionBy(key, _split).orderBy(time, tiebreak).rowsBetween(-lookback, 0)``
     sees, for every non-halo row, exactly the frame it would see over the whole key.
+    ``counts`` (``key, _n``) may come from a cheaper read than ``df``; when no key
+    exceeds ``rows_per_split`` the frame is left whole and nothing else is computed.
     """
     if lookback < 0:
         raise ValueError("lookback must be >= 0")
     columns = df.columns
-    spark = df.sparkSession
-    shared_dir(spark)
-    hot = hot_keys(df, key, time, rows_per_split).checkpoint(eager=True)
+    counts = key_counts(df, key) if counts is None else counts
+    if counts.where(F.col("_n") > F.lit(rows_per_split)).limit(1).count() == 0:
+        return df.withColumn(SPLIT, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
+    # Hot keys exist: their table is small (at most total / rows_per_split rows).
+    # Checkpointing it to the shared folder computes it once for the joins below.
+    shared_dir(df.sparkSession)
+    hot = hot_keys(df, key, time, rows_per_split, counts).checkpoint(eager=True)
     n_hot = hot.count()
     if n_hot == 0:
         return df.withColumn(SPLIT, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))

@@ -57,6 +57,7 @@ def rolling_indicators(
     full_windows: bool = True,
     threshold: float = FLAT_THRESHOLD,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Trend rows for each tick and window size.
 
@@ -65,11 +66,18 @@ def rolling_indicators(
     row for size N only when N-1 ticks of its asset precede it; otherwise every
     tick yields a row and the first N-1 use the shorter window (``window_size``
     still says N). Rows carry the tick's id and ``window_end`` = its time.
+    ``key_counts`` (``asset, _n``), if given, is used to find hot assets cheaply.
     """
     sizes = sorted({check_window(n) for n in sizes})
     base = ticks.select("id", "asset", "price_usd", "observed_at")
     framed = with_lookback(
-        base, "asset", "observed_at", "id", max(sizes) - 1, rows_per_split=rows_per_split
+        base,
+        "asset",
+        "observed_at",
+        "id",
+        max(sizes) - 1,
+        rows_per_split=rows_per_split,
+        counts=key_counts,
     )
     order = Window.partitionBy("asset", SPLIT).orderBy("observed_at", "id")
     per_size = []

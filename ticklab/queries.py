@@ -10,15 +10,22 @@ session's shared folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticklab import schemas
 from ticklab.operators import dedup as D
 from ticklab.operators import quality as Q
 from ticklab.operators import quotes as P
 from ticklab.operators import summaries as S
 from ticklab.operators import trends as T
 from ticklab.operators import views as V
-from ticklab.session import configure
+from ticklab.plans import checks_job as CJ
+from ticklab.plans import ingest_job as IJ
+from ticklab.plans import report as RJ
+from ticklab.plans import trend_job as TJ
+from ticklab.session import configure, run_dir
 from ticklab.sources import tables
+from ticklab.sources import warehouse as W
 
 
 def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,22 +33,29 @@ def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.windowable_ticks(spark, tables_dir)
 
 
+def _split_stats(spark: SparkSession, tables_dir: str) -> dict:
+    """Rows per asset read from the asset column alone: finds hot assets cheaply."""
+    return {"key_counts": tables.asset_counts(tables.raw_prices(spark, tables_dir))}
+
+
 # --- rolling trend indicators ----------------------------------------------------
 
 
 def trend_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-tick indicators and direction label for every full window of every asset."""
-    return T.trend_metrics(_ticks(spark, tables_dir), 5)
+    return T.trend_metrics(_ticks(spark, tables_dir), 5, **_split_stats(spark, tables_dir))
 
 
 def trend_metrics_warmup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-tick indicators for every tick, the first four over shorter windows."""
-    return T.trend_metrics_warmup(_ticks(spark, tables_dir), 5)
+    return T.trend_metrics_warmup(_ticks(spark, tables_dir), 5, **_split_stats(spark, tables_dir))
 
 
 def trend_metrics_multi_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-window rows for window sizes 5, 10 and 20 from one pass over the ticks."""
-    return T.rolling_indicators(_ticks(spark, tables_dir), (5, 10, 20), full_windows=True)
+    return T.rolling_indicators(
+        _ticks(spark, tables_dir), (5, 10, 20), full_windows=True, **_split_stats(spark, tables_dir)
+    )
 
 
 def moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,3 +310,138 @@ def quote_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable number in every readable poll, one row per asset and currency."""
     payloads, _ = _payloads(spark, tables_dir)
     return P.quote_flatten(payloads)
+
+
+# --- jobs that write ---------------------------------------------------------------
+
+
+def _appended(spark: SparkSession, n: int) -> DataFrame:
+    return spark.createDataFrame([(n,)], "appended bigint")
+
+
+def trend_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch trend job: 5-tick trend rows appended to a new trend table; returns them."""
+    configure(spark)
+    target = run_dir(spark, "trend_metrics")
+    TJ.run_trend_job(tables.raw_prices(spark, tables_dir), target, 5)
+    return W.read(spark, target, schemas.TREND_METRICS)
+
+
+def trend_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distributed append of the 5-tick trend rows; returns the count written."""
+    configure(spark)
+    target = run_dir(spark, "trend_metrics")
+    return _appended(spark, TJ.run_trend_job(tables.raw_prices(spark, tables_dir), target, 5))
+
+
+def tick_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the complete ticks (asset, price and time present) to a new tick table."""
+    configure(spark)
+    batch = tables.ticks(spark, tables_dir).where(
+        F.col("asset").isNotNull() & F.col("price_usd").isNotNull() & F.col("observed_at").isNotNull()
+    )
+    target = run_dir(spark, "raw_prices")
+    return _appended(spark, W.append(batch, target, table="raw_prices"))
+
+
+def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five checks, logged as one run; returns each check's result."""
+    configure(spark)
+    rows, _ = CJ.run_check_suite(
+        tables.raw_prices(spark, tables_dir),
+        tables.trend_metrics(spark, tables_dir),
+        run_dir(spark, "dq_check_results"),
+        AS_OF,
+        MAX_AGE_MINUTES,
+    )
+    return rows.select(
+        "check_name", "target_table", (F.col("status") == "pass").alias("passed"), "details"
+    )
+
+
+def check_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five checks appended to a check log as one run; returns the logged rows."""
+    configure(spark)
+    log = run_dir(spark, "dq_check_results")
+    CJ.run_check_suite(
+        tables.raw_prices(spark, tables_dir),
+        tables.trend_metrics(spark, tables_dir),
+        log,
+        AS_OF,
+        MAX_AGE_MINUTES,
+    )
+    return W.read(spark, log, schemas.DQ_CHECK_RESULTS)
+
+
+def trend_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fresh 5-tick rows merged into the stored trend table by natural key."""
+    configure(spark)
+    target = run_dir(spark, "trend_metrics")
+    fresh = TJ.compute_trends(tables.raw_prices(spark, tables_dir), 5)
+    TJ.merge_trends(tables.trend_metrics(spark, tables_dir), fresh, target)
+    return W.read_current(spark, target)
+
+
+# Days recomputed by the backfill query (UTC dates of window_end).
+BACKFILL_DAYS = ("2026-05-10", "2026-05-12")
+
+
+def trend_backfill_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute the trend rows of three days into a day-partitioned trend table."""
+    configure(spark)
+    target = run_dir(spark, "trend_metrics_by_day")
+    TJ.backfill_days(tables.raw_prices(spark, tables_dir), target, *BACKFILL_DAYS, window=5)
+    first, last = BACKFILL_DAYS
+    return (
+        W.read(spark, target)
+        .where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+        .select(*T.TREND_COLUMNS)
+    )
+
+
+def trend_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trend table without rerun copies, rewritten as a new table version."""
+    configure(spark)
+    target = run_dir(spark, "trend_metrics")
+    TJ.rewrite_deduplicated(tables.trend_metrics(spark, tables_dir), target)
+    return W.read_current(spark, target)
+
+
+def invalid_trend_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored trend rows that break the table's rules, written to a quarantine table."""
+    configure(spark)
+    target = run_dir(spark, "trend_quarantine")
+    W.append(Q.invalid_trend_rows(tables.trend_metrics(spark, tables_dir)), target)
+    return W.read(spark, target, schemas.TREND_METRICS)
+
+
+def rejected_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreadable polls, once per poll_id, written to a quarantine table."""
+    configure(spark)
+    target = run_dir(spark, "rejected_payloads")
+    IJ.quarantine_rejects(tables.quote_payloads(spark, tables_dir), target)
+    return W.read(spark, target, schemas.QUOTE_PAYLOADS)
+
+
+def quote_ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-shot ingestion of every landed poll; returns the appended ticks."""
+    configure(spark)
+    root = run_dir(spark, "ingest")
+    paths = IJ.IngestPaths(
+        ticks=f"{root}/raw_prices",
+        rejects=f"{root}/rejected_payloads",
+        missing=f"{root}/missing_quotes",
+        staging=f"{root}/_parsed_polls",
+    )
+    IJ.ingest(tables.quote_payloads(spark, tables_dir), tables.watchlist(spark, tables_dir), paths)
+    return W.read(spark, paths.ticks, schemas.TICKS)
+
+
+def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report (newest trends and newest check run), written by report date."""
+    configure(spark)
+    target = run_dir(spark, "daily_report")
+    RJ.write_daily_report(
+        tables.trend_metrics(spark, tables_dir), tables.check_log(spark, tables_dir), AS_OF, target
+    )
+    return W.read(spark, target).select(*[name for name, _ in RJ.REPORT_COLUMNS])

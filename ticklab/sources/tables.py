@@ -56,6 +56,11 @@ def windowable_ticks(spark: SparkSession, root: str) -> DataFrame:
     return only_windowable(ticks(spark, root))
 
 
+def asset_counts(raw: DataFrame) -> DataFrame:
+    """``(asset, _n)``: raw rows per asset, reading only the asset column."""
+    return raw.groupBy("asset").agg(F.count(F.lit(1)).alias("_n"))
+
+
 def only_windowable(parsed: DataFrame) -> DataFrame:
     return parsed.where(windowable_tick("asset", "price_usd", "observed_at"))
 
