@@ -439,3 +439,14 @@ SELECT asset, window_end, window_size, count(*) AS n,
    AND count(DISTINCT coalesce(CAST(momentum AS VARCHAR), '<null>')) = 1
    AND count(DISTINCT coalesce(trend_label, '<null>')) = 1 AS same_values
 FROM trend_metrics GROUP BY asset, window_end, window_size HAVING count(*) > 1"""
+
+NULL_AND_RANGE_CHECK_SQL = single_check_sql("null_and_range_check")
+DUPLICATE_CHECK_SQL = single_check_sql("duplicate_check")
+FRESHNESS_CHECK_SQL = single_check_sql("freshness_check")
+TREND_METRICS_NOT_EMPTY_SQL = single_check_sql("trend_metrics_not_empty")
+TREND_LABEL_VALUES_VALID_SQL = single_check_sql("trend_label_values_valid")
+
+ROW_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ["raw_prices", "quote_payloads", "trend_metrics", "dq_check_results", "watchlist"]
+)

@@ -160,3 +160,18 @@ MOMENTUM_SQL = rolling_sql(5, False, "id, asset, window_end, momentum")
 TREND_METRICS_MULTI_WINDOW_SQL = " UNION ALL ".join(
     f"SELECT * FROM ({rolling_sql(n, True)})" for n in (5, 10, 20)
 )
+
+TREND_LABEL_SQL = f"""
+SELECT id, momentum, {LABEL_SQL.format(m="momentum")} AS trend_label FROM trend_metrics"""
+
+TREND_APPEND_SQL = f"SELECT CAST(count(*) AS BIGINT) AS appended FROM ({TREND_METRICS_SQL})"
+
+TREND_BACKFILL_BY_DAY_SQL = f"""
+SELECT * FROM ({TREND_METRICS_SQL})
+WHERE CAST(window_end AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2026-05-10' AND DATE '2026-05-12'"""
+
+# The state the latest-trend stream reaches: one newest stored row per asset.
+LATEST_TREND_STATE_SQL = """
+SELECT id, asset, window_end, window_size, moving_avg_usd, volatility, momentum, trend_label FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset ORDER BY window_end DESC, id DESC) AS rn
+  FROM trend_metrics) WHERE rn = 1"""

@@ -33,9 +33,12 @@ class IngestCounts:
     missing: int
 
 
-def parsed_polls(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Per distinct poll: its columns, whether it is readable and its watched lookups."""
-    polls = quotes.with_entries(quotes.distinct_polls(payloads))
+def parsed_polls(payloads: DataFrame, watchlist: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Per distinct poll: its columns, whether it is readable and its watched lookups.
+
+    ``dedupe=False`` when the caller already removed replayed polls (a stream does).
+    """
+    polls = quotes.with_entries(quotes.distinct_polls(payloads) if dedupe else payloads)
     pairs = polls.crossJoin(F.broadcast(quotes.watched_array(watchlist)))
     looked_up = F.transform(
         "watched",
@@ -53,11 +56,8 @@ def parsed_polls(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-def ingest(payloads: DataFrame, watchlist: DataFrame, paths: IngestPaths) -> IngestCounts:
-    """Parse, then append ticks, rejects and missing quotes; returns the three counts."""
-    spark = payloads.sparkSession
-    parsed_polls(payloads, watchlist).write.mode("errorifexists").parquet(paths.staging)
-    staged = spark.read.parquet(paths.staging)
+def outputs(staged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(ticks, rejects, missing quotes) from parsed polls."""
     rejects = staged.where(~F.col("readable")).select("poll_id", "fetched_at", "body")
     lookups = staged.where(F.col("readable")).select(
         "poll_id", "fetched_at", F.explode("lookups").alias("q")
@@ -71,6 +71,14 @@ def ingest(payloads: DataFrame, watchlist: DataFrame, paths: IngestPaths) -> Ing
     missing = lookups.where(F.col("q.price").isNull()).select(
         "poll_id", "fetched_at", F.col("q.asset").alias("asset")
     )
+    return ticks, rejects, missing
+
+
+def ingest(payloads: DataFrame, watchlist: DataFrame, paths: IngestPaths) -> IngestCounts:
+    """Parse, then append ticks, rejects and missing quotes; returns the three counts."""
+    spark = payloads.sparkSession
+    parsed_polls(payloads, watchlist).write.mode("errorifexists").parquet(paths.staging)
+    ticks, rejects, missing = outputs(spark.read.parquet(paths.staging))
     return IngestCounts(
         ticks=warehouse.append(ticks, paths.ticks, table="raw_prices"),
         rejects=warehouse.append(rejects, paths.rejects),

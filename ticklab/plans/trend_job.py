@@ -48,7 +48,7 @@ def merged_trends(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored rows whose key matches no fresh row, plus every fresh row."""
     fresh = warehouse.null_guard(fresh.select(*TREND_COLUMNS), "trend_metrics")
     keys = fresh.select(*TREND_KEY).distinct()
-    kept = stored.select(*TREND_COLUMNS).join(keys, on=TREND_KEY, how="left_anti")
+    kept = stored.join(keys, on=TREND_KEY, how="left_anti").select(*TREND_COLUMNS)
     return kept.unionByName(fresh)
 
 
@@ -103,3 +103,20 @@ def rewrite_deduplicated(stored: DataFrame, trend_table: str) -> int:
     Stored rows are kept as they are (a NULL label stays); only new rows are guarded.
     """
     return warehouse.write_version(trend_dedup(stored), trend_table)
+
+
+# Reference SQL (DuckDB): the merged table after upserting fresh 5-tick rows.
+def _upsert_sql() -> str:
+    from ticklab.operators.trends import TREND_METRICS_SQL
+
+    return f"""
+WITH fresh AS ({TREND_METRICS_SQL})
+SELECT id, asset, window_end, window_size, moving_avg_usd, volatility, momentum, trend_label
+FROM trend_metrics t
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.asset = t.asset AND f.window_end = t.window_end
+                                          AND f.window_size = t.window_size)
+UNION ALL
+SELECT id, asset, window_end, window_size, moving_avg_usd, volatility, momentum, trend_label FROM fresh"""
+
+
+TREND_UPSERT_SQL = _upsert_sql()

@@ -26,6 +26,10 @@ from ticklab.plans import trend_job as TJ
 from ticklab.session import configure, run_dir
 from ticklab.sources import tables
 from ticklab.sources import warehouse as W
+from ticklab.streaming import common as SC
+from ticklab.streaming import ingest as SI
+from ticklab.streaming import ticks as ST
+from ticklab.streaming import trends as STR
 
 
 def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,7 +383,7 @@ def trend_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = run_dir(spark, "trend_metrics")
     fresh = TJ.compute_trends(tables.raw_prices(spark, tables_dir), 5)
     TJ.merge_trends(tables.trend_metrics(spark, tables_dir), fresh, target)
-    return W.read_current(spark, target)
+    return W.read_current(spark, target).select(*T.TREND_COLUMNS)
 
 
 # Days recomputed by the backfill query (UTC dates of window_end).
@@ -404,7 +408,7 @@ def trend_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     target = run_dir(spark, "trend_metrics")
     TJ.rewrite_deduplicated(tables.trend_metrics(spark, tables_dir), target)
-    return W.read_current(spark, target)
+    return W.read_current(spark, target).select(*T.TREND_COLUMNS)
 
 
 def invalid_trend_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,3 +449,93 @@ def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.trend_metrics(spark, tables_dir), tables.check_log(spark, tables_dir), AS_OF, target
     )
     return W.read(spark, target).select(*[name for name, _ in RJ.REPORT_COLUMNS])
+
+
+# --- streams (run until caught up, then the written state is returned) -------------
+
+
+def _finish(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed polls ingested as a stream; returns the tick table it wrote."""
+    configure(spark)
+    root = run_dir(spark, "stream_ingest")
+    paths = IJ.IngestPaths(
+        ticks=f"{root}/raw_prices",
+        rejects=f"{root}/rejected_payloads",
+        missing=f"{root}/missing_quotes",
+        staging=f"{root}/_parsed_polls",
+    )
+    payloads = SC.table_stream(spark, tables_dir, "quote_payloads")
+    _finish(SI.start_ingest(payloads, tables.watchlist(spark, tables_dir), paths,
+                            f"{root}/_checkpoint", available_now=True))
+    return SI.read_ticks(spark, paths)
+
+
+def stream_missing_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched assets missing from each poll, logged as polls stream in."""
+    configure(spark)
+    root = run_dir(spark, "stream_missing_quotes")
+    paths = IJ.IngestPaths(
+        ticks=f"{root}/raw_prices",
+        rejects=f"{root}/rejected_payloads",
+        missing=f"{root}/missing_quotes",
+        staging=f"{root}/_parsed_polls",
+    )
+    payloads = SC.table_stream(spark, tables_dir, "quote_payloads")
+    _finish(SI.start_ingest(payloads, tables.watchlist(spark, tables_dir), paths,
+                            f"{root}/_checkpoint", available_now=True))
+    return SI.read_missing(spark, paths).select("poll_id", "fetched_at", "asset")
+
+
+def stream_invalid_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid ticks quarantined continuously as they land."""
+    configure(spark)
+    root = run_dir(spark, "stream_invalid_ticks")
+    raw = SC.table_stream(spark, tables_dir, "raw_prices")
+    _finish(ST.start_invalid_ticks(raw, f"{root}/quarantine", f"{root}/_checkpoint", available_now=True))
+    return W.read(spark, f"{root}/quarantine", schemas.RAW_PRICES)
+
+
+def stream_duplicate_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated (asset, tick time) pairs detected across the whole tick stream."""
+    configure(spark)
+    root = run_dir(spark, "stream_duplicate_ticks")
+    raw = SC.table_stream(spark, tables_dir, "raw_prices")
+    _finish(ST.start_duplicate_ticks(raw, f"{root}/counts", f"{root}/_checkpoint", available_now=True))
+    return ST.read_duplicate_ticks(spark, f"{root}/counts")
+
+
+def latest_price_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each asset's newest valid tick, maintained as ticks stream in."""
+    configure(spark)
+    root = run_dir(spark, "latest_price_state")
+    raw = SC.table_stream(spark, tables_dir, "raw_prices")
+    _finish(ST.start_latest_price(raw, f"{root}/state", f"{root}/_checkpoint", available_now=True))
+    return ST.read_latest_price(spark, f"{root}/state")
+
+
+def latest_trend_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One newest stored trend row per asset, maintained as trend rows stream in."""
+    configure(spark)
+    root = run_dir(spark, "latest_trend_state")
+    trends = SC.table_stream(spark, tables_dir, "trend_metrics")
+    _finish(STR.start_latest_trend(trends, f"{root}/state", f"{root}/_checkpoint", available_now=True))
+    return STR.read_latest_trend(spark, f"{root}/state")
+
+
+def trend_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trend table kept current, idempotently, as ticks stream in."""
+    configure(spark)
+    root = run_dir(spark, "trend_refresh")
+    raw = SC.table_stream(spark, tables_dir, "raw_prices")
+    _finish(
+        STR.start_trend_refresh(
+            raw, f"{root}/ticks", f"{root}/trend_metrics", f"{root}/_checkpoint", 5, available_now=True
+        )
+    )
+    return STR.read_trends(spark, f"{root}/trend_metrics")
