@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticklab import schemas
 from ticklab.operators import dedup as D
+from ticklab.operators import forecast as FC
 from ticklab.operators import quality as Q
 from ticklab.operators import quotes as P
 from ticklab.operators import summaries as S
@@ -539,3 +540,19 @@ def trend_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     return STR.read_trends(spark, f"{root}/trend_metrics")
+
+
+# --- forecast ----------------------------------------------------------------------
+
+
+def direction_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each asset's predicted next trend label, from a model fitted on past indicators.
+
+    Columns: asset, window_end (its newest window), trend_label (current),
+    predicted_label, p_up, p_down, p_flat, holdout_accuracy (of the model on the
+    later part of the history, held out from training).
+    """
+    result = FC.direction_forecast(_ticks(spark, tables_dir), 5)
+    return result.predictions.withColumn(
+        "holdout_accuracy", F.lit(result.holdout_accuracy).cast("double")
+    )
