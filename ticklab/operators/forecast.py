@@ -130,7 +130,13 @@ def direction_forecast(
     feats = window_features(ticks, window, rows_per_split=rows_per_split).checkpoint(eager=True)
     examples = _model_inputs(
         feats.where(F.col("prev_ticks") == window), "prev_momentum", "prev_rel_volatility", "prev_label"
-    ).withColumn("label", _label_index(F.col("trend_label")))
+    ).withColumn(
+        "label",
+        # Declares all three classes, also when the training data lacks one.
+        _label_index(F.col("trend_label")).alias(
+            "label", metadata={"ml_attr": {"type": "nominal", "name": "label", "num_vals": len(LABELS)}}
+        ),
+    )
     examples = _assembler().transform(examples)
     cutoff = examples.agg(
         F.percentile_approx(F.unix_micros("observed_at"), train_fraction, 10_000).alias("c")
@@ -165,9 +171,9 @@ def direction_forecast(
         "asset",
         "window_end",
         "trend_label",
-        names[F.col("prediction").cast("int")].alias("predicted_label"),
-        probs[int(LABEL_INDEX["up"])].alias("p_up"),
-        probs[int(LABEL_INDEX["down"])].alias("p_down"),
-        probs[int(LABEL_INDEX["flat"])].alias("p_flat"),
+        F.get(names, F.col("prediction").cast("int")).alias("predicted_label"),
+        F.get(probs, int(LABEL_INDEX["up"])).alias("p_up"),
+        F.get(probs, int(LABEL_INDEX["down"])).alias("p_down"),
+        F.get(probs, int(LABEL_INDEX["flat"])).alias("p_flat"),
     )
     return ForecastResult(out, accuracy, holdout_rows)
