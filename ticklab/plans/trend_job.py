@@ -83,6 +83,7 @@ def backfill_rows(
         .where(F.col("_rn") < window)
         .drop("_rn")
     )
+    options.setdefault("key_counts", asset_counts(raw))
     rows = trend_metrics(in_range.unionByName(lead_in), window, **options)
     return rows.where(F.col("window_end") >= start)
 
