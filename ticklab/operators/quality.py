@@ -191,25 +191,88 @@ def trend_label_values_valid(trends: DataFrame) -> DataFrame:
     )
 
 
+def tick_keys(raw: DataFrame) -> DataFrame:
+    """Per (asset, tick time): rows, invalid rows and rows with a bad price or asset.
+
+    One scan and one shuffle of the tick table serve the invalid-row, duplicate and
+    freshness checks together; within one plan Spark reuses the exchange.
+    """
+    return raw.groupBy("asset", tick_time("observed_at").alias("observed_at")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(invalid_tick("asset", "price_usd", tick_time("observed_at"))).alias("invalid"),
+        F.count_if(blank_or_null_asset("asset") | bad_price("price_usd")).alias("bad_price"),
+    )
+
+
+def tick_check_counts(raw: DataFrame, as_of, max_age_minutes: int = DEFAULT_MAX_AGE_MINUTES) -> DataFrame:
+    """One row: invalid rows, duplicated keys and stale assets, from one scan.
+
+    (asset, time) groups -> per-asset partial aggregates -> one global row; only the
+    first step shuffles rows, the later ones shuffle a few values per task.
+    """
+    cutoff = _as_of(as_of) - F.make_dt_interval(mins=F.lit(max_age_minutes))
+    per_asset = tick_keys(raw).groupBy("asset").agg(
+        F.sum("invalid").alias("invalid"),
+        F.count_if(F.col("n") > 1).alias("dups"),
+        F.max("observed_at").alias("latest"),
+    )
+    return per_asset.agg(
+        F.coalesce(F.sum("invalid"), F.lit(0)).cast("long").alias("invalid"),
+        F.coalesce(F.sum("dups"), F.lit(0)).cast("long").alias("dups"),
+        F.count_if(F.col("latest") < cutoff).alias("stale"),
+    )
+
+
+def _rows(counts: DataFrame, specs: list[tuple[int, str, str, str, F.Column, F.Column]]) -> DataFrame:
+    """Unpack one row of counts into check-result rows (one per spec)."""
+    structs = [
+        F.struct(
+            F.lit(pos).cast("long").alias("position"),
+            F.lit(name).alias("check_name"),
+            F.lit(table).alias("target_table"),
+            passed.alias("passed"),
+            details.alias("details"),
+        )
+        for pos, name, table, _, passed, details in specs
+    ]
+    return counts.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
+def _zero_rule(column: str, message: str) -> tuple[F.Column, F.Column]:
+    n = F.col(column)
+    return n == 0, F.when(n == 0, F.lit("ok")).otherwise(F.format_string(message, n))
+
+
 def check_suite(
     raw: DataFrame, trends: DataFrame, as_of, max_age_minutes: int = DEFAULT_MAX_AGE_MINUTES
 ) -> DataFrame:
     """The five checks as five rows, in their fixed order (``position`` 1-5).
 
-    No check stops another: each is its own aggregate and the results are unioned.
+    No check stops another: all five are evaluated and reported. The three tick
+    checks come from one scan of the tick table, the two trend checks from one
+    aggregate of the trend table.
     """
-    parts = [
-        null_and_range_check(raw),
-        duplicate_check(raw),
-        freshness_check(raw, as_of, max_age_minutes),
-        trend_metrics_not_empty(trends),
-        trend_label_values_valid(trends),
-    ]
-    out = None
-    for position, part in enumerate(parts, start=1):
-        part = part.withColumn("position", F.lit(position).cast("long"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    ticks = tick_check_counts(raw, as_of, max_age_minutes)
+    labels = trends.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(invalid_label("trend_label")).alias("bad")
+    )
+    tick_rows = _rows(ticks, [
+        (1, "null_and_range_check", "raw_prices", "invalid",
+         *_zero_rule("invalid", "%d row(s) with null/invalid values")),
+        (2, "duplicate_check", "raw_prices", "dups",
+         *_zero_rule("dups", "%d duplicate (asset, observed_at) pair(s)")),
+        (3, "freshness_check", "raw_prices", "stale",
+         *_zero_rule("stale", f"%d asset(s) with no data in the last {int(max_age_minutes)}m")),
+    ])
+    trend_rows = _rows(labels, [
+        (4, "trend_metrics_not_empty", "trend_metrics", "rows",
+         F.col("rows") > 0, F.format_string("%d row(s) in trend_metrics", F.col("rows"))),
+        (5, "trend_label_values_valid", "trend_metrics", "bad",
+         *_zero_rule("bad", "%d row(s) with an unexpected trend_label")),
+    ])
+    return tick_rows.unionByName(trend_rows).select(
+        "check_name", "target_table", "passed", "details", "position"
+    )
 
 
 def verdict(results: DataFrame) -> DataFrame:
@@ -233,21 +296,29 @@ def as_log_rows(results: DataFrame, run_at) -> DataFrame:
 
 
 def integrity_gate(raw: DataFrame, trends: DataFrame) -> DataFrame:
-    """Four count-based checks ``(check_name, value, passed)``; none is logged."""
-    rows = raw.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("raw_prices row count > 0").alias("check_name"), "value", (F.col("value") > 0).alias("passed")
+    """Four count-based checks ``(check_name, value, passed)``; none is logged.
+
+    The three tick counts come from one grouping of the tick table.
+    """
+    counts = tick_keys(raw).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum("bad_price"), F.lit(0)).cast("long").alias("bad_price"),
+        F.count_if(F.col("n") > 1).alias("dups"),
     )
+    labels = invalid_label_count(trends)
 
-    def zero(name: str, counts: DataFrame) -> DataFrame:
-        return counts.select(
-            F.lit(name).alias("check_name"), F.col("n").alias("value"), (F.col("n") == 0).alias("passed")
-        )
+    def rows(frame: DataFrame, specs: list[tuple[str, str, F.Column]]) -> DataFrame:
+        structs = [
+            F.struct(F.lit(name).alias("check_name"), F.col(col).alias("value"), passed.alias("passed"))
+            for name, col, passed in specs
+        ]
+        return frame.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
-    return (
-        rows.unionByName(zero("no invalid prices", invalid_price_count(raw)))
-        .unionByName(zero("no duplicate price ticks", duplicate_count(raw)))
-        .unionByName(zero("no invalid trend labels", invalid_label_count(trends)))
-    )
+    return rows(counts, [
+        ("raw_prices row count > 0", "rows", F.col("rows") > 0),
+        ("no invalid prices", "bad_price", F.col("bad_price") == 0),
+        ("no duplicate price ticks", "dups", F.col("dups") == 0),
+    ]).unionByName(rows(labels, [("no invalid trend labels", "n", F.col("n") == 0)]))
 
 
 def required_column_nulls(tables: dict[str, DataFrame]) -> DataFrame:
@@ -302,22 +373,20 @@ def invalid_trend_rows(trends: DataFrame) -> DataFrame:
 def trend_duplicate_keys(trends: DataFrame) -> DataFrame:
     """Trend keys stored more than once, and whether all copies agree on their values.
 
-    Values agree when each column has one distinct value in the group, NaN equal
-    to NaN and NULL equal to NULL (NULL is mapped to a marker before counting).
+    Copies agree on a column when none holds a value (all NULL), or all hold one and
+    its minimum equals its maximum (NaN equals NaN in Spark's ordering). One partial
+    aggregate, no distinct counting.
     """
-    def distinct_values(c: str) -> Column:
-        col = F.col(c)
-        marked = F.when(col.isNull(), F.lit("\u0000null")).otherwise(col.cast("string"))
-        return F.count_distinct(marked)
-
     value_cols = ["moving_avg_usd", "volatility", "momentum", "trend_label"]
-    grouped = trends.groupBy("asset", "window_end", "window_size").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[distinct_values(c).alias(f"_d_{c}") for c in value_cols],
-    )
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for c in value_cols:
+        aggs += [F.count(c).alias(f"_c_{c}"), F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
+    grouped = trends.groupBy("asset", "window_end", "window_size").agg(*aggs)
     same = None
     for c in value_cols:
-        cond = F.col(f"_d_{c}") == 1
+        cond = (F.col(f"_c_{c}") == 0) | (
+            (F.col(f"_c_{c}") == F.col("n")) & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}"))
+        )
         same = cond if same is None else same & cond
     return grouped.where(F.col("n") > 1).select(
         "asset", "window_end", "window_size", "n", same.alias("same_values")
