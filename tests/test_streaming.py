@@ -159,3 +159,42 @@ def test_latest_trend_state_stream(spark, scratch_dir):
     q.awaitTermination()
     got = {r.asset: (r.id, r.moving_avg_usd) for r in stream_trends.read_latest_trend(spark, f"{scratch_dir}/state").collect()}
     assert got == {"a": (4, 3.0), "b": (2, 1.0)}
+
+
+def test_trend_refresh_reaches_back_for_sparse_assets(spark, scratch_dir):
+    # Made-up ticks over twelve days: a dense asset, a sparse one (every third day)
+    # and late chunks that land after newer ticks.
+    rows, next_id = [], 1
+    for day in range(1, 13):
+        for hour in range(0, 24, 3):
+            rows.append((next_id, "dense", 100.0 + next_id % 7, f"2026-05-{day:02d}T{hour:02d}:00:00"))
+            next_id += 1
+        if day % 3 == 0:
+            rows.append((next_id, "sparse", 5.0 + day, f"2026-05-{day:02d} 12:00:00"))
+            next_id += 1
+    rng = random.Random(11)
+    order = rows[:]
+    rng.shuffle(order)
+    chunks = [order[i:i + 15] for i in range(0, len(order), 15)]
+    out = os.path.join(scratch_dir, "out")
+    for batch_id, chunk in enumerate(chunks):
+        stream_trends.refresh_batch(
+            spark, frame(spark, "raw_prices", chunk), batch_id, f"{out}/ticks", f"{out}/trends", 3,
+            horizon_days=0,
+        )
+    got = stream_trends.read_trends(spark, f"{out}/trends")
+    folder = os.path.join(scratch_dir, "t")
+    frame(spark, "raw_prices", rows).coalesce(1).write.parquet(os.path.join(folder, "raw_prices.parquet"))
+    support.assert_same(got, support.duck_frame(folder, trends.rolling_sql(3, True)))
+
+
+def test_compacted_upsert_log_reads_the_same(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "log")
+    for batch_id, rows in enumerate([[(1, "a", 1.0), (2, "b", 2.0)], [(1, "a", 3.0)], [(3, "c", 4.0), (2, "b", 5.0)]]):
+        state.write_batch(spark.createDataFrame(rows, "id long, asset string, v double"), log, batch_id)
+    compacted = os.path.join(scratch_dir, "compacted")
+    state.compact(spark, log, ["id"], compacted)
+    assert sorted(state.read_latest(spark, compacted, ["id"]).collect()) == sorted(
+        state.read_latest(spark, log, ["id"]).collect()
+    )
+    assert spark.read.parquet(compacted).count() == 3

@@ -68,3 +68,19 @@ def read_latest(
     values = [c for c in df.columns if c not in keys and c != BATCH]
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact(
+    spark: SparkSession, table: str, keys: Sequence[str], target: str, schema: StructType | None = None
+) -> int:
+    """Write the current state of an upsert log as one batch of a new table.
+
+    Returns the batch id written (one past the newest batch of ``table``), so a
+    stream can continue into ``target`` with later batches overriding the
+    compacted rows. The source table is left in place.
+    """
+    current = read_latest(spark, table, keys, schema)
+    newest = read_batches(spark, table, schema).agg(F.max(BATCH)).first()[0]
+    batch_id = int(newest)
+    write_batch(current, target, batch_id)
+    return batch_id

@@ -4,12 +4,13 @@
 ticks seen so far. Structured Streaming has no count-based row frames, so each
 micro-batch (``foreachBatch``):
 
-1. stores its windowable ticks (``batch=<id>``, overwritten on replay);
+1. stores its windowable ticks (``batch=<id>/day=<d>``, overwritten on replay);
 2. finds, per asset touched by the batch, its earliest new tick (time, id);
-3. recomputes that asset's rows from the earliest new tick on, over all stored
-   ticks, with the N-1 stored ticks before it as lead-in (a ranked window that
-   Spark limits map-side). A late tick thereby also refreshes the N-1 rows after
-   it, and in-order ticks only cost their own rows;
+3. recomputes that asset's rows from the earliest new tick on, over the stored
+   ticks from that day on, with the N-1 stored ticks before it as lead-in (a
+   ranked window that Spark limits map-side), read from a short horizon of days
+   and only for sparse assets from further back. A late tick thereby also
+   refreshes the N-1 rows after it, and in-order ticks only cost their own rows;
 4. upserts the rows by tick id (``batch=<id>``, overwritten on replay).
 
 The current table is the newest version of each id. Rows never disappear: adding
@@ -26,31 +27,88 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklab import schemas
+from ticklab.functions.ticks import utc_day
 from ticklab.operators.trends import TREND_COLUMNS, check_window, trend_metrics
 from ticklab.sources import state, warehouse
 from ticklab.sources.tables import only_windowable, parse_ticks
 from ticklab.streaming.common import DEFAULT_INTERVAL, with_trigger
 
 
+# Days before the batch's earliest new tick that are read for lead-in ticks; assets
+# with fewer than N-1 earlier ticks in that horizon are looked up further back.
+DEFAULT_HORIZON_DAYS = 2
+# Up to this many sparse assets are named in a filter that Parquet statistics can
+# use; more are matched by a semi-join.
+NAMED_ASSET_LIMIT = 10_000
+
+
+def _top_before(ticks: DataFrame, first_new: DataFrame, keep: int) -> DataFrame:
+    """Per asset, the ``keep`` newest ticks before its earliest new tick."""
+    newest_first = Window.partitionBy("asset").orderBy(F.col("observed_at").desc(), F.col("id").desc())
+    return (
+        ticks.join(first_new, on="asset")
+        .where(F.struct("observed_at", "id") < F.col("_first"))
+        .withColumn("_rn", F.row_number().over(newest_first))
+        .where(F.col("_rn") <= keep)
+        .drop("_rn", "_first")
+    )
+
+
 def refresh_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, tick_store: str, trend_table: str, window: int
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    tick_store: str,
+    trend_table: str,
+    window: int,
+    horizon_days: int = DEFAULT_HORIZON_DAYS,
 ) -> None:
-    """One micro-batch of the trend refresh (see module doc)."""
+    """One micro-batch of the trend refresh (see module doc).
+
+    The tick store is partitioned by batch and UTC day and sorted by asset within
+    files. Rows to recompute start at each touched asset's earliest new tick, so
+    they lie on or after that tick's day; lead-in ticks are read from a short
+    horizon of days before it, and only assets still short of N-1 earlier ticks
+    are read further back (by asset name, which Parquet statistics can skip on).
+    """
     ticks = only_windowable(parse_ticks(batch)).select("id", "asset", "price_usd", "observed_at")
-    state.write_batch(ticks, tick_store, batch_id)
-    stored = state.read_batches(spark, tick_store, schemas.TICKS, up_to=batch_id)
+    (
+        ticks.withColumn("day", utc_day("observed_at"))
+        .repartition("day")
+        .sortWithinPartitions("asset", "observed_at", "id")
+        .write.mode("overwrite")
+        .partitionBy("day")
+        .parquet(state.batch_path(tick_store, batch_id))
+    )
+    stored = spark.read.parquet(tick_store).where(F.col(state.BATCH) <= F.lit(int(batch_id)))
     new = stored.where(F.col(state.BATCH) == F.lit(int(batch_id)))
     first_new = new.groupBy("asset").agg(F.min(F.struct("observed_at", "id")).alias("_first"))
-    touched = stored.drop(state.BATCH).join(first_new, on="asset")
-    position = F.struct("observed_at", "id")
-    from_first = touched.where(position >= F.col("_first")).drop("_first")
-    newest_first = Window.partitionBy("asset").orderBy(F.col("observed_at").desc(), F.col("id").desc())
-    lead_in = (
-        touched.where(position < F.col("_first"))
-        .withColumn("_rn", F.row_number().over(newest_first))
-        .where(F.col("_rn") < window)
-        .drop("_rn", "_first")
+    start_day = new.agg(F.min("day")).first()[0]
+    if start_day is None:
+        return
+    columns = ["id", "asset", "price_usd", "observed_at"]
+    horizon = stored.where(F.col("day") >= F.date_sub(F.lit(start_day), horizon_days))
+    older = stored.where(F.col("day") < F.date_sub(F.lit(start_day), horizon_days))
+
+    touched = horizon.select(*columns).join(first_new, on="asset")
+    from_first = touched.where(F.struct("observed_at", "id") >= F.col("_first")).drop("_first")
+    lead_in = _top_before(horizon.select(*columns), first_new, window - 1)
+
+    short = (
+        first_new.join(lead_in.groupBy("asset").agg(F.count(F.lit(1)).alias("_k")), "asset", "left")
+        .where(F.coalesce(F.col("_k"), F.lit(0)) < window - 1)
+        .select("asset", "_first")
     )
+    n_short = short.count() if window > 1 else 0
+    if n_short:
+        if n_short <= NAMED_ASSET_LIMIT:
+            names = [r.asset for r in short.select("asset").collect()]
+            far_ticks = older.where(F.col("asset").isin(names))
+        else:
+            far_ticks = older.join(short.select("asset"), on="asset", how="left_semi")
+        far = _top_before(far_ticks.select(*columns), short, window - 1)
+        lead_in = _top_before(lead_in.unionByName(far), first_new, window - 1)
+
     rows = (
         trend_metrics(from_first.unionByName(lead_in), window)
         .join(first_new, on="asset")
