@@ -9,6 +9,11 @@ missing-quote row; unreadable polls are set aside whole.
 The watched list is a small configuration table. It is gathered into one array
 (size-checked inside the plan) and looked up per poll, so unwatched entries of a
 large body are never exploded into rows.
+
+Replays are removed *after* parsing: every landed row is parsed where it lies
+(no shuffle), and only the compact parsed rows (watched prices, and the body only
+for unreadable polls) are shuffled to drop repeated poll ids. Bodies, the bulk of
+the bytes, never cross the network.
 """
 
 from __future__ import annotations
@@ -33,16 +38,17 @@ def with_entries(polls: DataFrame) -> DataFrame:
 
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
-    """Distinct polls whose body is not one JSON object: ``poll_id, fetched_at, body``."""
-    return (
-        with_entries(distinct_polls(payloads))
-        .where(F.col("entries").isNull())
-        .select("poll_id", "fetched_at", "body")
+    """Distinct polls whose body is not one JSON object: ``poll_id, fetched_at, body``.
+
+    Readability is decided per landed row; only rejected rows are deduplicated.
+    """
+    return distinct_polls(
+        with_entries(payloads).where(F.col("entries").isNull()).select("poll_id", "fetched_at", "body")
     )
 
 
 def readable_polls(payloads: DataFrame) -> DataFrame:
-    return with_entries(distinct_polls(payloads)).where(F.col("entries").isNotNull())
+    return with_entries(payloads).where(F.col("entries").isNotNull())
 
 
 def watched_assets(watchlist: DataFrame, currency: str = QUOTE_CURRENCY) -> DataFrame:
@@ -68,22 +74,27 @@ def watched_array(watchlist: DataFrame, currency: str = QUOTE_CURRENCY) -> DataF
     )
 
 
+def lookups_column(watched: str = "watched", entries: str = "entries") -> F.Column:
+    """Per watched asset, ``struct(asset, price)`` looked up in the parsed body."""
+    return F.transform(
+        watched,
+        lambda a: F.struct(
+            a.alias("asset"), quote_price(F.try_element_at(F.col(entries), a)).alias("price")
+        ),
+    )
+
+
 def watched_lookups(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
     """``(poll_id, fetched_at, asset, price)`` for every readable poll and watched asset.
 
-    ``price`` is NULL when the poll has no usable quote for the asset.
+    ``price`` is NULL when the poll has no usable quote for the asset. Replayed
+    polls are dropped on the compact lookups, not on the bodies.
     """
-    polls = readable_polls(payloads)
-    pairs = polls.crossJoin(F.broadcast(watched_array(watchlist)))
-    looked_up = F.transform(
-        "watched",
-        lambda a: F.struct(
-            a.alias("asset"), quote_price(F.try_element_at(F.col("entries"), a)).alias("price")
-        ),
-    )
-    return pairs.select("poll_id", "fetched_at", F.explode(looked_up).alias("q")).select(
-        "poll_id", "fetched_at", "q.asset", "q.price"
-    )
+    pairs = readable_polls(payloads).crossJoin(F.broadcast(watched_array(watchlist)))
+    compact = pairs.select("poll_id", "fetched_at", lookups_column().alias("lookups"))
+    return distinct_polls(compact).select(
+        "poll_id", "fetched_at", F.explode("lookups").alias("q")
+    ).select("poll_id", "fetched_at", "q.asset", "q.price")
 
 
 def quote_ticks(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -116,17 +127,30 @@ def missing_quote_counts(payloads: DataFrame, watchlist: DataFrame) -> DataFrame
     )
 
 
+QUOTE_ARRAY = "array<struct<asset:string,currency:string,price:double>>"
+
+
 def quote_flatten(payloads: DataFrame) -> DataFrame:
     """Every usable number in every readable poll: one row per asset and currency."""
-    entries = readable_polls(payloads).select(
-        "poll_id", "fetched_at", F.explode("entries").alias("asset", "entry")
-    )
-    members = entries.select(
+
+    def numbers(entry: F.Column) -> F.Column:
+        members = F.try_variant_get(entry["value"], "$", "map<string,variant>")
+        quoted = F.transform(
+            F.map_entries(members),
+            lambda m: F.struct(
+                entry["key"].alias("asset"),
+                m["key"].alias("currency"),
+                number_value(m["value"]).alias("price"),
+            ),
+        )
+        # An entry that is not an object holds no quotes.
+        return F.coalesce(F.filter(quoted, lambda q: q["price"].isNotNull()), F.array().cast(QUOTE_ARRAY))
+
+    compact = readable_polls(payloads).select(
         "poll_id",
         "fetched_at",
-        "asset",
-        F.explode(F.try_variant_get("entry", "$", "map<string,variant>")).alias("currency", "value"),
+        F.flatten(F.transform(F.map_entries("entries"), numbers)).alias("quotes"),
     )
-    return members.select(
-        "poll_id", "fetched_at", "asset", "currency", number_value(F.col("value")).alias("price")
-    ).where(F.col("price").isNotNull())
+    return distinct_polls(compact).select(
+        "poll_id", "fetched_at", F.explode("quotes").alias("q")
+    ).select("poll_id", "fetched_at", "q.asset", "q.currency", "q.price")

@@ -34,26 +34,23 @@ class IngestCounts:
 
 
 def parsed_polls(payloads: DataFrame, watchlist: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Per distinct poll: its columns, whether it is readable and its watched lookups.
+    """Per distinct poll: id, fetch time, whether it is readable, its watched lookups,
+    and its body only when it is unreadable (for the rejects table).
 
-    ``dedupe=False`` when the caller already removed replayed polls (a stream does).
+    Each landed row is parsed where it lies; with ``dedupe`` the compact parsed rows
+    are then deduplicated by poll_id, so bodies are never shuffled.
     """
-    polls = quotes.with_entries(quotes.distinct_polls(payloads) if dedupe else payloads)
+    polls = quotes.with_entries(payloads)
     pairs = polls.crossJoin(F.broadcast(quotes.watched_array(watchlist)))
-    looked_up = F.transform(
-        "watched",
-        lambda a: F.struct(
-            a.alias("asset"),
-            quotes.quote_price(F.try_element_at(F.col("entries"), a)).alias("price"),
-        ),
-    )
-    return pairs.select(
+    readable = F.col("entries").isNotNull()
+    parsed = pairs.select(
         "poll_id",
         "fetched_at",
-        "body",
-        F.col("entries").isNotNull().alias("readable"),
-        F.when(F.col("entries").isNotNull(), looked_up).alias("lookups"),
+        F.when(~readable, F.col("body")).alias("body"),
+        readable.alias("readable"),
+        F.when(readable, quotes.lookups_column()).alias("lookups"),
     )
+    return quotes.distinct_polls(parsed) if dedupe else parsed
 
 
 def outputs(staged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -1,10 +1,12 @@
 """Continuous ingestion of landed quote polls.
 
-Replayed polls are dropped by ``dropDuplicates(poll_id)``: the stream keeps the
-poll ids it has seen in its checkpointed state (one small entry per poll), so a
-replay landing later, even after a restart, adds nothing. Each micro-batch parses
-its polls once into a staging folder and writes ticks, rejects and missing quotes
-to ``batch=<id>`` folders, which a replayed batch overwrites.
+Each landed poll is parsed where it lies into a compact row (watched prices; the
+body only if unreadable). Replayed polls are then dropped by
+``dropDuplicates(poll_id)``: the stream keeps the poll ids it has seen in its
+checkpointed state (one small entry per poll), so a replay landing later, even
+after a restart, adds nothing. Each micro-batch stages its parsed polls and writes
+ticks, rejects and missing quotes to ``batch=<id>`` folders, which a replayed
+batch overwrites.
 """
 
 from __future__ import annotations
@@ -31,14 +33,15 @@ def start_ingest(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         stage = state.batch_path(paths.staging, batch_id)
-        parsed_polls(batch, watchlist, dedupe=False).write.mode("overwrite").parquet(stage)
+        batch.write.mode("overwrite").parquet(stage)
         ticks, rejects, missing = outputs(spark.read.parquet(stage))
         state.write_batch(warehouse.null_guard(ticks, "raw_prices"), paths.ticks, batch_id)
         state.write_batch(rejects, paths.rejects, batch_id)
         state.write_batch(missing, paths.missing, batch_id)
 
+    parsed = parsed_polls(payloads, watchlist, dedupe=False)
     writer = (
-        payloads.dropDuplicates(["poll_id"])
+        parsed.dropDuplicates(["poll_id"])
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
     )
