@@ -99,7 +99,9 @@ def refresh_batch(
         .where(F.coalesce(F.col("_k"), F.lit(0)) < window - 1)
         .select("asset", "_first")
     )
-    n_short = short.count() if window > 1 else 0
+    # Looking further back needs stored days before the horizon (a pruned listing).
+    has_older = window > 1 and older.select("day").limit(1).count() > 0
+    n_short = short.count() if has_older else 0
     if n_short:
         if n_short <= NAMED_ASSET_LIMIT:
             names = [r.asset for r in short.select("asset").collect()]
