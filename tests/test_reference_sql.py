@@ -6,6 +6,7 @@ import support
 from ticklab import queries as q
 from ticklab.operators import dedup, quality, summaries, views
 from ticklab.plans import trend_job
+from ticklab.sources import tables, warehouse
 from ticklab.streaming import ticks as stream_ticks
 from ticklab.operators import trends
 
@@ -51,6 +52,8 @@ CASES = {
     "latest_price_state": stream_ticks.LATEST_PRICE_STATE_SQL,
     "latest_trend_state": trends.LATEST_TREND_STATE_SQL,
     "trend_refresh": trends.TREND_METRICS_SQL,
+    "table_scan": tables.TABLE_SCAN_SQL,
+    "warehouse_create": warehouse.WAREHOUSE_CREATE_SQL,
 }
 
 # Results whose order is part of the answer.

@@ -90,3 +90,15 @@ def test_report_sections(spark):
         ("checks", None, "duplicate_check", True),
     }
     assert {str(r.report_date) for r in rows} == {"2026-05-29"}
+
+
+def test_create_tables_twice_keeps_data(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "warehouse")
+    names = warehouse.create_tables(spark, "ticklab_case_tables", root)
+    assert spark.table(names[0]).count() == 0
+    warehouse.append(frame(spark, "raw_prices", ticks([1.0, 2.0])), os.path.join(root, "raw_prices.parquet"),
+                     table="raw_prices")
+    warehouse.create_tables(spark, "ticklab_case_tables", root)
+    spark.catalog.refreshTable(names[0])
+    assert spark.table(names[0]).count() == 2
+    assert [f.name for f in spark.table(names[1]).schema.fields] == [f.name for f in schemas.TREND_METRICS.fields]

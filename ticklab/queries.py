@@ -556,3 +556,32 @@ def direction_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.predictions.withColumn(
         "holdout_accuracy", F.lit(result.holdout_accuracy).cast("double")
     )
+
+
+# --- scans and catalog -------------------------------------------------------------
+
+
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tick table read with its declared schema, time text turned into UTC instants."""
+    configure(spark)
+    return tables.ticks(spark, tables_dir)
+
+
+def warehouse_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the tick, trend and check-log tables in a new catalog database.
+
+    Returns ``(table_name, row_count)`` read back through the catalog.
+    """
+    configure(spark)
+    database = "ticklab_" + run_dir(spark, "db").rsplit("-", 1)[-1]
+    names = W.create_tables(spark, database, tables_dir)
+    counts = [
+        spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(qualified.split(".", 1)[1]).alias("table_name"), "row_count"
+        )
+        for qualified in names
+    ]
+    out = counts[0]
+    for more in counts[1:]:
+        out = out.unionByName(more)
+    return out

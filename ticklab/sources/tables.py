@@ -95,3 +95,13 @@ def count_rows(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     for more in counts[1:]:
         out = out.unionByName(more)
     return out
+
+
+def _table_scan_sql() -> str:
+    from ticklab.functions.ticks import TICKS_CTE
+
+    return f"WITH {TICKS_CTE} SELECT id, asset, price_usd, observed_at FROM ticks"
+
+
+# Reference SQL (DuckDB): the tick table with its time text as instants.
+TABLE_SCAN_SQL = _table_scan_sql()

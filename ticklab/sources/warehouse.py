@@ -117,3 +117,45 @@ def write_version(df: DataFrame, path: str, table: str | None = None) -> int:
     guarded = null_guard(df, table) if table else df
     guarded.write.mode("errorifexists").parquet(f"{path}/{VERSION}={version}")
     return version
+
+
+# --- catalog tables --------------------------------------------------------------------
+
+
+def create_tables(
+    spark: SparkSession,
+    database: str,
+    root: str,
+    names: tuple[str, ...] = ("raw_prices", "trend_metrics", "dq_check_results"),
+) -> list[str]:
+    """Register warehouse tables as external Parquet tables in ``database``.
+
+    Each table lives at ``<root>/<name>.parquet``; an empty one is written only where
+    none exists, and ``CREATE ... IF NOT EXISTS`` leaves registered tables alone, so
+    repeating the call keeps existing data. Returns the qualified table names.
+    """
+    from ticklab.schemas import TABLES
+    from ticklab.sources.tables import check_identifier, table_path
+
+    db = check_identifier(database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    created = []
+    for name in names:
+        schema = TABLES[name]
+        path = table_path(root, name)
+        ensure_table(spark, path, schema)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        location = path.replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {db}.{check_identifier(name)} ({columns}) "
+            f"USING parquet LOCATION '{location}'"
+        )
+        created.append(f"{db}.{name}")
+    return created
+
+
+# Reference SQL (DuckDB): row counts of the registered tables.
+WAREHOUSE_CREATE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("raw_prices", "trend_metrics", "dq_check_results")
+)
