@@ -81,19 +81,20 @@ def moving_average_pivot(trends: DataFrame, assets: Sequence[str]) -> DataFrame:
     return pivot_by_asset(trends, "window_end", "moving_avg_usd", assets, "moving average")
 
 
-def latest_trend(trends: DataFrame) -> DataFrame:
+def latest_trend(trends: DataFrame, ordered: bool = True) -> DataFrame:
     """All trend rows at each asset's newest window end (ties and copies kept), by asset.
 
     ``rank() == 1`` lets Spark keep only each task's tied-newest rows before the
-    shuffle (a partial ``WindowGroupLimit``).
+    shuffle (a partial ``WindowGroupLimit``). ``ordered=False`` skips the final sort
+    for callers that do not need it.
     """
     newest = Window.partitionBy("asset").orderBy(F.col("window_end").desc())
-    return (
+    rows = (
         trends.withColumn("_rank", F.rank().over(newest))
         .where(F.col("_rank") == 1)
         .select("asset", "moving_avg_usd", "volatility", "momentum", "trend_label", "window_end")
-        .orderBy("asset")
     )
+    return rows.orderBy("asset") if ordered else rows
 
 
 def latest_trend_row(trends: DataFrame, columns: Sequence[str] = TREND_VIEW_COLUMNS) -> DataFrame:

@@ -66,7 +66,7 @@ def daily_report(trends: DataFrame, check_log: DataFrame, as_of) -> DataFrame:
     """The report rows for ``as_of`` (a UTC time)."""
     generated = utc_timestamp(as_of) if not isinstance(as_of, F.Column) else as_of
     stamps = {"report_date": utc_day(generated), "generated_at": generated}
-    newest_trends = latest_trend(trends)
+    newest_trends = latest_trend(trends, ordered=False)
     newest_checks = latest_check_run(check_log).withColumn(
         "failed", ~F.col("status").eqNullSafe("pass")
     )
