@@ -27,7 +27,7 @@ def duck_frame(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v, digits: int):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (pd.Timestamp, datetime.datetime)):
         v = pd.Timestamp(v)

@@ -5,7 +5,8 @@ import pytest
 import support
 from ticklab import queries as q
 from ticklab.operators import dedup, quality, summaries, views
-from ticklab.plans import trend_job
+from ticklab.operators import quotes
+from ticklab.plans import report, trend_job
 from ticklab.sources import tables, warehouse
 from ticklab.streaming import ticks as stream_ticks
 from ticklab.operators import trends
@@ -54,6 +55,9 @@ CASES = {
     "trend_refresh": trends.TREND_METRICS_SQL,
     "table_scan": tables.TABLE_SCAN_SQL,
     "warehouse_create": warehouse.WAREHOUSE_CREATE_SQL,
+    "tick_append": warehouse.TICK_APPEND_SQL,
+    "daily_report": report.DAILY_REPORT_SQL,
+    "rejected_payloads": quotes.REJECTED_PAYLOADS_SQL,
 }
 
 # Results whose order is part of the answer.

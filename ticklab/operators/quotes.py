@@ -154,3 +154,9 @@ def quote_flatten(payloads: DataFrame) -> DataFrame:
     return distinct_polls(compact).select(
         "poll_id", "fetched_at", F.explode("quotes").alias("q")
     ).select("poll_id", "fetched_at", "q.asset", "q.currency", "q.price")
+
+
+# Reference SQL (DuckDB): polls whose body is not one JSON object, once per poll.
+REJECTED_PAYLOADS_SQL = """
+SELECT DISTINCT ON (poll_id) poll_id, fetched_at, body FROM quote_payloads
+WHERE body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT'"""

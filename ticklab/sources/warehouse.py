@@ -159,3 +159,16 @@ WAREHOUSE_CREATE_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
     for t in ("raw_prices", "trend_metrics", "dq_check_results")
 )
+
+
+def _tick_append_sql() -> str:
+    from ticklab.functions.ticks import TICKS_CTE
+
+    return f"""
+WITH {TICKS_CTE}
+SELECT CAST(count(*) AS BIGINT) AS appended FROM ticks
+WHERE asset IS NOT NULL AND price_usd IS NOT NULL AND observed_at IS NOT NULL"""
+
+
+# Reference SQL (DuckDB): rows appended by the tick append of the complete ticks.
+TICK_APPEND_SQL = _tick_append_sql()
