@@ -85,3 +85,16 @@ def test_test_tables_match_brute_force(spark, request, which):
     support.assert_same(q.quote_parse(spark, folder), pd.DataFrame(ticks, columns=["id", "asset", "price_usd", "observed_at"]))
     support.assert_same(q.missing_quotes(spark, folder), pd.DataFrame(missing, columns=["poll_id", "fetched_at", "asset"]))
     support.assert_same(q.rejected_payloads(spark, folder), pd.DataFrame(rejected, columns=["poll_id", "fetched_at", "body"]))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_streams_and_counts_match_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    pay = duckdb.sql(f"select poll_id, fetched_at, body from '{folder}/quote_payloads.parquet'").fetchall()
+    wl = duckdb.sql(f"select asset, vs_currency, added_at from '{folder}/watchlist.parquet'").fetchall()
+    ticks, missing, _ = ref.parse(pay, wl)
+    support.assert_same(q.stream_ingest(spark, folder), pd.DataFrame(ticks, columns=["id", "asset", "price_usd", "observed_at"]))
+    support.assert_same(q.stream_missing_quotes(spark, folder), pd.DataFrame(missing, columns=["poll_id", "fetched_at", "asset"]))
+    readable = len({p for p, _, b in ref.polls(pay) if ref.decode(b) is not None})
+    counts = {r.asset: (r.readable_polls, r.missing) for r in q.missing_quote_counts(spark, folder).collect()}
+    assert counts == {a: (readable, sum(1 for m in missing if m[2] == a)) for a in ref.watched(wl)}
