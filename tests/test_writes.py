@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from builders import frame, ticks, utc, write_tables
+from builders import frame, ticks, utc
 from ticklab import schemas
 from ticklab.plans import report, trend_job
 from ticklab.sources import warehouse

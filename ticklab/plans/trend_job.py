@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ticklab.functions.ticks import utc_day, utc_timestamp
 from ticklab.operators.dedup import TREND_KEY, trend_dedup
 from ticklab.operators.sequence import DEFAULT_ROWS_PER_SPLIT
-from ticklab.operators.trends import TREND_COLUMNS, check_window, trend_metrics
+from ticklab.operators.trends import TREND_COLUMNS, TREND_METRICS_SQL, check_window, trend_metrics
 from ticklab.sources import warehouse
 from ticklab.sources.tables import asset_counts, only_windowable, parse_ticks
 
@@ -107,10 +107,7 @@ def rewrite_deduplicated(stored: DataFrame, trend_table: str) -> int:
 
 
 # Reference SQL (DuckDB): the merged table after upserting fresh 5-tick rows.
-def _upsert_sql() -> str:
-    from ticklab.operators.trends import TREND_METRICS_SQL
-
-    return f"""
+TREND_UPSERT_SQL = f"""
 WITH fresh AS ({TREND_METRICS_SQL})
 SELECT id, asset, window_end, window_size, moving_avg_usd, volatility, momentum, trend_label
 FROM trend_metrics t
@@ -118,6 +115,3 @@ WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.asset = t.asset AND f.window_end
                                           AND f.window_size = t.window_size)
 UNION ALL
 SELECT id, asset, window_end, window_size, moving_avg_usd, volatility, momentum, trend_label FROM fresh"""
-
-
-TREND_UPSERT_SQL = _upsert_sql()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab import schemas
-from ticklab.functions.ticks import tick_time, windowable_tick
+from ticklab.functions.ticks import TICKS_CTE, tick_time, windowable_tick
 
 IDENTIFIER = re.compile(r"[a-zA-Z_][a-zA-Z0-9_]*")
 
@@ -97,11 +97,5 @@ def count_rows(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     return out
 
 
-def _table_scan_sql() -> str:
-    from ticklab.functions.ticks import TICKS_CTE
-
-    return f"WITH {TICKS_CTE} SELECT id, asset, price_usd, observed_at FROM ticks"
-
-
 # Reference SQL (DuckDB): the tick table with its time text as instants.
-TABLE_SCAN_SQL = _table_scan_sql()
+TABLE_SCAN_SQL = f"WITH {TICKS_CTE} SELECT id, asset, price_usd, observed_at FROM ticks"

@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from ticklab.functions.ticks import TICKS_CTE
 from ticklab.schemas import REQUIRED_COLUMNS
+from ticklab.schemas import TABLES as SCHEMAS
+from ticklab.sources.tables import check_identifier, table_path
 
 VERSION = "version"
 
@@ -134,14 +137,11 @@ def create_tables(
     none exists, and ``CREATE ... IF NOT EXISTS`` leaves registered tables alone, so
     repeating the call keeps existing data. Returns the qualified table names.
     """
-    from ticklab.schemas import TABLES
-    from ticklab.sources.tables import check_identifier, table_path
-
     db = check_identifier(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     created = []
     for name in names:
-        schema = TABLES[name]
+        schema = SCHEMAS[name]
         path = table_path(root, name)
         ensure_table(spark, path, schema)
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
@@ -161,14 +161,8 @@ WAREHOUSE_CREATE_SQL = " UNION ALL ".join(
 )
 
 
-def _tick_append_sql() -> str:
-    from ticklab.functions.ticks import TICKS_CTE
-
-    return f"""
+# Reference SQL (DuckDB): rows appended by the tick append of the complete ticks.
+TICK_APPEND_SQL = f"""
 WITH {TICKS_CTE}
 SELECT CAST(count(*) AS BIGINT) AS appended FROM ticks
 WHERE asset IS NOT NULL AND price_usd IS NOT NULL AND observed_at IS NOT NULL"""
-
-
-# Reference SQL (DuckDB): rows appended by the tick append of the complete ticks.
-TICK_APPEND_SQL = _tick_append_sql()
