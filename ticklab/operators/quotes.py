@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklab.functions.quotes import QUOTE_CURRENCY, body_entries, number_value, quote_price
+from ticklab.session import configure
 
 # A watchlist larger than this is refused rather than broadcast to every task.
 WATCHLIST_LIMIT = 100_000
@@ -33,7 +34,11 @@ def distinct_polls(payloads: DataFrame) -> DataFrame:
 
 
 def with_entries(polls: DataFrame) -> DataFrame:
-    """Polls plus ``entries``: the body as ``map<string, variant>``, NULL if unreadable."""
+    """Polls plus ``entries``: the body as ``map<string, variant>``, NULL if unreadable.
+
+    Applies the session settings parsing relies on (repeated keys keep the last value).
+    """
+    configure(polls.sparkSession)
     return polls.withColumn("entries", body_entries("body"))
 
 

@@ -26,11 +26,21 @@ PERFORMANCE_CONF = {
 }
 
 
+# Streaming state (seen poll ids, per-key counts, latest rows) grows with the data,
+# as nothing is dropped for lateness: keep it in RocksDB, off the JVM heap, unless
+# the session already names a provider. A restarted query keeps the provider its
+# checkpoint was written with.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs need. Idempotent; returns the session."""
     for key, value in {**SEMANTIC_CONF, **PERFORMANCE_CONF}.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if not spark.conf.get(STATE_STORE_KEY, None):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
     return spark
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklab import schemas
 from ticklab.plans.ingest_job import IngestPaths, outputs, parsed_polls
+from ticklab.session import configure
 from ticklab.sources import state, warehouse
 from ticklab.streaming.common import DEFAULT_INTERVAL, with_trigger
 
@@ -29,6 +30,7 @@ def start_ingest(
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Start ingesting a stream of payloads; ``watchlist`` is a static table."""
+    configure(payloads.sparkSession)
     spark = payloads.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:

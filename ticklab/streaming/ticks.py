@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklab.functions.ticks import INVALID_TICK_SQL, TICK_TIME_SQL, invalid_tick, tick_time
+from ticklab.session import configure
 from ticklab.sources import state
 from ticklab.streaming.common import DEFAULT_INTERVAL, with_trigger
 
@@ -25,6 +26,7 @@ def start_invalid_ticks(
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Append every invalid tick row (as stored) to ``quarantine``."""
+    configure(raw.sparkSession)
     bad = raw.where(invalid_tick("asset", "price_usd", tick_time("observed_at")))
     writer = bad.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return with_trigger(writer, available_now, interval).start(quarantine)
@@ -42,6 +44,7 @@ def start_duplicate_ticks(
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Keep a count per (asset, tick time); changed counts are upserted each batch."""
+    configure(raw.sparkSession)
     counts = raw.groupBy("asset", tick_time("observed_at").alias("observed_at")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -64,6 +67,7 @@ def start_latest_price(
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Keep each asset's newest valid tick; changed assets are upserted each batch."""
+    configure(raw.sparkSession)
     ticks = raw.select("id", "asset", "price_usd", tick_time("observed_at").alias("observed_at"))
     valid = ticks.where(~invalid_tick("asset", "price_usd", "observed_at"))
     newest = valid.groupBy("asset").agg(

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklab import schemas
 from ticklab.functions.ticks import utc_day
 from ticklab.operators.trends import TREND_COLUMNS, check_window, trend_metrics
+from ticklab.session import configure
 from ticklab.sources import state, warehouse
 from ticklab.sources.tables import only_windowable, parse_ticks
 from ticklab.streaming.common import DEFAULT_INTERVAL, with_trigger
@@ -130,6 +131,7 @@ def start_trend_refresh(
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Start refreshing ``trend_table`` from a stream of raw tick rows."""
+    configure(raw.sparkSession)
     check_window(window)
     spark = raw.sparkSession
 
@@ -150,6 +152,7 @@ def start_latest_trend(
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Keep one newest trend row per asset; changed assets are upserted each batch."""
+    configure(trends.sparkSession)
     carried = [c for c in TREND_COLUMNS if c not in ("asset", "window_end", "id")]
     newest = trends.groupBy("asset").agg(
         F.max(F.struct("window_end", "id", *carried)).alias("t")
