@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import support
 from builders import frame, ticks
@@ -129,3 +130,22 @@ def test_flagship_plan_has_one_exchange_and_no_python(spark, sf001):
     assert plan.count("Exchange hashpartitioning") <= 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(asset), IsNotNull(price_usd)]" in plan
+
+
+def test_hot_asset_is_spread_over_bounded_window_partitions(spark):
+    from ticklab.operators.sequence import HALO, SPLIT, with_lookback
+
+    # Made-up ticks: one asset holds a third of all rows, the rest are spread thin.
+    rng = random.Random(5)
+    raw = []
+    for i in range(3000):
+        asset = "hot" if i % 3 == 0 else f"a{rng.randrange(200)}"
+        minute = rng.randrange(0, 24 * 60)
+        raw.append((i + 1, asset, 1.0 + i % 7, f"2026-05-01T{minute // 60:02d}:{minute % 60:02d}:00"))
+    ticks = only_windowable(parse_ticks(frame(spark, "raw_prices", raw)))
+    framed = with_lookback(ticks, "asset", "observed_at", "id", 4, rows_per_split=100)
+    sizes = framed.groupBy("asset", SPLIT).count().where("asset = 'hot'").collect()
+    assert len(sizes) >= 8
+    assert max(r["count"] for r in sizes) <= 2 * 100 + 4
+    # Every hot row keeps exactly one non-halo copy.
+    assert framed.where(~F.col(HALO) & (F.col("asset") == "hot")).count() == 1000
