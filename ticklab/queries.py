@@ -144,22 +144,27 @@ def invalid_label_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_and_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check: passes only if no tick row has a missing/blank asset, a bad price or no readable time."""
     return Q.null_and_range_check(_raw(spark, tables_dir))
 
 
 def duplicate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check: passes only if no (asset, tick time) pair is recorded twice."""
     return Q.duplicate_check(_raw(spark, tables_dir))
 
 
 def freshness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check: passes only if every asset ticked within 60 minutes before the reference time."""
     return Q.freshness_check(_raw(spark, tables_dir), AS_OF, MAX_AGE_MINUTES)
 
 
 def trend_metrics_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check: passes if the trend table holds any row; reports the row count."""
     return Q.trend_metrics_not_empty(_trends(spark, tables_dir))
 
 
 def trend_label_values_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check: passes only if every stored label is exactly up, down or flat."""
     return Q.trend_label_values_valid(_trends(spark, tables_dir))
 
 
