@@ -95,13 +95,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], tabl
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version of the table at ``path``, or None if there is none."""
+    """Highest committed version of the table at ``path``, or None if there is none.
+
+    Read from the listed data files (no job runs); folders of uncommitted writes
+    hold no data files and so never count.
+    """
     try:
-        versions = spark.read.parquet(path).select(VERSION)
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
         return None
-    top = versions.agg(F.max(VERSION).alias("v")).first()
-    return None if top is None or top["v"] is None else int(top["v"])
+    marker = f"/{VERSION}="
+    versions = [
+        int(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f
+    ]
+    return max(versions) if versions else None
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
