@@ -102,3 +102,18 @@ def test_create_tables_twice_keeps_data(spark, scratch_dir):
     spark.catalog.refreshTable(names[0])
     assert spark.table(names[0]).count() == 2
     assert [f.name for f in spark.table(names[1]).schema.fields] == [f.name for f in schemas.TREND_METRICS.fields]
+
+
+def test_runs_can_fail_after_logging(spark, scratch_dir):
+    from ticklab.plans import checks_job
+
+    raw = frame(spark, "raw_prices", [(1, "a", -1.0, "2026-05-28T23:59:00")])
+    trends = frame(spark, "trend_metrics", [])
+    log = os.path.join(scratch_dir, "log")
+    with pytest.raises(checks_job.ChecksFailed):
+        checks_job.run_check_suite(raw, trends, log, "2026-05-29T00:00:00", fail_on_failure=True)
+    assert warehouse.read(spark, log).count() == 5
+    gate, passed = checks_job.run_integrity_gate(raw, trends)
+    assert not passed and gate.count() == 4
+    with pytest.raises(checks_job.ChecksFailed):
+        checks_job.run_integrity_gate(raw, trends, fail_on_failure=True)
