@@ -47,17 +47,23 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
 
 
 def hot_keys(
-    df: DataFrame, key: str, time: str, rows_per_split: int, counts: DataFrame | None = None
+    df: DataFrame,
+    key: str,
+    time: str,
+    rows_per_split: int,
+    counts: DataFrame | None = None,
+    broadcast_candidates: bool = True,
 ) -> DataFrame:
     """Keys holding more than ``rows_per_split`` rows, with their time origin and split width.
 
     ``counts`` may be precomputed from a cheaper source (an upper bound of the
     rows of ``df`` per key is enough: it only decides which keys are split).
+    ``broadcast_candidates`` only when their number has been checked.
     """
     counts = key_counts(df, key) if counts is None else counts
     candidates = counts.where(F.col("_n") > F.lit(rows_per_split)).select(key)
     stats = (
-        df.join(F.broadcast(candidates), on=key, how="left_semi")
+        df.join(F.broadcast(candidates) if broadcast_candidates else candidates, on=key, how="left_semi")
         .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -99,12 +105,15 @@ def with_lookback(
         raise ValueError("lookback must be >= 0")
     columns = df.columns
     counts = key_counts(df, key) if counts is None else counts
-    if counts.where(F.col("_n") > F.lit(rows_per_split)).limit(1).count() == 0:
+    n_candidates = counts.where(F.col("_n") > F.lit(rows_per_split)).count()
+    if n_candidates == 0:
         return df.withColumn(SPLIT, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
-    # Hot keys exist: their table is small (at most total / rows_per_split rows).
-    # Checkpointing it to the shared folder computes it once for the joins below.
+    # Hot keys exist: their table is small (at most total / rows_per_split rows, and
+    # counted above). Checkpointing it to the shared folder computes it once.
     shared_dir(df.sparkSession)
-    hot = hot_keys(df, key, time, rows_per_split, counts).checkpoint(eager=True)
+    hot = hot_keys(
+        df, key, time, rows_per_split, counts, broadcast_candidates=n_candidates <= broadcast_limit
+    ).checkpoint(eager=True)
     n_hot = hot.count()
     if n_hot == 0:
         return df.withColumn(SPLIT, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
