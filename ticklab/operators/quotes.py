@@ -95,8 +95,14 @@ def watched_lookups(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
     ``price`` is NULL when the poll has no usable quote for the asset. Replayed
     polls are dropped on the compact lookups, not on the bodies.
     """
-    pairs = readable_polls(payloads).crossJoin(F.broadcast(watched_array(watchlist)))
-    compact = pairs.select("poll_id", "fetched_at", lookups_column().alias("lookups"))
+    # No filter on the parsed body: a filter would be pushed below the projection and
+    # parse every body twice. Unreadable polls get NULL lookups, which explode to nothing.
+    pairs = with_entries(payloads).crossJoin(F.broadcast(watched_array(watchlist)))
+    compact = pairs.select(
+        "poll_id",
+        "fetched_at",
+        F.when(F.col("entries").isNotNull(), lookups_column()).alias("lookups"),
+    )
     return distinct_polls(compact).select(
         "poll_id", "fetched_at", F.explode("lookups").alias("q")
     ).select("poll_id", "fetched_at", "q.asset", "q.price")
@@ -151,7 +157,8 @@ def quote_flatten(payloads: DataFrame) -> DataFrame:
         # An entry that is not an object holds no quotes.
         return F.coalesce(F.filter(quoted, lambda q: q["price"].isNotNull()), F.array().cast(QUOTE_ARRAY))
 
-    compact = readable_polls(payloads).select(
+    # Unreadable polls have NULL entries and so NULL quotes (no filter: see above).
+    compact = with_entries(payloads).select(
         "poll_id",
         "fetched_at",
         F.flatten(F.transform(F.map_entries("entries"), numbers)).alias("quotes"),
