@@ -36,6 +36,7 @@ def test_clean_warehouse_passes(spark, scratch_dir):
 
 
 def test_each_check_fails_on_its_defect(spark, scratch_dir):
+    # Made-up rows, each carrying one defect.
     folder = write_tables(
         spark, scratch_dir,
         raw_prices=[

@@ -14,6 +14,7 @@ from ticklab.functions.ticks import (
     utc_day,
 )
 
+# Made-up time texts, several deliberately malformed.
 LAYOUT_CASES = [
     ("2026-05-04T10:00:00.123456+00:00", datetime(2026, 5, 4, 10, 0, 0, 123456)),
     ("2026-05-04T10:00:00+00:00", datetime(2026, 5, 4, 10, 0, 0)),
@@ -63,6 +64,7 @@ def test_tick_time_ignores_session_time_zone(spark):
 
 
 def test_asset_and_price_rules(spark):
+    # Made-up assets and prices, including blank and invalid ones.
     rows = [(None, 1.0), ("", 1.0), ("  ", 1.0), ("\t", 1.0), (" a ", 1.0),
             ("a", None), ("a", float("nan")), ("a", 0.0), ("a", -1.0), ("a", 0.01)]
     df = spark.createDataFrame(rows, "asset string, price double")
