@@ -21,12 +21,11 @@ def tick_dedup(ticks: DataFrame) -> DataFrame:
     Rows without asset or tick time are left out; layouts of one instant are one key.
     """
     keyed = ticks.where(F.col("asset").isNotNull() & F.col("observed_at").isNotNull())
+    # Fixed-width aggregation buffers (long, double) keep this a hash aggregate.
     first = keyed.groupBy("asset", "observed_at").agg(
-        F.min(F.struct("id", "price_usd")).alias("_first")
-    )
-    return first.select(
-        F.col("_first.id").alias("id"), "asset", F.col("_first.price_usd").alias("price_usd"), "observed_at"
+        F.min("id").alias("id"), F.min_by("price_usd", "id").alias("price_usd")
     )
+    return first.select("id", "asset", "price_usd", "observed_at")
 
 
 def trend_dedup(trends: DataFrame) -> DataFrame:
