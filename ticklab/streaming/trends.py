@@ -75,8 +75,7 @@ def refresh_batch(
     ticks = only_windowable(parse_ticks(batch)).select("id", "asset", "price_usd", "observed_at")
     (
         ticks.withColumn("day", utc_day("observed_at"))
-        .repartition("day")
-        .sortWithinPartitions("asset", "observed_at", "id")
+        .sortWithinPartitions("day", "asset", "observed_at", "id")
         .write.mode("overwrite")
         .partitionBy("day")
         .parquet(state.batch_path(tick_store, batch_id))
@@ -112,8 +111,11 @@ def refresh_batch(
         far = _top_before(far_ticks.select(*columns), short, window - 1)
         lead_in = _top_before(lead_in.unionByName(far), first_new, window - 1)
 
+    # Rows per asset in the horizon bound the windowed rows per touched asset from
+    # above (plus the lead-in), read from the asset column alone.
+    counts = horizon.groupBy("asset").agg((F.count(F.lit(1)) + F.lit(window)).alias("_n"))
     rows = (
-        trend_metrics(from_first.unionByName(lead_in), window)
+        trend_metrics(from_first.unionByName(lead_in), window, key_counts=counts)
         .join(first_new, on="asset")
         .where(F.struct("window_end", "id") >= F.col("_first"))
         .select(*TREND_COLUMNS)
