@@ -36,6 +36,8 @@ class ForecastResult:
     predictions: DataFrame
     holdout_accuracy: float | None
     holdout_rows: int
+    # Accuracy on the same held-out rows of predicting "the label stays as it is".
+    persistence_accuracy: float | None = None
 
 
 def _indicators(frame: Window, price: Column) -> tuple[Column, Column, Column]:
@@ -148,10 +150,13 @@ def direction_forecast(
     model = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=1e-4).fit(train)
 
     scored = model.transform(test).agg(
-        F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
+        F.avg((F.col("prev_label") == F.col("trend_label")).cast("double")).alias("stay"),
     ).first()
     holdout_rows = int(scored["n"])
     accuracy = float(scored["acc"]) if holdout_rows else None
+    persistence = float(scored["stay"]) if holdout_rows else None
 
     newest = feats.groupBy("asset").agg(
         F.max_by(F.struct("observed_at", "momentum", "rel_volatility", "trend_label"),
@@ -176,4 +181,4 @@ def direction_forecast(
         F.get(probs, int(LABEL_INDEX["down"])).alias("p_down"),
         F.get(probs, int(LABEL_INDEX["flat"])).alias("p_flat"),
     )
-    return ForecastResult(out, accuracy, holdout_rows)
+    return ForecastResult(out, accuracy, holdout_rows, persistence)

@@ -555,12 +555,13 @@ def direction_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Columns: asset, window_end (its newest window), trend_label (current),
     predicted_label, p_up, p_down, p_flat, holdout_accuracy (of the model on the
-    later part of the history, held out from training).
+    later part of the history, held out from training) and persistence_accuracy
+    (of "the label stays as it is" on the same held-out rows), for comparison.
     """
     result = FC.direction_forecast(_ticks(spark, tables_dir), 5)
     return result.predictions.withColumn(
         "holdout_accuracy", F.lit(result.holdout_accuracy).cast("double")
-    )
+    ).withColumn("persistence_accuracy", F.lit(result.persistence_accuracy).cast("double"))
 
 
 # --- scans and catalog -------------------------------------------------------------
