@@ -7,8 +7,9 @@ readable poll gives either a tick (``body[asset].usd`` holds a usable number) or
 missing-quote row; unreadable polls are set aside whole.
 
 The watched list is a small configuration table. It is gathered into one array
-(size-checked inside the plan) and looked up per poll, so unwatched entries of a
-large body are never exploded into rows.
+(size-checked inside the plan), attached to every poll as a scalar subquery
+(computed once, no join) and looked up per poll, so unwatched entries of a large
+body are never exploded into rows.
 
 Replays are removed *after* parsing: every landed row is parsed where it lies
 (no shuffle), and only the compact parsed rows (watched prices, and the body only
@@ -97,7 +98,7 @@ def watched_lookups(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
     """
     # No filter on the parsed body: a filter would be pushed below the projection and
     # parse every body twice. Unreadable polls get NULL lookups, which explode to nothing.
-    pairs = with_entries(payloads).crossJoin(F.broadcast(watched_array(watchlist)))
+    pairs = with_entries(payloads).withColumn("watched", watched_array(watchlist).scalar())
     compact = pairs.select(
         "poll_id",
         "fetched_at",

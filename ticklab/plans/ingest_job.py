@@ -41,7 +41,7 @@ def parsed_polls(payloads: DataFrame, watchlist: DataFrame, dedupe: bool = True)
     are then deduplicated by poll_id, so bodies are never shuffled.
     """
     polls = quotes.with_entries(payloads)
-    pairs = polls.crossJoin(F.broadcast(quotes.watched_array(watchlist)))
+    pairs = polls.withColumn("watched", quotes.watched_array(watchlist).scalar())
     readable = F.col("entries").isNotNull()
     parsed = pairs.select(
         "poll_id",
