@@ -112,12 +112,11 @@ def latest_trend_row(trends: DataFrame, columns: Sequence[str] = TREND_VIEW_COLU
 def latest_check_run(log: DataFrame) -> DataFrame:
     """Rows of the newest run: run_at equal to the table's greatest run_at.
 
-    The one-row maximum is broadcast and equi-joined, so the log is not sorted.
+    The maximum is a scalar subquery (one partial aggregate), so the log is neither
+    sorted nor joined.
     """
-    newest = log.agg(F.max("run_at").alias("_newest"))
-    return log.join(F.broadcast(newest), log["run_at"] == newest["_newest"]).select(
-        "check_name", "status", "details", "run_at"
-    )
+    newest = log.agg(F.max("run_at")).scalar()
+    return log.where(F.col("run_at") == newest).select("check_name", "status", "details", "run_at")
 
 
 def price_series(ticks: DataFrame) -> DataFrame:
