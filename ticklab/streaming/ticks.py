@@ -43,13 +43,18 @@ def start_duplicate_ticks(
     raw: DataFrame, table: str, checkpoint: str, available_now: bool = False,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Keep a count per (asset, tick time); changed counts are upserted each batch."""
+    """Keep a count per (asset, tick time); changed counts of two or more are upserted.
+
+    Counts only grow, so a key's newest logged count is its current one once it is a
+    duplicate; keys seen once stay in the state store and never reach the log.
+    """
     configure(raw.sparkSession)
     counts = raw.groupBy("asset", tick_time("observed_at").alias("observed_at")).agg(
         F.count(F.lit(1)).alias("n")
     )
     writer = (
-        counts.writeStream.outputMode("update")
+        counts.where(F.col("n") > 1)
+        .writeStream.outputMode("update")
         .foreachBatch(_upserts(table))
         .option("checkpointLocation", checkpoint)
     )
