@@ -95,3 +95,16 @@ def test_utc_day_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert str(day) == "2026-05-04"
+
+
+def test_strict_parsing_even_if_the_session_asked_for_the_legacy_parser(spark):
+    from ticklab.session import configure
+
+    before = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    try:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+        configure(spark)
+        got = spark.range(1).select(tick_time(F.lit("2026-05-32T10:00:00"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", before)
+    assert got is None

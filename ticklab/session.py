@@ -15,10 +15,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on for their semantics (not only for speed):
 # - duplicate JSON keys resolve to the last occurrence, as a JSON decoder does;
-# - adaptive execution coalesces small shuffles and splits skewed join partitions.
+# - time text is parsed strictly (an impossible date such as day 32 is no time,
+#   not rolled into the next month as the legacy parser would).
 SEMANTIC_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.legacy.timeParserPolicy": "CORRECTED",
 }
+# Adaptive execution coalesces small shuffles and splits skewed join partitions.
 PERFORMANCE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
