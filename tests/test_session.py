@@ -4,8 +4,9 @@ from ticklab import session
 
 
 def test_shared_folder_comes_from_the_session(spark):
-    configured = spark.conf.get("spark.checkpoint.dir")
-    assert session.shared_dir(spark).endswith(configured.rstrip("/").rsplit("/", 1)[-1])
+    # Spark keeps checkpoints in a unique folder inside the configured one.
+    configured = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert configured in session.shared_dir(spark)
 
 
 def test_run_folders_are_new_each_time(spark):
