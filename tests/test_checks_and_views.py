@@ -151,3 +151,15 @@ def test_asset_filter_matches_exactly(spark, scratch_dir):
 def test_missing_table_is_an_error(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         tables.raw_prices(spark, scratch_dir).collect()
+
+
+def test_pivot_discovers_assets_when_none_are_named(spark):
+    from ticklab.sources.tables import parse_ticks
+
+    rows = frame(spark, "raw_prices", [
+        (1, "b", 1.0, "2026-05-01T00:00:00"), (2, "a", 2.0, "2026-05-01T00:00:00"),
+        (3, None, 3.0, "2026-05-01T00:00:00"),
+    ])
+    got = views.price_pivot(parse_ticks(rows), None)
+    assert got.columns == ["observed_at", "a", "b"]
+    assert [(r.a, r.b) for r in got.collect()] == [(2.0, 1.0)]

@@ -40,15 +40,37 @@ def distinct_assets(raw: DataFrame) -> DataFrame:
     return raw.select("asset").where(F.col("asset").isNotNull()).distinct().orderBy("asset")
 
 
+# Most columns a pivot discovers on its own; wider tables must name their assets.
+PIVOT_DISCOVERY_LIMIT = 10_000
+
+
+def pivot_assets(rows: DataFrame) -> list[str]:
+    """The distinct non-NULL assets of ``rows`` in code-point order (at most the limit).
+
+    One distinct aggregate; more assets than the limit is an error, as a table that
+    wide is not a chart.
+    """
+    found = (
+        rows.select("asset").where(F.col("asset").isNotNull()).distinct()
+        .orderBy("asset").limit(PIVOT_DISCOVERY_LIMIT + 1).collect()
+    )
+    if len(found) > PIVOT_DISCOVERY_LIMIT:
+        raise ValueError(f"more than {PIVOT_DISCOVERY_LIMIT} assets; name the assets to pivot")
+    return [r.asset for r in found]
+
+
 def pivot_by_asset(
-    rows: DataFrame, index: str, value: str, assets: Sequence[str], what: str
+    rows: DataFrame, index: str, value: str, assets: Sequence[str] | None, what: str
 ) -> DataFrame:
     """One row per ``index`` value, one ``value`` column per asset; gaps are NULL.
 
     A repeated (index, asset) cell raises an error instead of being aggregated
-    away. The asset list is explicit, so no pass is spent discovering it.
+    away. With an explicit asset list no pass is spent discovering assets;
+    ``assets=None`` discovers them (see ``pivot_assets``).
     """
-    assets = list(dict.fromkeys(assets))
+    assets = list(dict.fromkeys(pivot_assets(rows) if assets is None else assets))
+    if not assets:
+        return rows.select(index).where(F.lit(False))
     picked = rows.where(F.col("asset").isin(*assets))
     aggs = []
     for a in assets:
@@ -70,13 +92,13 @@ def pivot_by_asset(
     return guarded.select(index, *[F.col(f"`{a}`") for a in assets])
 
 
-def price_pivot(ticks: DataFrame, assets: Sequence[str]) -> DataFrame:
+def price_pivot(ticks: DataFrame, assets: Sequence[str] | None) -> DataFrame:
     """Prices by tick time, one column per selected asset."""
     timed = ticks.where(F.col("observed_at").isNotNull())
     return pivot_by_asset(timed, "observed_at", "price_usd", assets, "price")
 
 
-def moving_average_pivot(trends: DataFrame, assets: Sequence[str]) -> DataFrame:
+def moving_average_pivot(trends: DataFrame, assets: Sequence[str] | None) -> DataFrame:
     """Stored moving averages by window end, one column per selected asset."""
     return pivot_by_asset(trends, "window_end", "moving_avg_usd", assets, "moving average")
 
