@@ -78,3 +78,55 @@ def test_plans_run_no_python(spark, sf001, name):
     plan = getattr(q, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert marker not in plan
+
+
+LAYOUTS = ["dddd-dd-ddTdd:dd:dd.dddddd+00:00", "dddd-dd-ddTdd:dd:dd+00:00", "dddd-dd-ddTdd:dd:dd",
+           "dddd-dd-dd dd:dd:dd"]
+
+
+def python_tick_micros(text):
+    """Brute-force reading: one of the four layouts with ASCII digits and a real date."""
+    import datetime
+    import re
+
+    if text is None or not re.fullmatch(
+        r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?\+00:00"
+        r"|T[0-9]{2}:[0-9]{2}:[0-9]{2}| [0-9]{2}:[0-9]{2}:[0-9]{2})", text
+    ):
+        return None
+    try:
+        value = datetime.datetime(
+            int(text[0:4]), int(text[5:7]), int(text[8:10]), int(text[11:13]), int(text[14:16]),
+            int(text[17:19]), int(text[20:26]) if text[19:20] == "." else 0,
+        )
+    except ValueError:
+        return None
+    delta = value - datetime.datetime(1970, 1, 1)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+@st.composite
+def time_texts(draw):
+    layout = draw(st.sampled_from(LAYOUTS))
+    chars = [draw(st.sampled_from("0123456789")) if c == "d" else c for c in layout]
+    # Keep most texts near real dates, so valid ones are common.
+    if draw(st.booleans()):
+        chars[0:4] = list(draw(st.sampled_from(["2024", "2026", "1999", "0000"])))
+        chars[5:7] = list(draw(st.sampled_from(["01", "02", "12", "13", "00"])))
+        chars[8:10] = list(draw(st.sampled_from(["01", "28", "29", "30", "31", "32"])))
+    for _ in range(draw(st.integers(min_value=0, max_value=2))):
+        i = draw(st.integers(min_value=0, max_value=len(chars) - 1))
+        chars[i] = draw(st.sampled_from(list("0123456789-:T .+Zx")))
+    return "".join(chars)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(time_texts(), min_size=1, max_size=40))
+def test_tick_time_matches_brute_force(spark, texts):
+    from pyspark.sql import functions as F
+
+    from ticklab.functions.ticks import tick_time
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(F.unix_micros(tick_time("s"))).collect()]
+    assert got == [python_tick_micros(t) for t in texts]
