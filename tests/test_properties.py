@@ -130,3 +130,40 @@ def test_tick_time_matches_brute_force(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(F.unix_micros(tick_time("s"))).collect()]
     assert got == [python_tick_micros(t) for t in texts]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    data=st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "b", "c"]), st.integers(0, 5), st.integers(0, 23),
+                  st.sampled_from([1.0, 2.0, 3.5, 0.0])),
+        min_size=1, max_size=50,
+    ),
+    cuts=st.lists(st.integers(min_value=1, max_value=50), min_size=0, max_size=4),
+    horizon=st.sampled_from([0, 1]),
+    seed=st.integers(0, 1000),
+)
+def test_incremental_refresh_equals_batch_for_any_split(spark, tmp_path_factory, data, cuts, horizon, seed):
+    import random
+
+    from ticklab.streaming import trends as stream_trends
+
+    rows = [(i + 1, a, p, f"2026-05-{1 + d:02d}T{h:02d}:00:00") for i, (a, d, h, p) in enumerate(data)]
+    landing = rows[:]
+    random.Random(seed).shuffle(landing)
+    bounds = sorted({c for c in cuts if c < len(landing)})
+    chunks = [landing[a:b] for a, b in zip([0, *bounds], [*bounds, len(landing)])]
+    out = str(tmp_path_factory.mktemp("refresh"))
+    for batch_id, chunk in enumerate(chunks):
+        stream_trends.refresh_batch(
+            spark, frame(spark, "raw_prices", chunk), batch_id, f"{out}/ticks", f"{out}/trends", 3,
+            horizon_days=horizon,
+        )
+    got = {r.id: r for r in stream_trends.read_trends(spark, f"{out}/trends").collect()}
+    expected = brute_force([(i + 1, a, p, d * 1440 + h * 60) for i, (a, d, h, p) in enumerate(data)], 3)
+    assert set(got) == set(expected)
+    for rid, (avg, vol, mom, label) in expected.items():
+        r = got[rid]
+        assert math.isclose(r.moving_avg_usd, avg, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r.volatility, vol, rel_tol=1e-6, abs_tol=1e-6)
+        assert math.isclose(r.momentum, mom, rel_tol=1e-9, abs_tol=1e-9) and r.trend_label == label
