@@ -43,6 +43,12 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _LOWER_BYTE_VALUES = _BYTE_VALUES[_LOWER]
 
 
+def spans(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers begin, begin + 1, ... of each span, one after another."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + counts, counts)
+
+
 @dataclass
 class Words:
     """Words of consecutive texts; word w belongs to text `text[w]`, and `bounds` delimits
@@ -76,7 +82,7 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
         row = stop
 
 
-def _powers(n: int, base: np.uint64, kept: dict[int, np.ndarray] = {}) -> np.ndarray:
+def powers(n: int, base: np.uint64 = _BASE, kept: dict[int, np.ndarray] = {}) -> np.ndarray:
     key = int(base)
     if key not in kept or len(kept[key]) < n:
         steps = np.full(max(n, SLICE_BYTES), base, dtype=np.uint64)
@@ -99,8 +105,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = W
     bounds = np.searchsorted(start, offsets)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_LOWER_BYTE_VALUES[data] * _powers(n, _BASE), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _powers(n + 1, _BASE_INVERSE)[start]) if n else sums[:0]
+    np.cumsum(_LOWER_BYTE_VALUES[data] * powers(n, _BASE), out=sums[1:])
+    hashes = mix((sums[end] - sums[start]) * powers(n + 1, _BASE_INVERSE)[start]) if n else sums[:0]
     return Words(data, start, end, text, bounds, hashes)
 
 
