@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SEEN_BITS = 1 << 22
 
+#: Bytes of text encoded in one go; each distinct word among them is encoded once.
+SLICE = 1 << 21
+
 
 @dataclass
 class Vocabulary:
@@ -219,12 +223,21 @@ def transfer_matrices(vocabulary: Vocabulary, chunks: list[np.ndarray], length:
     """Max-plus matrices of chunks of `length` marked characters, each with what follows it.
 
     Entry (a, b) is the best sum of scores from `a` characters after the chunk's start to `b`
-    after its end, less a constant, where the last piece starts inside the chunk. All chunks
-    advance together. Chunks at the end of a document may be shorter.
+    after its end, less a constant, where the last piece starts inside the chunk. Chunks at the end of a document may be shorter.
     """
     wide = vocabulary.longest
     full = length + wide - 1
     parts = [_ends_only(np.concatenate((c[:full], np.full(max(0, full - len(c)), _GAP))), length, wide) for c in chunks]
+    order = np.argsort([len(head) + len(tail) for head, tail in parts], kind="stable")
+    out = np.empty((len(parts), wide, wide))
+    for rows in np.array_split(order, -(-len(order) // 16)):
+        out[rows] = _advance(vocabulary, [parts[i] for i in rows])
+    return out
+
+
+def _advance(vocabulary: Vocabulary, parts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Matrices of chunks given by their first and last words."""
+    wide = vocabulary.longest
     size = max(len(head) + len(tail) for head, tail in parts)
     characters = np.full((len(parts), size), _GAP, dtype=np.int64)
     for row, (head, tail) in zip(characters, parts):
@@ -267,7 +280,7 @@ def _encode(vocabulary: Vocabulary):
     def run(batches):
         for batch in batches:
             keys = batch.select(batch.schema.names[:-1])
-            for row, data, offsets in text_slices(batch.column(batch.num_columns - 1)):
+            for row, data, offsets in text_slices(batch.column(batch.num_columns - 1), SLICE):
                 pieces, counts = encode_slice(vocabulary, data, offsets)
                 ids = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(counts))).astype(np.int32), pieces.astype(np.int32))
                 yield pa.RecordBatch.from_arrays([*keys.slice(row, len(counts)).columns, ids], [*keys.schema.names, "token_ids"])
@@ -316,6 +329,7 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
     chunks = chunks.select("row", "part", F.substring("text", F.col("part") * chunk + 1, F.lit(chunk + vocabulary.longest - 1)).alias("chunk"))
     matrices = chunks.mapInArrow(_matrices(vocabulary, chunk), "row long, part int, matrix binary")
     cuts = matrices.groupBy("row").applyInArrow(_cuts(chunk, vocabulary.longest), "row long, cuts array<int>")
+    cuts = written(cuts, "cuts")
     pieces = giants.join(cuts, "row").select("row", "doc_id", "text", "cuts", F.posexplode("cuts").alias("part", "cut"))
     after = F.coalesce(F.try_element_at("cuts", F.col("part") + 2), F.length("text"))
     pieces = pieces.select("row", "doc_id", "part", F.substring("text", F.col("cut") + 1, after - F.col("cut")).alias("text"))
@@ -327,14 +341,26 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Turn the token_ids of every row back into text; null ids give a null text."""
     texts = load_vocabulary(model_file).texts
+    letters = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(t) for t in texts])
+    starts = np.cumsum(sizes) - sizes
 
     def run(batches):
         for batch in batches:
-            out = []
-            for ids in batch.column("token_ids"):
-                pieces = [texts[i] for i in ids.values.to_numpy(zero_copy_only=False)] if ids.is_valid else []
-                out.append(b"".join(pieces).decode("utf-8", "replace").removeprefix(" ") if ids.is_valid else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.string())], [*batch.schema.names, "text"])
+            column = batch.column("token_ids").fill_null([])
+            ids = column.flatten().to_numpy(zero_copy_only=False)
+            data = letters[spans(starts[ids], sizes[ids])]
+            bounds = np.concatenate(([0], np.cumsum(sizes[ids])))[np.concatenate(([0], np.cumsum(column.value_lengths())))]
+            spaced = bounds[:-1][np.diff(bounds) > 0]
+            spaced = spaced[data[spaced] == 32]
+            data, bounds = np.delete(data, spaced), bounds - np.searchsorted(spaced, bounds)
+            text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+            try:
+                text = text.cast(pa.string())
+            except pa.ArrowInvalid:  # ids that spell no whole character
+                text = pa.array([t.as_py().decode("utf-8", "replace") for t in text], pa.string())
+            text = pc.if_else(batch.column("token_ids").is_valid(), text, None)
+            yield pa.RecordBatch.from_arrays([*batch.columns, text], [*batch.schema.names, "text"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{columns}, text string")

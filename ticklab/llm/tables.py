@@ -18,7 +18,7 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = run_dir(spark, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
