@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklab.llm.tables import join_ids, written
+from ticklab.llm.tables import in_small_batches, join_ids, written
 from ticklab.llm.words import PUNCTUATION, find_words, shingle_hashes, text_slices
 
 #: Shortest tile, in words.
@@ -158,7 +158,7 @@ def contaminated(
     its words. Null and empty texts match nothing. Rows that repeat an id with the same text
     count once; rows with a null id are left out.
     """
-    texts, items = _lower(docs, "doc_id"), _lower(benchmark, "item_id").distinct()
+    texts, items = in_small_batches(_lower(docs, "doc_id")), _lower(benchmark, "item_id").distinct()
     schema = "id long, position long, run long"
     item_runs = written(items.mapInArrow(lambda b: _runs(b, min_match, None), schema), "item-runs")
     sizes = item_runs.groupBy("id").agg((F.max("position") + min_match).alias("n_words"))

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklab.llm.tables import in_small_batches
+
 #: Frequent function words of English, German, Spanish and French.
 STOP_WORDS = frozenset(
     """
@@ -170,7 +172,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def extracted(column: pd.Series) -> pd.Series:
         return column.map(main_text)
 
-    return pages.select("page_id", "url", extracted("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return in_small_batches(pages).select("page_id", "url", extracted("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticklab.llm.tables import in_small_batches
 from ticklab.llm.words import PUNCTUATION, find_words, spans, text_slices
 
 #: The field is fitted on this many documents of each language at most, and on a run of
@@ -195,8 +196,8 @@ def _predict(field: Field):
         )
 
     def run(batches):
+        held, ids, n = [], [], 0
         for batch in batches:
-            held, ids, n = [], [], 0
             for row, data, offsets in text_slices(batch.column(1)):
                 features, begins, bounds = word_features(data, offsets)
                 scores = np.zeros((len(begins) - 1, k), dtype=np.float32)
@@ -208,8 +209,8 @@ def _predict(field: Field):
                 if n >= _GROUP_WORDS:
                     yield finish(held, ids)
                     held, ids, n = [], [], 0
-            if held:
-                yield finish(held, ids)
+        if held:
+            yield finish(held, ids)
 
     return run
 
@@ -224,7 +225,7 @@ def predict_languages(docs: DataFrame, field: Field) -> DataFrame:
     if not field.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    told = docs.where(letters).select("doc_id", F.concat(F.lower("text"), F.lit(" ")).alias("text"))
+    told = in_small_batches(docs.where(letters).select("doc_id", F.concat(F.lower("text"), F.lit(" ")).alias("text")))
     told = told.mapInArrow(_predict(field), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
     return told.union(docs.where(~letters).select("doc_id", F.lit(UNDETERMINED), F.lit(0.0)))
 

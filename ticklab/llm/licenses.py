@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ticklab.llm.tables import in_small_batches
 from ticklab.llm.words import PUNCTUATION, find_words, shingle_hashes, text_slices
 
 #: Licence notices by SPDX name; a name may have several.
@@ -163,7 +164,7 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     templates are a short list kept by hand, which every task holds.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(
         _scan(templates, coverage), f"doc_id {kind}, license string, template int, coverage double, start long, end long"
     )
 

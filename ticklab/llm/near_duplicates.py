@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab.llm.components import connected_components
-from ticklab.llm.tables import join_ids, written
+from ticklab.llm.tables import in_small_batches, join_ids, written
 from ticklab.llm.words import find_words, mix, shingle_hashes, text_slices
 
 #: A pair of similarity 0.8 misses every band with a probability of (1 - 0.8 ** 4) ** 28, below one in two million.
@@ -235,7 +235,7 @@ def near_duplicates(
     that share a band of their signatures form a bucket. Its members are compared with one
     of them, the centre, and only those not joined with it are compared further, in blocks.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = in_small_batches(docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")))
     signed = written(
         texts.mapInArrow(
             _signatures(shingle_words, bands, band_rows),

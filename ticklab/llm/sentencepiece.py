@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklab.llm.tables import written
+from ticklab.llm.tables import in_small_batches, written
 from ticklab.llm.words import mix, powers, spans, text_slices
 
 #: Documents longer than this many characters are cut into chunks of this length.
@@ -33,7 +33,7 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SEEN_BITS = 1 << 22
 
 #: Bytes of text encoded in one go; each distinct word among them is encoded once.
-SLICE = 1 << 21
+SLICE = 1 << 20
 
 
 @dataclass
@@ -319,7 +319,7 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
     vocabulary = load_vocabulary(model_file)
     kind = docs.schema["doc_id"].dataType.simpleString()
     marked = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("")
-    docs = docs.select("doc_id", marked.alias("text"))
+    docs = in_small_batches(docs.select("doc_id", marked.alias("text")))
     giant = F.length("text") > chunk
     short = docs.where(~giant).mapInArrow(_encode(vocabulary), f"doc_id {kind}, token_ids array<int>")
 

@@ -11,6 +11,18 @@ from ticklab.session import run_dir
 BROADCAST_IDS = 1 << 20
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have Spark hand the rows of texts to Python a few megabytes at a time.
+
+    Its defaults suit short rows; with whole documents, several copies of each batch would
+    take much of an executor's memory.
+    """
+    conf = texts.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return texts
+
+
 def written(frame: DataFrame, name: str) -> DataFrame:
     """Write a table under the shared folder and read it back.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ticklab.llm.tables import written
+from ticklab.llm.tables import in_small_batches, written
 from ticklab.llm.words import mix
 from ticklab.session import run_dir
 
@@ -109,7 +109,7 @@ def write_training_order(docs: DataFrame, ranks_file: str, folder: str, key: int
     Returns a row for each sequence: slot, shard and doc_ids, the documents it holds text of.
     Null and empty texts have no tokens. No documents, no files.
     """
-    staged = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    staged = in_small_batches(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
         _sequences(ranks_file, length), "task int, place long, doc_ids array<long>, tokens binary"
     )
     staged = written(staged, "sequences")

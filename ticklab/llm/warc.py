@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklab.llm.tables import written
+from ticklab.llm.tables import in_small_batches, written
 from ticklab.session import run_dir
 
 #: Shorter payloads are always stored in full; a reference to another record would be no smaller.
@@ -154,7 +154,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     """
     pieces = spark.read.option("lineSep", _VERSION.decode()).text(folder)
     lines = pieces.select(F.col("value").cast("binary"), F.col("_metadata.file_path").alias("file"))
-    return lines.mapInArrow(_records(payloads), _RECORD_SCHEMA)
+    return in_small_batches(lines).mapInArrow(_records(payloads), _RECORD_SCHEMA)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

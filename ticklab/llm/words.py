@@ -2,7 +2,7 @@
 
 Hashing millions of words one Python string at a time is the slow path. These helpers work
 on the bytes of an Arrow string column: they find where words begin and end, and hash all
-words of a slice at once. Slices hold a few megabytes, so memory stays bounded by the
+words of a slice at once. Slices hold a quarter of a megabyte, so memory stays bounded by the
 slice size or the single longest text, whichever is larger.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
