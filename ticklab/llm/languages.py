@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticklab.llm.tables import in_small_batches
+from ticklab.llm.tables import in_small_batches, written
 from ticklab.llm.words import PUNCTUATION, find_words, spans, text_slices
 
 #: The field is fitted on this many documents of each language at most, and on a run of
@@ -160,12 +160,10 @@ def fit_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, words:
     It learns from `documents` documents of each language, chosen by a hash of doc_id, and
     from `words` words of each, from a random place. Rows with a null lang or text don't count.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
-    chosen = (
-        labelled.where("lang is not null and text is not null")
-        .select("doc_id", "lang", "text", F.row_number().over(order).alias("place"))
-        .where(F.col("place") <= documents)
-    )
+    labelled = labelled.where("lang is not null and text is not null")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    ids = labelled.select("doc_id", place.alias("place"), "lang").where(F.col("place") <= documents)
+    chosen = labelled.join(F.broadcast(written(ids.select("doc_id").distinct(), "sample")), "doc_id", "left_semi")
     parts = F.split(F.lower("text"), r"\s+")
     start = F.pmod(F.xxhash64("doc_id", "lang"), F.greatest(F.size("parts") - words, F.lit(0)) + 1).cast("int") + 1
     rows = (

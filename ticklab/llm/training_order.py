@@ -106,7 +106,7 @@ def write_training_order(docs: DataFrame, ranks_file: str, folder: str, key: int
     bytes. So slot x starts at byte (x % shard) * (2 * length + 2) of its file, and a reader
     that stopped there goes on from there.
 
-    Returns a row for each sequence: slot, shard and doc_ids, the documents it holds text of.
+    Returns a row for each sequence: slot, shard and doc_ids, the documents it holds tokens of.
     Null and empty texts have no tokens. No documents, no files.
     """
     staged = in_small_batches(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
