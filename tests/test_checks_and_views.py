@@ -153,13 +153,18 @@ def test_missing_table_is_an_error(spark, scratch_dir):
         tables.raw_prices(spark, scratch_dir).collect()
 
 
-def test_pivot_discovers_assets_when_none_are_named(spark):
+def test_pivot_keeps_awkward_names_apart(spark):
     from ticklab.sources.tables import parse_ticks
 
     rows = frame(spark, "raw_prices", [
-        (1, "b", 1.0, "2026-05-01T00:00:00"), (2, "a", 2.0, "2026-05-01T00:00:00"),
-        (3, None, 3.0, "2026-05-01T00:00:00"),
+        (1, "a.b", 1.0, "2026-05-01T00:00:00"), (2, "Ab", 2.0, "2026-05-01T00:00:00"),
+        (3, "ab", None, "2026-05-01T00:01:00"),
     ])
-    got = views.price_pivot(parse_ticks(rows), None)
-    assert got.columns == ["observed_at", "a", "b"]
-    assert [(r.a, r.b) for r in got.collect()] == [(2.0, 1.0)]
+    got = views.price_pivot(parse_ticks(rows), ["a.b", "Ab", "ab"]).toPandas().sort_values("observed_at")
+    assert list(got.columns) == ["observed_at", "a.b", "Ab", "ab"]
+    assert got.iloc[0, 1:3].tolist() == [1.0, 2.0] and got.iloc[1, 1:].isna().all()
+
+
+def test_an_empty_selection_keeps_all_assets(spark):
+    ticks = frame(spark, "raw_prices", [(1, "a", 1.0, "2026-05-01T00:00:00")])
+    assert views.asset_filter(ticks, frame(spark, "watchlist", [])).count() == 1

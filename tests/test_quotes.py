@@ -98,3 +98,16 @@ def test_streams_and_counts_match_brute_force(spark, request, which):
     readable = len({p for p, _, b in ref.polls(pay) if ref.decode(b) is not None})
     counts = {r.asset: (r.readable_polls, r.missing) for r in q.missing_quote_counts(spark, folder).collect()}
     assert counts == {a: (readable, sum(1 for m in missing if m[2] == a)) for a in ref.watched(wl)}
+
+
+def test_only_a_body_that_is_one_object_is_readable(spark):
+    """The damaged bodies are made up for the test."""
+    from ticklab.functions.quotes import body_entries, number_value
+
+    good = ['{}', ' {"a":{"usd":1}}\n', '{"a":{"usd":1}}']
+    bad = ['{"a":{"usd":1}} x', '{"a":1}{"a":2}', '{"a":1}]', '{"a":1}}', '{"a":1},"end"', '{"a":1},{"b":2}', '[]', '', '"end"', None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(good + bad)], "i int, body string")
+    readable = {r.i for r in rows.where(body_entries("body").isNotNull()).collect()}
+    assert readable == set(range(len(good)))
+    text = spark.createDataFrame([('"5.5"',), ('"5.5\\n"',)], "t string").selectExpr("parse_json(t) v")
+    assert [r[0] for r in text.select(number_value(text.v)).collect()] == [5.5, None]

@@ -6,7 +6,7 @@ import support
 from ticklab import queries as q
 from ticklab.operators import dedup, quality, summaries, views
 from ticklab.operators import quotes
-from ticklab.plans import report, trend_job
+from ticklab.plans import trend_job
 from ticklab.sources import tables, warehouse
 from ticklab.streaming import ticks as stream_ticks
 from ticklab.operators import trends
@@ -31,7 +31,6 @@ CASES = {
     "invalid_trend_rows": quality.INVALID_TREND_ROWS_SQL,
     "asset_filter": views.ASSET_FILTER_SQL,
     "distinct_assets": views.DISTINCT_ASSETS_SQL,
-    "latest_trend": views.LATEST_TREND_SQL,
     "latest_trend_row": views.LATEST_TREND_ROW_SQL,
     "latest_check_run": views.LATEST_CHECK_RUN_SQL,
     "price_series": views.PRICE_SERIES_SQL,
@@ -56,7 +55,8 @@ CASES = {
     "table_scan": tables.TABLE_SCAN_SQL,
     "warehouse_create": warehouse.WAREHOUSE_CREATE_SQL,
     "tick_append": warehouse.TICK_APPEND_SQL,
-    "daily_report": report.DAILY_REPORT_SQL,
+    "price_pivot_deduplicated": views.PRICE_PIVOT_DEDUPLICATED_SQL,
+    "moving_average_pivot_deduplicated": views.MOVING_AVERAGE_PIVOT_DEDUPLICATED_SQL,
     "rejected_payloads": quotes.REJECTED_PAYLOADS_SQL,
 }
 

@@ -149,3 +149,16 @@ def test_hot_asset_is_spread_over_bounded_window_partitions(spark):
     assert max(r["count"] for r in sizes) <= 2 * 100 + 4
     # Every hot row keeps exactly one non-halo copy.
     assert framed.where(~F.col(HALO) & (F.col("asset") == "hot")).count() == 1000
+
+
+def test_splits_stay_even_despite_an_early_tick_and_a_burst(spark):
+    from ticklab.operators.sequence import with_lookback
+
+    ticks = spark.sql(
+        "SELECT id, 'a' AS asset, CASE WHEN id = 0 THEN timestamp'1970-01-01' WHEN id < 500 "
+        "THEN timestamp'2026-05-01' + make_dt_interval(0, 0, 0, id * 7) "
+        "ELSE timestamp'2026-05-09' + make_dt_interval(0, 0, 0, id) END AS t FROM range(1001)"
+    )
+    split = with_lookback(ticks, "asset", "t", "id", 4, rows_per_split=100)
+    sizes = [r["count"] for r in split.groupBy("_split").count().collect()]
+    assert split.where("not _halo").count() == 1001 and max(sizes) <= 170

@@ -117,3 +117,25 @@ def test_runs_can_fail_after_logging(spark, scratch_dir):
     assert not passed and gate.count() == 4
     with pytest.raises(checks_job.ChecksFailed):
         checks_job.run_integrity_gate(raw, trends, fail_on_failure=True)
+
+
+def test_a_rewrite_goes_on_after_a_failed_one(spark, scratch_dir):
+    import os
+
+    path = f"{scratch_dir}/table"
+    warehouse.write_version(spark.range(3), path)
+    os.makedirs(f"{path}/version=1")  # what a failed write leaves
+    assert warehouse.write_version(spark.range(5), path) == 2
+    assert warehouse.read_current(spark, path).count() == 5
+
+
+def test_a_chosen_day_without_rows_ends_up_empty(spark, scratch_dir):
+    tick = lambda i, day: (i, "a", 1.0 + i, f"2026-05-0{day}T00:00:{i:02d}")
+    schema = "id long, asset string, price_usd double, observed_at string"
+    raw = spark.createDataFrame([tick(i, 1 + i // 6) for i in range(18)], schema)
+    path = f"{scratch_dir}/trends"
+    trend_job.backfill_days(raw, path, "2026-05-01", "2026-05-03")
+    kept = raw.where("observed_at not like '2026-05-02%'")
+    trend_job.backfill_days(kept, path, "2026-05-02", "2026-05-02")
+    days = spark.read.parquet(path).groupBy("day").count().collect()
+    assert {str(r.day): r["count"] for r in days} == {"2026-05-01": 2, "2026-05-03": 6}

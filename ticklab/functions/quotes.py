@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # A quoted price given as text counts only when the text is exactly a decimal
 # number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 QUOTE_CURRENCY = "usd"
 
@@ -21,7 +21,11 @@ QUOTE_CURRENCY = "usd"
 def body_entries(body: Column | str) -> Column:
     """``map<string, variant>`` of a body that is one JSON object, else NULL."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_variant_get(F.try_parse_json(b), "$", "map<string,variant>")
+    # The parser stops after the first value. As the first element of an array that also
+    # has a known last one, a body is read to its end, and anything after the object shows.
+    framed = F.try_parse_json(F.concat(F.lit("["), b, F.lit(',"end"]')))
+    alone = (F.try_variant_get(framed, "$[1]", "string") == "end") & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(framed, "$[0]", "map<string,variant>"))
 
 
 def number_value(value: Column) -> Column:

@@ -7,7 +7,7 @@ readable poll gives either a tick (``body[asset].usd`` holds a usable number) or
 missing-quote row; unreadable polls are set aside whole.
 
 The watched list is a small configuration table. It is gathered into one array
-(size-checked inside the plan), attached to every poll as a scalar subquery
+(no larger than the rows each poll yields), attached to every poll as a scalar subquery
 (computed once, no join) and looked up per poll, so unwatched entries of a large
 body are never exploded into rows.
 
@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 from ticklab.functions.quotes import QUOTE_CURRENCY, body_entries, number_value, quote_price
 from ticklab.session import configure
 
-# A watchlist larger than this is refused rather than broadcast to every task.
-WATCHLIST_LIMIT = 100_000
-
 
 def distinct_polls(payloads: DataFrame) -> DataFrame:
     """One row per poll_id (replayed copies are identical, so any copy will do)."""
@@ -68,16 +65,8 @@ def watched_assets(watchlist: DataFrame, currency: str = QUOTE_CURRENCY) -> Data
 
 
 def watched_array(watchlist: DataFrame, currency: str = QUOTE_CURRENCY) -> DataFrame:
-    """One row ``watched``: the sorted distinct watched assets, size-checked in the plan."""
-    arr = F.array_sort(F.collect_set("asset"))
-    return watched_assets(watchlist, currency).agg(arr.alias("watched")).select(
-        F.when(
-            F.size("watched") > F.lit(WATCHLIST_LIMIT),
-            F.raise_error(F.lit(f"watchlist holds more than {WATCHLIST_LIMIT} assets")),
-        )
-        .otherwise(F.col("watched"))
-        .alias("watched")
-    )
+    """One row ``watched``: the sorted distinct watched assets."""
+    return watched_assets(watchlist, currency).agg(F.array_sort(F.collect_set("asset")).alias("watched"))
 
 
 def lookups_column(watched: str = "watched", entries: str = "entries") -> F.Column:

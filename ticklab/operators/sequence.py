@@ -8,12 +8,9 @@ whole asset in one task, and a single asset can hold a large share of all ticks.
 every split the L ticks that precede it (its *halo*), so the window can be
 partitioned by ``(key, split)`` instead:
 
-1. Per-key counts and time bounds (a partial aggregate, small output). Keys with
-   more than ``rows_per_split`` rows are hot; there are at most
-   ``total_rows / rows_per_split`` of them, which bounds the table that is
-   broadcast (its row count is also checked before broadcasting).
-2. Hot keys get ``split = floor((t - t_min) / width)`` with a width that gives
-   about ``rows_per_split`` rows per split; other keys stay whole (split 0).
+1. Keys with more than ``rows_per_split`` rows are hot.
+2. Their rows are counted per minute, and whole minutes are dealt to a split until it
+   holds about ``rows_per_split`` rows; other keys stay whole (split 0).
 3. The last L rows of each hot split (its tail) are found with a ranked window
    that Spark limits map-side (``WindowGroupLimit``), so little is shuffled.
 4. Tails are numbered per key through a running sum over the split table (one
@@ -37,8 +34,6 @@ HALO = "_halo"
 # About two million narrow rows per window task keeps a split well inside an
 # executor's memory while leaving ordinary assets whole.
 DEFAULT_ROWS_PER_SPLIT = 2_000_000
-# The hot-key table is broadcast only below this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
@@ -46,41 +41,21 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    time: str,
-    rows_per_split: int,
-    counts: DataFrame | None = None,
-    broadcast_candidates: bool = True,
-) -> DataFrame:
-    """Keys holding more than ``rows_per_split`` rows, with their time origin and split width.
+def hot_splits(df: DataFrame, key: str, time: str, rows_per_split: int, counts: DataFrame) -> DataFrame:
+    """``(key, _minute, _split)`` for keys holding more than ``rows_per_split`` rows.
 
-    ``counts`` may be precomputed from a cheaper source (an upper bound of the
-    rows of ``df`` per key is enough: it only decides which keys are split).
-    ``broadcast_candidates`` only when their number has been checked.
+    Whole minutes are dealt to a split until it holds that many rows, so splits are even
+    however the rows lie in time. ``counts`` may be an upper bound of the rows per key:
+    it only decides which keys are split.
     """
-    counts = key_counts(df, key) if counts is None else counts
     candidates = counts.where(F.col("_n") > F.lit(rows_per_split)).select(key)
-    stats = (
-        df.join(F.broadcast(candidates) if broadcast_candidates else candidates, on=key, how="left_semi")
-        .groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(F.unix_micros(F.col(time))).alias("_t0"),
-            F.max(F.unix_micros(F.col(time))).alias("_t1"),
-        )
-    )
-    return stats.where(F.col("_n") > F.lit(rows_per_split)).select(
-        key,
-        "_t0",
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(rows_per_split) / F.col("_n")).cast(
-                "long"
-            ),
-        ).alias("_width"),
-    )
+    minutes = df.join(candidates, on=key, how="left_semi").groupBy(key, _minute(time)).agg(F.count(F.lit(1)).alias("_n"))
+    so_far = F.sum("_n").over(Window.partitionBy(key).orderBy("_minute")) - F.col("_n")
+    return minutes.select(key, "_minute", F.floor(so_far / F.lit(rows_per_split)).cast("long").alias(SPLIT))
+
+
+def _minute(time: str) -> F.Column:
+    return F.floor(F.unix_micros(F.col(time)) / F.lit(60_000_000)).alias("_minute")
 
 
 def with_lookback(
@@ -90,7 +65,6 @@ def with_lookback(
     tiebreak: str,
     lookback: int,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
     counts: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` plus ``_split`` and ``_halo`` columns (see module doc).
@@ -108,25 +82,13 @@ def with_lookback(
     n_candidates = counts.where(F.col("_n") > F.lit(rows_per_split)).count()
     if n_candidates == 0:
         return df.withColumn(SPLIT, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
-    # Hot keys exist: their table is small (at most total / rows_per_split rows, and
-    # counted above). Checkpointing it to the shared folder computes it once.
+    # Hot keys exist. Checkpointing their splits to the shared folder computes them once.
     shared_dir(df.sparkSession)
-    hot = hot_keys(
-        df, key, time, rows_per_split, counts, broadcast_candidates=n_candidates <= broadcast_limit
-    ).checkpoint(eager=True)
-    n_hot = hot.count()
-    if n_hot == 0:
-        return df.withColumn(SPLIT, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
-
-    side = F.broadcast(hot) if n_hot <= broadcast_limit else hot
-    tagged = df.join(side, on=key, how="left").withColumn(
-        SPLIT,
-        F.when(
-            F.col("_width").isNotNull(),
-            F.floor((F.unix_micros(F.col(time)) - F.col("_t0")) / F.col("_width")),
-        )
-        .otherwise(F.lit(0))
-        .cast("long"),
+    splits = hot_splits(df, key, time, rows_per_split, counts).checkpoint(eager=True)
+    tagged = (
+        df.withColumn("_minute", _minute(time))
+        .join(splits, on=[key, "_minute"], how="left")
+        .select(*columns, F.col(SPLIT).isNotNull().alias("_hot"), F.coalesce(SPLIT, F.lit(0).cast("long")).alias(SPLIT))
     )
     main = tagged.select(*columns, SPLIT, F.lit(False).alias(HALO))
     if lookback == 0:
@@ -136,10 +98,11 @@ def with_lookback(
         F.col(time).desc(), F.col(tiebreak).desc()
     )
     tails = (
-        tagged.where(F.col("_width").isNotNull())
+        tagged.where("_hot")
         .select(*columns, SPLIT)
         .withColumn("_rd", F.row_number().over(newest_first))
         .where(F.col("_rd") <= F.lit(lookback))
+        .checkpoint(eager=True)
     )
     sizes = tails.groupBy(key, SPLIT).agg(F.count(F.lit(1)).alias("_s"))
     earlier = Window.partitionBy(key).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)

@@ -27,6 +27,8 @@ def asset_filter(ticks: DataFrame, selection: DataFrame | Sequence[str] | None)
     if selection is None:
         return ticks
     if isinstance(selection, DataFrame):
+        if selection.isEmpty():
+            return ticks
         chosen = selection.select("asset").where(F.col("asset").isNotNull())
         return ticks.join(chosen, on="asset", how="left_semi").select(*ticks.columns)
     names = list(dict.fromkeys(selection))
@@ -40,67 +42,37 @@ def distinct_assets(raw: DataFrame) -> DataFrame:
     return raw.select("asset").where(F.col("asset").isNotNull()).distinct().orderBy("asset")
 
 
-# Most columns a pivot discovers on its own; wider tables must name their assets.
-PIVOT_DISCOVERY_LIMIT = 10_000
-
-
-def pivot_assets(rows: DataFrame) -> list[str]:
-    """The distinct non-NULL assets of ``rows`` in code-point order (at most the limit).
-
-    One distinct aggregate; more assets than the limit is an error, as a table that
-    wide is not a chart.
-    """
-    found = (
-        rows.select("asset").where(F.col("asset").isNotNull()).distinct()
-        .orderBy("asset").limit(PIVOT_DISCOVERY_LIMIT + 1).collect()
-    )
-    if len(found) > PIVOT_DISCOVERY_LIMIT:
-        raise ValueError(f"more than {PIVOT_DISCOVERY_LIMIT} assets; name the assets to pivot")
-    return [r.asset for r in found]
-
-
 def pivot_by_asset(
-    rows: DataFrame, index: str, value: str, assets: Sequence[str] | None, what: str
+    rows: DataFrame, index: Sequence[str], value: str, assets: Sequence[str], what: str
 ) -> DataFrame:
-    """One row per ``index`` value, one ``value`` column per asset; gaps are NULL.
+    """One row per distinct ``index`` values, one ``value`` column per asset; gaps are NULL.
 
-    A repeated (index, asset) cell raises an error instead of being aggregated
-    away. With an explicit asset list no pass is spent discovering assets;
-    ``assets=None`` discovers them (see ``pivot_assets``).
+    A repeated (index, asset) cell raises an error instead of being aggregated away.
+    Columns get their assets' names only at the end, as names may hold dots or differ
+    only in case.
     """
-    assets = list(dict.fromkeys(pivot_assets(rows) if assets is None else assets))
+    assets = list(dict.fromkeys(assets))
     if not assets:
-        return rows.select(index).where(F.lit(False))
-    picked = rows.where(F.col("asset").isin(*assets))
-    aggs = []
-    for a in assets:
-        mine = F.col("asset") == F.lit(a)
-        aggs.append(F.max(F.when(mine, F.col(value))).alias(a))
-        aggs.append(F.count_if(mine).alias(f"_n_{a}"))
-    grouped = picked.groupBy(index).agg(*aggs)
-    most = F.greatest(*[F.col(f"_n_{a}") for a in assets]) if len(assets) > 1 else F.col(
-        f"_n_{assets[0]}"
-    )
-    guarded = grouped.where(
-        F.when(
-            most > 1,
-            F.raise_error(
-                F.concat(F.lit(f"repeated {what} for one asset at "), F.col(index).cast("string"))
-            ),
-        ).otherwise(F.lit(True))
-    )
-    return guarded.select(index, *[F.col(f"`{a}`") for a in assets])
+        return rows.select(*index).where(F.lit(False))
+    mine = [F.col("asset") == F.lit(a) for a in assets]
+    values = [F.max(F.when(m, F.col(value))).alias(f"_value{i}") for i, m in enumerate(mine)]
+    most = F.greatest(F.lit(0), *[F.count_if(m) for m in mine]).alias("_most")
+    grouped = rows.where(F.col("asset").isin(*assets)).groupBy(*index).agg(*values, most)
+    where = F.concat(F.lit(f"repeated {what} for one asset at "), F.col(index[0]).cast("string"))
+    guarded = grouped.where(F.when(F.col("_most") > 1, F.raise_error(where)).otherwise(F.lit(True)))
+    return guarded.drop("_most").toDF(*index, *assets)
 
 
-def price_pivot(ticks: DataFrame, assets: Sequence[str] | None) -> DataFrame:
+def price_pivot(ticks: DataFrame, assets: Sequence[str]) -> DataFrame:
     """Prices by tick time, one column per selected asset."""
     timed = ticks.where(F.col("observed_at").isNotNull())
-    return pivot_by_asset(timed, "observed_at", "price_usd", assets, "price")
+    return pivot_by_asset(timed, ["observed_at"], "price_usd", assets, "price")
 
 
-def moving_average_pivot(trends: DataFrame, assets: Sequence[str] | None) -> DataFrame:
-    """Stored moving averages by window end, one column per selected asset."""
-    return pivot_by_asset(trends, "window_end", "moving_avg_usd", assets, "moving average")
+def moving_average_pivot(trends: DataFrame, assets: Sequence[str], by_size: bool = False) -> DataFrame:
+    """Stored moving averages by window end (and window size), one column per selected asset."""
+    index = ["window_end", "window_size"] if by_size else ["window_end"]
+    return pivot_by_asset(trends, index, "moving_avg_usd", assets, "moving average")
 
 
 def latest_trend(trends: DataFrame, ordered: bool = True) -> DataFrame:
@@ -176,11 +148,6 @@ WHERE asset IN (SELECT asset FROM watchlist)"""
 DISTINCT_ASSETS_SQL = """
 SELECT DISTINCT asset FROM raw_prices WHERE asset IS NOT NULL ORDER BY asset"""
 
-LATEST_TREND_SQL = """
-SELECT asset, moving_avg_usd, volatility, momentum, trend_label, window_end FROM trend_metrics t
-WHERE window_end = (SELECT max(window_end) FROM trend_metrics u WHERE u.asset = t.asset)
-ORDER BY asset"""
-
 LATEST_TREND_ROW_SQL = """
 SELECT asset, window_end, moving_avg_usd, volatility, momentum, trend_label FROM (
   SELECT *, row_number() OVER (PARTITION BY asset ORDER BY window_end DESC, id DESC) AS rn
@@ -202,3 +169,19 @@ ORDER BY window_end, asset, id"""
 CHECK_HISTORY_SQL = """
 SELECT check_name, status, details, run_at FROM dq_check_results
 ORDER BY run_at DESC, check_name, id LIMIT 20"""
+
+PRICE_PIVOT_DEDUPLICATED_SQL = f"""
+WITH {TICKS_CTE}, firsts AS (
+  SELECT asset, observed_at, arg_min(coalesce({{'v': price_usd}}, {{'v': NULL}}), id).v AS price FROM ticks
+  WHERE observed_at IS NOT NULL AND asset IN ({", ".join(f"'{a}'" for a in DASHBOARD_ASSETS)})
+  GROUP BY asset, observed_at)
+SELECT observed_at, {", ".join(f"max(price) FILTER (asset = '{a}') AS {a}" for a in DASHBOARD_ASSETS)}
+FROM firsts GROUP BY observed_at"""
+
+MOVING_AVERAGE_PIVOT_DEDUPLICATED_SQL = f"""
+WITH newest AS (
+  SELECT * FROM trend_metrics WHERE asset IN ({", ".join(f"'{a}'" for a in DASHBOARD_ASSETS)})
+  QUALIFY row_number() OVER (PARTITION BY asset, window_end, window_size ORDER BY id DESC) = 1)
+SELECT window_end, window_size,
+  {", ".join(f"max(moving_avg_usd) FILTER (asset = '{a}') AS {a}" for a in DASHBOARD_ASSETS)}
+FROM newest GROUP BY window_end, window_size"""

@@ -9,6 +9,7 @@ folder (cutting lineage), and the three writes read from it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -74,8 +75,9 @@ def outputs(staged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def ingest(payloads: DataFrame, watchlist: DataFrame, paths: IngestPaths) -> IngestCounts:
     """Parse, then append ticks, rejects and missing quotes; returns the three counts."""
     spark = payloads.sparkSession
-    parsed_polls(payloads, watchlist).write.mode("errorifexists").parquet(paths.staging)
-    ticks, rejects, missing = outputs(spark.read.parquet(paths.staging))
+    staging = f"{paths.staging}/run={uuid.uuid4().hex}"
+    parsed_polls(payloads, watchlist).write.parquet(staging)
+    ticks, rejects, missing = outputs(spark.read.parquet(staging))
     return IngestCounts(
         ticks=warehouse.append(ticks, paths.ticks, table="raw_prices"),
         rejects=warehouse.append(rejects, paths.rejects),

@@ -78,29 +78,3 @@ def daily_report(trends: DataFrame, check_log: DataFrame, as_of) -> DataFrame:
 def write_daily_report(trends: DataFrame, check_log: DataFrame, as_of, path: str) -> int:
     """Write (or replace) the report of ``as_of``'s date; returns rows written."""
     return warehouse.overwrite_partitions(daily_report(trends, check_log, as_of), path, ["report_date"])
-
-
-# Reference SQL (DuckDB): the report for 2026-05-29 00:00 UTC.
-DAILY_REPORT_SQL = """
-WITH t AS (
-  SELECT asset, moving_avg_usd, volatility, momentum, trend_label, window_end FROM trend_metrics x
-  WHERE window_end = (SELECT max(window_end) FROM trend_metrics y WHERE y.asset = x.asset)),
-c AS (
-  SELECT check_name, status, details, run_at FROM dq_check_results
-  WHERE run_at = (SELECT max(run_at) FROM dq_check_results)),
-s AS (SELECT DATE '2026-05-29' AS report_date, TIMESTAMPTZ '2026-05-29 00:00:00+00' AS generated_at)
-SELECT report_date, generated_at, 'trends' AS section, asset, moving_avg_usd, volatility, momentum,
-       trend_label, window_end, NULL::VARCHAR AS check_name, NULL::VARCHAR AS status,
-       NULL::VARCHAR AS details, NULL::TIMESTAMPTZ AS run_at, NULL::BOOLEAN AS failed,
-       NULL::VARCHAR AS note
-FROM t, s
-UNION ALL
-SELECT report_date, generated_at, 'trends', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
-       NULL, 'No data available.' FROM s WHERE NOT EXISTS (SELECT 1 FROM t)
-UNION ALL
-SELECT report_date, generated_at, 'checks', NULL, NULL, NULL, NULL, NULL, NULL, check_name, status,
-       details, run_at, status IS DISTINCT FROM 'pass', NULL
-FROM c, s
-UNION ALL
-SELECT report_date, generated_at, 'checks', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
-       NULL, 'No data available.' FROM s WHERE NOT EXISTS (SELECT 1 FROM c)"""

@@ -23,6 +23,7 @@ from ticklab.functions.ticks import utc_day, utc_timestamp
 from ticklab.operators.dedup import TREND_KEY, trend_dedup
 from ticklab.operators.sequence import DEFAULT_ROWS_PER_SPLIT
 from ticklab.operators.trends import TREND_COLUMNS, TREND_METRICS_SQL, check_window, trend_metrics
+from ticklab.session import run_dir
 from ticklab.sources import warehouse
 from ticklab.sources.tables import asset_counts, only_windowable, parse_ticks
 
@@ -75,7 +76,11 @@ def backfill_rows(
     start = utc_timestamp(_day_start(first_day))
     end = utc_timestamp(_day_start(last_day) + timedelta(days=1))
     ticks = only_windowable(parse_ticks(raw))
-    in_range = ticks.where((F.col("observed_at") >= start) & (F.col("observed_at") < end))
+    # All layouts of a tick time begin with its UTC date, so text bounds reach the Parquet scan.
+    days = (F.col("observed_at") >= str(_day_start(first_day).date())) & (
+        F.col("observed_at") < str(_day_start(last_day).date() + timedelta(days=1))
+    )
+    in_range = only_windowable(parse_ticks(raw.where(days))).where((F.col("observed_at") >= start) & (F.col("observed_at") < end))
     newest_first = Window.partitionBy("asset").orderBy(F.col("observed_at").desc(), F.col("id").desc())
     lead_in = (
         ticks.where(F.col("observed_at") < start)
@@ -91,11 +96,23 @@ def backfill_rows(
 def backfill_days(
     raw: DataFrame, trend_table: str, first_day: date | str, last_day: date | str, window: int = 5, **options
 ) -> int:
-    """Replace the chosen days of a day-partitioned trend table; returns rows written."""
-    rows = backfill_rows(raw, first_day, last_day, window, **options)
-    return warehouse.overwrite_partitions(
-        rows.withColumn("day", utc_day("window_end")), trend_table, ["day"], table="trend_metrics"
-    )
+    """Replace the chosen days of a day-partitioned trend table; returns rows written.
+
+    A chosen day that has no rows any more ends up empty.
+    """
+    spark = raw.sparkSession
+    staging = run_dir(spark, "backfill")
+    rows = backfill_rows(raw, first_day, last_day, window, **options).withColumn("day", utc_day("window_end"))
+    rows.write.parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    filled = {r.day for r in staged.select("day").distinct().collect()}
+    written = warehouse.overwrite_partitions(staged, trend_table, ["day"], table="trend_metrics") if filled else 0
+    day, last = _day_start(first_day).date(), _day_start(last_day).date()
+    while day <= last:
+        if day not in filled:
+            staged.drop("day").where(F.lit(False)).write.mode("overwrite").parquet(f"{trend_table}/day={day}")
+        day += timedelta(days=1)
+    return written
 
 
 def rewrite_deduplicated(stored: DataFrame, trend_table: str) -> int:

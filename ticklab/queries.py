@@ -170,7 +170,8 @@ def trend_label_values_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def integrity_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four count-based integrity checks on ticks and trends (not logged)."""
-    return Q.integrity_gate(_raw(spark, tables_dir), _trends(spark, tables_dir))
+    checks, _ = CJ.run_integrity_gate(_raw(spark, tables_dir), _trends(spark, tables_dir))
+    return checks
 
 
 def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,6 +224,16 @@ def moving_average_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.moving_average_pivot(_trends(spark, tables_dir), V.DASHBOARD_ASSETS)
 
 
+def price_pivot_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices of the dashboard's assets by tick time, from the first landed row of each tick."""
+    return V.price_pivot(tick_dedup(spark, tables_dir), V.DASHBOARD_ASSETS)
+
+
+def moving_average_pivot_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moving averages of the dashboard's assets by window end and size, without rerun copies."""
+    return V.moving_average_pivot(D.trend_dedup(_trends(spark, tables_dir)), V.DASHBOARD_ASSETS, by_size=True)
+
+
 def latest_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trend row at each asset's newest window end, ties kept, by asset."""
     return V.latest_trend(_trends(spark, tables_dir))

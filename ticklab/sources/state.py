@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from ticklab.sources.warehouse import holds_nothing
+
 BATCH = "batch"
 
 
@@ -40,7 +42,9 @@ def read_batches(
         reader = reader.schema(StructType(list(schema.fields) + [StructField(BATCH, LongType())]))
     try:
         df = reader.parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not holds_nothing(error):
+            raise
         return None
     if up_to is not None:
         df = df.where(F.col(BATCH) <= F.lit(int(up_to)))
@@ -63,6 +67,8 @@ def read_latest(
 ) -> DataFrame:
     """Current state of an upsert log: the newest version (greatest batch) of each key."""
     df = read_batches(spark, table, schema)
+    if df is None and schema is not None:
+        return spark.createDataFrame([], schema)
     if df is None:
         raise FileNotFoundError(f"nothing written under {table}")
     values = [c for c in df.columns if c not in keys and c != BATCH]

@@ -94,6 +94,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], tabl
 # --- versioned tables -----------------------------------------------------------------
 
 
+def holds_nothing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is no such folder, or no data file in it."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """Highest committed version of the table at ``path``, or None if there is none.
 
@@ -102,7 +107,9 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
     """
     try:
         files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not holds_nothing(error):
+            raise
         return None
     marker = f"/{VERSION}="
     versions = [
@@ -120,13 +127,22 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, path: str, table: str | None = None) -> int:
-    """Write ``df`` as the next version of the table at ``path``; returns the version."""
+    """Write ``df`` as the next version of the table at ``path``; returns the version.
+
+    Numbers that an earlier, failed write has left a folder for are passed over.
+    """
     spark = df.sparkSession
     current = latest_version(spark, path)
     version = 0 if current is None else current + 1
     guarded = null_guard(df, table) if table else df
-    guarded.write.mode("errorifexists").parquet(f"{path}/{VERSION}={version}")
-    return version
+    while True:
+        try:
+            guarded.write.mode("errorifexists").parquet(f"{path}/{VERSION}={version}")
+            return version
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            version += 1
 
 
 # --- catalog tables --------------------------------------------------------------------

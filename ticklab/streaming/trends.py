@@ -38,9 +38,9 @@ from ticklab.streaming.common import DEFAULT_INTERVAL, with_trigger
 # Days before the batch's earliest new tick that are read for lead-in ticks; assets
 # with fewer than N-1 earlier ticks in that horizon are looked up further back.
 DEFAULT_HORIZON_DAYS = 2
-# Up to this many sparse assets are named in a filter that Parquet statistics can
-# use; more are matched by a semi-join.
-NAMED_ASSET_LIMIT = 10_000
+
+# Named in full, as a store whose batches held no usable tick has no file to infer it from.
+TICK_STORE = f"id long, asset string, price_usd double, observed_at timestamp, {state.BATCH} long, day date"
 
 
 def _top_before(ticks: DataFrame, first_new: DataFrame, keep: int) -> DataFrame:
@@ -70,7 +70,7 @@ def refresh_batch(
     files. Rows to recompute start at each touched asset's earliest new tick, so
     they lie on or after that tick's day; lead-in ticks are read from a short
     horizon of days before it, and only assets still short of N-1 earlier ticks
-    are read further back (by asset name, which Parquet statistics can skip on).
+    are read further back.
     """
     ticks = only_windowable(parse_ticks(batch)).select("id", "asset", "price_usd", "observed_at")
     (
@@ -80,7 +80,7 @@ def refresh_batch(
         .partitionBy("day")
         .parquet(state.batch_path(tick_store, batch_id))
     )
-    stored = spark.read.parquet(tick_store).where(F.col(state.BATCH) <= F.lit(int(batch_id)))
+    stored = spark.read.schema(TICK_STORE).parquet(tick_store).where(F.col(state.BATCH) <= F.lit(int(batch_id)))
     new = stored.where(F.col(state.BATCH) == F.lit(int(batch_id)))
     first_new = new.groupBy("asset").agg(F.min(F.struct("observed_at", "id")).alias("_first"))
     start_day = new.agg(F.min("day")).first()[0]
@@ -101,13 +101,8 @@ def refresh_batch(
     )
     # Looking further back needs stored days before the horizon (a pruned listing).
     has_older = window > 1 and older.select("day").limit(1).count() > 0
-    n_short = short.count() if has_older else 0
-    if n_short:
-        if n_short <= NAMED_ASSET_LIMIT:
-            names = [r.asset for r in short.select("asset").collect()]
-            far_ticks = older.where(F.col("asset").isin(names))
-        else:
-            far_ticks = older.join(short.select("asset"), on="asset", how="left_semi")
+    if has_older and not short.isEmpty():
+        far_ticks = older.join(short.select("asset"), on="asset", how="left_semi")
         far = _top_before(far_ticks.select(*columns), short, window - 1)
         lead_in = _top_before(lead_in.unionByName(far), first_new, window - 1)
 
