@@ -65,7 +65,7 @@ def test_shards_hold_every_document_once(spark, scratch_dir):
     encoding = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={})
     for r in index:
         own = records[r.slot, :64]
-        inner = [p for i, p in enumerate(np.split(own, np.flatnonzero(own == END_OF_TEXT) + 1)) if len(p) > 1 or not i]
+        inner = [p for i, p in enumerate(np.split(own, np.flatnonzero(own == END_OF_TEXT) + 1)) if len(p) and (p[0] != END_OF_TEXT or not i)]
         assert len(inner) == len(r.doc_ids)
         for piece, doc_id in zip(inner, r.doc_ids):
             tokens = encoding.encode_ordinary(texts[doc_id]) + [END_OF_TEXT]
