@@ -188,13 +188,27 @@ def test_trend_refresh_reaches_back_for_sparse_assets(spark, scratch_dir):
     support.assert_same(got, support.duck_frame(folder, trends.rolling_sql(3, True)))
 
 
-def test_compacted_upsert_log_reads_the_same(spark, scratch_dir):
-    log = os.path.join(scratch_dir, "log")
-    for batch_id, rows in enumerate([[(1, "a", 1.0), (2, "b", 2.0)], [(1, "a", 3.0)], [(3, "c", 4.0), (2, "b", 5.0)]]):
-        state.write_batch(spark.createDataFrame(rows, "id long, asset string, v double"), log, batch_id)
-    compacted = os.path.join(scratch_dir, "compacted")
-    state.compact(spark, log, ["id"], compacted)
-    assert sorted(state.read_latest(spark, compacted, ["id"]).collect()) == sorted(
-        state.read_latest(spark, log, ["id"]).collect()
-    )
-    assert spark.read.parquet(compacted).count() == 3
+def test_late_tick_rewrites_only_windows_that_hold_it(spark, scratch_dir):
+    # Made-up ticks of two assets, then one tick that arrives late.
+    rows = [(i, "ab"[i % 2], 1.0 + i % 7, f"2026-05-01T00:{i:02d}:00") for i in range(60)]
+    late = (99, "a", 3.0, "2026-05-01T00:20:30")
+    for batch_id, batch in enumerate([rows, [late]]):
+        stream_trends.refresh_batch(
+            spark, frame(spark, "raw_prices", batch), batch_id, f"{scratch_dir}/ticks", f"{scratch_dir}/trends", 5
+        )
+    assert spark.read.parquet(f"{scratch_dir}/trends/batch=1").count() == 5
+    support.assert_same(stream_trends.read_trends(spark, f"{scratch_dir}/trends"),
+                        expected(spark, trends.TREND_METRICS_SQL, [*rows, late], os.path.join(scratch_dir, "t")))
+
+
+def test_snapshots_of_an_upsert_log_read_the_same(spark, scratch_dir):
+    batches = [[(1, "a", 1.0), (2, "b", 2.0)], [(1, "a", 3.0)], [(3, "c", 4.0), (2, "b", 5.0)], [], [(3, "c", 6.0)]]
+    for every in (2, 100):
+        for batch_id, rows in enumerate([*batches[:4], batches[3], batches[4]]):
+            batch_id -= batch_id > 3  # the fourth batch is replayed
+            changed = spark.createDataFrame(rows, "id long, asset string, v double")
+            state.upsert_batch(changed, f"{scratch_dir}/{every}", batch_id, ["id"], snapshot_every=every)
+        got = state.read_latest(spark, f"{scratch_dir}/{every}", ["id"]).collect()
+        assert sorted(map(tuple, got)) == [(1, "a", 3.0), (2, "b", 5.0), (3, "c", 6.0)]
+    assert spark.read.parquet(f"{scratch_dir}/2-snapshots/batch=3").count() == 3
+    assert not os.path.exists(f"{scratch_dir}/100-snapshots")

@@ -22,6 +22,14 @@ def test_append_counts_and_round_trips(spark, scratch_dir):
     assert warehouse.read(spark, path, schemas.RAW_PRICES).count() == 6
 
 
+def test_nothing_is_written_without_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "raw_prices")
+    assert warehouse.append(frame(spark, "raw_prices", []), path, table="raw_prices") == 0
+    # Fewer ticks than a window holds.
+    assert trend_job.run_trend_job(frame(spark, "raw_prices", ticks([1.0, 2.0])), path) == 0
+    assert not os.path.exists(path)
+
+
 def test_null_in_required_column_fails_the_whole_write(spark, scratch_dir):
     path = os.path.join(scratch_dir, "raw_prices")
     rows = ticks([float(i) for i in range(50)]) + [(99, None, 1.0, "2026-08-04T01:00:00")]

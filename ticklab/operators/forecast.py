@@ -2,7 +2,9 @@
 
 For every tick t with enough history, the features describe the N-tick window
 that ended at the previous tick (its momentum, its volatility relative to its
-mean, and its label), and the target is the label of the window ending at t.
+mean, its label, and its *carry*), and the target is the label of the window ending
+at t. That window shares N-1 ticks with the previous one, so its oldest price is
+already known; the carry is the percent change from that price to the newest one.
 Both come from one pass of count-based frames over the skew-safe framing
 (``rows [-N, -1]`` and ``rows [-(N-1), 0]``), so no look-ahead is needed.
 
@@ -65,6 +67,9 @@ def window_features(
     cur_first, cur_mean, cur_spread = _indicators(current, price)
     prev_first, prev_mean, prev_spread = _indicators(previous, price)
     prev_last = F.lag(price, 1).over(order)
+    # A window of one tick shares nothing with the next.
+    carry = momentum_expr(F.lag(price, n - 2).over(order), price) if n > 1 else F.lit(0.0)
+    prev_carry = momentum_expr(F.lag(price, n - 1).over(order), prev_last) if n > 1 else F.lit(0.0)
 
     def rel(spread: Column, mean: Column) -> Column:
         return F.when(mean == 0, F.lit(0.0)).otherwise(spread / F.abs(mean))
@@ -80,6 +85,8 @@ def window_features(
         rel(cur_spread, cur_mean).alias("rel_volatility"),
         momentum_expr(prev_first, prev_last).alias("prev_momentum"),
         rel(prev_spread, prev_mean).alias("prev_rel_volatility"),
+        carry.alias("carry"),
+        prev_carry.alias("prev_carry"),
     ).where(~F.col(HALO))
     return rows.select(
         "id",
@@ -93,22 +100,28 @@ def window_features(
         "prev_momentum",
         "prev_rel_volatility",
         trend_label("prev_momentum", threshold).alias("prev_label"),
+        "carry",
+        "prev_carry",
     ).where(F.col("cur_ticks") == n)
 
 
-def _model_inputs(rows: DataFrame, momentum: str, rel_vol: str, label: str) -> DataFrame:
+def _model_inputs(rows: DataFrame, momentum: str, rel_vol: str, label: str, carry: str) -> DataFrame:
+    carried = trend_label(carry)
     return rows.select(
         "*",
         F.col(momentum).alias("f_momentum"),
         F.col(rel_vol).alias("f_rel_volatility"),
         (F.col(label) == "up").cast("double").alias("f_up"),
         (F.col(label) == "down").cast("double").alias("f_down"),
+        F.col(carry).alias("f_carry"),
+        (carried == "up").cast("double").alias("f_carry_up"),
+        (carried == "down").cast("double").alias("f_carry_down"),
     )
 
 
 def _assembler() -> VectorAssembler:
     return VectorAssembler(
-        inputCols=["f_momentum", "f_rel_volatility", "f_up", "f_down"],
+        inputCols=["f_momentum", "f_rel_volatility", "f_up", "f_down", "f_carry", "f_carry_up", "f_carry_down"],
         outputCol="features",
         handleInvalid="skip",
     )
@@ -131,7 +144,7 @@ def direction_forecast(
     shared_dir(ticks.sparkSession)
     feats = window_features(ticks, window, rows_per_split=rows_per_split).checkpoint(eager=True)
     examples = _model_inputs(
-        feats.where(F.col("prev_ticks") == window), "prev_momentum", "prev_rel_volatility", "prev_label"
+        feats.where(F.col("prev_ticks") == window), "prev_momentum", "prev_rel_volatility", "prev_label", "prev_carry"
     ).withColumn(
         "label",
         # Declares all three classes, also when the training data lacks one.
@@ -159,7 +172,7 @@ def direction_forecast(
     persistence = float(scored["stay"]) if holdout_rows else None
 
     newest = feats.groupBy("asset").agg(
-        F.max_by(F.struct("observed_at", "momentum", "rel_volatility", "trend_label"),
+        F.max_by(F.struct("observed_at", "momentum", "rel_volatility", "trend_label", "carry"),
                  F.struct("observed_at", "id")).alias("w")
     ).select(
         "asset",
@@ -167,8 +180,9 @@ def direction_forecast(
         F.col("w.momentum").alias("momentum"),
         F.col("w.rel_volatility").alias("rel_volatility"),
         F.col("w.trend_label").alias("trend_label"),
+        F.col("w.carry").alias("carry"),
     )
-    latest = _assembler().transform(_model_inputs(newest, "momentum", "rel_volatility", "trend_label"))
+    latest = _assembler().transform(_model_inputs(newest, "momentum", "rel_volatility", "trend_label", "carry"))
     predicted = model.transform(latest)
     probs = vector_to_array("probability")
     names = F.array(*[F.lit(x) for x in LABELS])

@@ -116,15 +116,30 @@ def missing_quotes(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def missing_quote_counts(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Per watched asset: readable polls and how many of them lacked its quote."""
-    per_asset = watched_lookups(payloads, watchlist).groupBy("asset").agg(
-        F.count(F.lit(1)).alias("readable_polls"),
-        F.count_if(F.col("price").isNull()).alias("missing"),
+    """Per watched asset: readable polls and how many of them lacked its quote.
+
+    Only quotes are counted; what an asset lacks is the number of readable polls less its
+    quotes. A NULL asset stands for the poll itself.
+    """
+    polls = with_entries(payloads).withColumn("watched", watched_array(watchlist).scalar())
+    quoted = F.filter(lookups_column(), lambda q: q["price"].isNotNull())["asset"]
+    compact = polls.select(
+        "poll_id", F.when(F.col("entries").isNotNull(), F.array_append(quoted, F.lit(None))).alias("assets")
+    )
+    counts = distinct_polls(compact).select(F.explode("assets").alias("asset")).groupBy("asset").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    return watched_assets(watchlist).join(per_asset, on="asset", how="left").select(
+    # One row, with an entry for each watched asset at most.
+    totals = counts.agg(
+        F.coalesce(F.max(F.when(F.col("asset").isNull(), F.col("n"))), F.lit(0).cast("long")).alias("readable_polls"),
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("asset").isNotNull(), F.struct("asset", "n")))
+        ).alias("quotes"),
+    ).withColumn("watched", watched_array(watchlist).scalar())
+    return totals.select("readable_polls", "quotes", F.explode("watched").alias("asset")).select(
         "asset",
-        F.coalesce("readable_polls", F.lit(0).cast("long")).alias("readable_polls"),
-        F.coalesce("missing", F.lit(0).cast("long")).alias("missing"),
+        "readable_polls",
+        (F.col("readable_polls") - F.coalesce(F.try_element_at("quotes", "asset"), F.lit(0))).alias("missing"),
     )
 
 

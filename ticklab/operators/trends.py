@@ -58,6 +58,7 @@ def rolling_indicators(
     threshold: float = FLAT_THRESHOLD,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     key_counts: DataFrame | None = None,
+    marked: str | None = None,
 ) -> DataFrame:
     """Trend rows for each tick and window size.
 
@@ -67,9 +68,12 @@ def rolling_indicators(
     tick yields a row and the first N-1 use the shorter window (``window_size``
     still says N). Rows carry the tick's id and ``window_end`` = its time.
     ``key_counts`` (``asset, _n``), if given, is used to find hot assets cheaply.
+    ``marked`` may name a boolean column of ``ticks``; then only rows whose window holds a
+    tick where it is true are returned.
     """
     sizes = sorted({check_window(n) for n in sizes})
-    base = ticks.select("id", "asset", "price_usd", "observed_at")
+    mark = F.col(marked) if marked else F.lit(True)
+    base = ticks.select("id", "asset", "price_usd", "observed_at", mark.alias("_marked"))
     framed = with_lookback(
         base,
         "asset",
@@ -90,6 +94,7 @@ def rolling_indicators(
                 F.avg("price_usd").over(w).alias("moving_avg_usd"),
                 F.stddev_pop("price_usd").over(w).alias("volatility"),
                 F.first("price_usd").over(w).alias("first_price"),
+                (F.max("_marked").over(w) if marked else F.lit(True)).alias("marked"),
             )
         )
     windowed = framed.select(
@@ -98,6 +103,8 @@ def rolling_indicators(
     rows = windowed.select(
         "id", "asset", "observed_at", "price_usd", F.explode("_w").alias("w")
     )
+    if marked:
+        rows = rows.where("w.marked")
     if full_windows:
         rows = rows.where(F.col("w.ticks") == F.col("w.window_size"))
     momentum = momentum_expr(F.col("w.first_price"), F.col("price_usd"))

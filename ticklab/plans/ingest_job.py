@@ -87,4 +87,4 @@ def ingest(payloads: DataFrame, watchlist: DataFrame, paths: IngestPaths) -> Ing
 
 def quarantine_rejects(payloads: DataFrame, path: str) -> int:
     """Append unreadable polls (once per poll_id) to a quarantine table."""
-    return warehouse.append(quotes.rejected_payloads(payloads), path)
+    return warehouse.append(warehouse.staged(quotes.rejected_payloads(payloads), "rejects"), path)

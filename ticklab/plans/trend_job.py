@@ -23,7 +23,6 @@ from ticklab.functions.ticks import utc_day, utc_timestamp
 from ticklab.operators.dedup import TREND_KEY, trend_dedup
 from ticklab.operators.sequence import DEFAULT_ROWS_PER_SPLIT
 from ticklab.operators.trends import TREND_COLUMNS, TREND_METRICS_SQL, check_window, trend_metrics
-from ticklab.session import run_dir
 from ticklab.sources import warehouse
 from ticklab.sources.tables import asset_counts, only_windowable, parse_ticks
 
@@ -41,7 +40,7 @@ def compute_trends(raw: DataFrame, window: int = 5, rows_per_split: int = DEFAUL
 
 def run_trend_job(raw: DataFrame, trend_table: str, window: int = 5, **options) -> int:
     """Compute trend rows from raw ticks and append them; returns the rows written."""
-    rows = compute_trends(raw, window, **options)
+    rows = warehouse.staged(compute_trends(raw, window, **options), "trends")
     return warehouse.append(rows, trend_table, table="trend_metrics")
 
 
@@ -54,7 +53,11 @@ def merged_trends(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def merge_trends(stored: DataFrame, fresh: DataFrame, trend_table: str) -> int:
-    """Write the merge of ``fresh`` into ``stored`` as the next version of ``trend_table``."""
+    """Write the merge of ``fresh`` into ``stored`` as the next version of ``trend_table``.
+
+    The fresh rows serve twice, as rows and as keys, and are computed once.
+    """
+    fresh = warehouse.staged(fresh, "fresh-trends")
     return warehouse.write_version(merged_trends(stored, fresh), trend_table)
 
 
@@ -100,11 +103,8 @@ def backfill_days(
 
     A chosen day that has no rows any more ends up empty.
     """
-    spark = raw.sparkSession
-    staging = run_dir(spark, "backfill")
     rows = backfill_rows(raw, first_day, last_day, window, **options).withColumn("day", utc_day("window_end"))
-    rows.write.parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
+    staged = warehouse.staged(rows, "backfill")
     filled = {r.day for r in staged.select("day").distinct().collect()}
     written = warehouse.overwrite_partitions(staged, trend_table, ["day"], table="trend_metrics") if filled else 0
     day, last = _day_start(first_day).date(), _day_start(last_day).date()

@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from ticklab.functions.ticks import TICKS_CTE
 from ticklab.schemas import REQUIRED_COLUMNS
 from ticklab.schemas import TABLES as SCHEMAS
+from ticklab.session import run_dir
 from ticklab.sources.tables import check_identifier, table_path
 
 VERSION = "version"
@@ -53,8 +54,12 @@ def append(
 ) -> int:
     """Append ``df`` to the Parquet table at ``path``; returns the rows written.
 
-    With ``table`` named, required columns are guarded (see module doc).
+    With ``table`` named, required columns are guarded (see module doc). Without rows,
+    nothing is written. Looking for a first row runs part of ``df``'s plan, so rows that
+    took a shuffle to compute are best ``staged`` before.
     """
+    if df.isEmpty():
+        return 0
     guarded = null_guard(df, table) if table else df
     seen = Observation("append")
     observed = guarded.observe(seen, F.count(F.lit(1)).alias("rows"))
@@ -65,16 +70,28 @@ def append(
     return int(seen.get.get("rows", 0))
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once: written to a folder of its own under the shared folder."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty table at ``path`` if none is there; existing data is kept."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
 def read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """The table at ``path``. With a schema, a table nothing was written to yet is empty."""
+    if schema is None:
+        return spark.read.parquet(path)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if not holds_nothing(error):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], table: str | None = None) -> int:
@@ -99,8 +116,8 @@ def holds_nothing(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version of the table at ``path``, or None if there is none.
+def committed(spark: SparkSession, path: str, column: str = VERSION) -> set[int]:
+    """Numbers n for which ``<column>=<n>`` under ``path`` holds data.
 
     Read from the listed data files (no job runs); folders of uncommitted writes
     hold no data files and so never count.
@@ -110,12 +127,14 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
     except AnalysisException as error:
         if not holds_nothing(error):
             raise
-        return None
-    marker = f"/{VERSION}="
-    versions = [
-        int(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f
-    ]
-    return max(versions) if versions else None
+        return set()
+    marker = f"/{column}="
+    return {int(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f}
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Highest committed version of the table at ``path``, or None if there is none."""
+    return max(committed(spark, path), default=None)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

@@ -32,9 +32,9 @@ def start_invalid_ticks(
     return with_trigger(writer, available_now, interval).start(quarantine)
 
 
-def _upserts(table: str):
+def _upserts(table: str, keys: list[str]):
     def process(batch: DataFrame, batch_id: int) -> None:
-        state.write_batch(batch, table, batch_id)
+        state.upsert_batch(batch, table, batch_id, keys)
 
     return process
 
@@ -55,7 +55,7 @@ def start_duplicate_ticks(
     writer = (
         counts.where(F.col("n") > 1)
         .writeStream.outputMode("update")
-        .foreachBatch(_upserts(table))
+        .foreachBatch(_upserts(table, ["asset", "observed_at"]))
         .option("checkpointLocation", checkpoint)
     )
     return with_trigger(writer, available_now, interval).start()
@@ -81,7 +81,7 @@ def start_latest_price(
              F.col("t.observed_at").alias("observed_at"))
     writer = (
         newest.writeStream.outputMode("update")
-        .foreachBatch(_upserts(table))
+        .foreachBatch(_upserts(table, ["asset"]))
         .option("checkpointLocation", checkpoint)
     )
     return with_trigger(writer, available_now, interval).start()

@@ -6,8 +6,8 @@ micro-batch (``foreachBatch``):
 
 1. stores its windowable ticks (``batch=<id>/day=<d>``, overwritten on replay);
 2. finds, per asset touched by the batch, its earliest new tick (time, id);
-3. recomputes that asset's rows from the earliest new tick on, over the stored
-   ticks from that day on, with the N-1 stored ticks before it as lead-in (a
+3. recomputes the rows whose window holds a new tick, over the stored ticks from the
+   earliest new one on, with the N-1 stored ticks before it as lead-in (a
    ranked window that Spark limits map-side), read from a short horizon of days
    and only for sparse assets from further back. A late tick thereby also
    refreshes the N-1 rows after it, and in-order ticks only cost their own rows;
@@ -86,7 +86,8 @@ def refresh_batch(
     start_day = new.agg(F.min("day")).first()[0]
     if start_day is None:
         return
-    columns = ["id", "asset", "price_usd", "observed_at"]
+    stored = stored.withColumn("_new", F.col(state.BATCH) == F.lit(int(batch_id)))
+    columns = ["id", "asset", "price_usd", "observed_at", "_new"]
     horizon = stored.where(F.col("day") >= F.date_sub(F.lit(start_day), horizon_days))
     older = stored.where(F.col("day") < F.date_sub(F.lit(start_day), horizon_days))
 
@@ -109,13 +110,9 @@ def refresh_batch(
     # Rows per asset in the horizon bound the windowed rows per touched asset from
     # above (plus the lead-in), read from the asset column alone.
     counts = horizon.groupBy("asset").agg((F.count(F.lit(1)) + F.lit(window)).alias("_n"))
-    rows = (
-        trend_metrics(from_first.unionByName(lead_in), window, key_counts=counts)
-        .join(first_new, on="asset")
-        .where(F.struct("window_end", "id") >= F.col("_first"))
-        .select(*TREND_COLUMNS)
-    )
-    state.write_batch(warehouse.null_guard(rows, "trend_metrics"), trend_table, batch_id)
+    rows = trend_metrics(from_first.unionByName(lead_in), window, key_counts=counts, marked="_new")
+    rows = warehouse.null_guard(rows.select(*TREND_COLUMNS), "trend_metrics")
+    state.upsert_batch(rows, trend_table, batch_id, ["id"], schemas.TREND_METRICS)
 
 
 def start_trend_refresh(
@@ -156,7 +153,7 @@ def start_latest_trend(
     ).select("asset", *[F.col(f"t.{c}").alias(c) for c in ["window_end", "id", *carried]])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        state.write_batch(batch, table, batch_id)
+        state.upsert_batch(batch, table, batch_id, ["asset"])
 
     writer = (
         newest.writeStream.outputMode("update")
