@@ -161,8 +161,13 @@ def fit_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, words:
     from `words` words of each, from a random place. Rows with a null lang or text don't count.
     """
     labelled = labelled.where("lang is not null and text is not null")
+    # Hashes are spread evenly, so the lowest ones of a language lie within twice their share
+    # of all values; only those are ranked. There are as few counts as languages.
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    low = F.xxhash64("doc_id") / 2.0**64 + 0.5 <= 2.0 * documents / F.col("n")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = labelled.select("doc_id", place.alias("place"), "lang").where(F.col("place") <= documents)
+    ranked = labelled.select("doc_id", "lang").join(F.broadcast(counts), "lang").where(low)
+    ids = ranked.select("doc_id", place.alias("place")).where(F.col("place") <= documents)
     chosen = labelled.join(F.broadcast(written(ids.select("doc_id").distinct(), "sample")), "doc_id", "left_semi")
     parts = F.split(F.lower("text"), r"\s+")
     start = F.pmod(F.xxhash64("doc_id", "lang"), F.greatest(F.size("parts") - words, F.lit(0)) + 1).cast("int") + 1
