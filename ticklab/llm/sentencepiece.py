@@ -372,5 +372,6 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | No
     The default model is piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode(spark.read.parquet(f"{tables_dir}/documents.parquet"), model_file)
+    # Written in between, so that no task feeds one Python worker from another.
+    encoded = written(encode(spark.read.parquet(f"{tables_dir}/documents.parquet"), model_file), "token-ids")
     return decode(encoded, model_file).withColumn("n_tokens", F.size("token_ids"))
