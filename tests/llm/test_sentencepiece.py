@@ -55,6 +55,16 @@ def test_ids_equal_those_of_the_library(spark, unigram_model, made_up_texts, chu
     assert all(sorted(got[i]) == sorted(known[i]) and total(got[i]) == pytest.approx(total(known[i])) for i in other)
 
 
+@pytest.mark.parametrize("chunk", [20, 1 << 15])
+def test_ids_of_a_bpe_model_equal_those_of_the_library(spark, made_up_texts, sf001, chunk):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    given = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").limit(100).collect()]
+    texts = [*made_up_texts, *given, "les amis  de l'été\x00\n x", "日本語 😀😀 text " * 9, "    return  x" * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    assert {r.doc_id: r.token_ids for r in encode(docs, model, chunk).collect()} == {i: library.encode(t or "") for i, t in enumerate(texts)}
+
+
 def test_decoding_restores_every_text(spark, made_up_texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = [*made_up_texts, "a ▁ mark", "▁▁", "日本語 text", "long word " + "ab" * 400]

@@ -1,7 +1,9 @@
 """SentencePiece encoding and decoding of whole documents.
 
-A text's encoding is the sequence of vocabulary pieces with the highest sum of scores. In
-max-plus algebra a stretch of text is a matrix: entry (a, b) is the best sum over the pieces
+With a model of the BPE kind, a text's encoding is what the model's merges leave of it. Merges
+never cross the start of a word, so giant documents are cut there.
+
+With a unigram model it is the sequence of pieces with the highest sum of scores. In max-plus algebra a stretch of text is a matrix: entry (a, b) is the best sum over the pieces
 from `a` characters after its start to `b` characters after its end. Giant documents are cut
 into chunks whose matrices are computed side by side and combined, as their product is
 associative. That fixes where a piece ends near each cut, and the parts between these places
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2 as proto
 
 from ticklab.llm.tables import in_small_batches, written
 from ticklab.llm.words import mix, powers, spans, text_slices
@@ -38,7 +42,10 @@ SLICE = 1 << 20
 
 @dataclass
 class Vocabulary:
-    """Pieces of a model: hashes in order with their ids and scores; texts and byte ids by id."""
+    """Pieces of a model: hashes in order with their ids and scores; texts and byte ids by id.
+
+    `merges` applies the merges of a BPE model to a word as it is; unigram models have none.
+    """
 
     hashes: np.ndarray
     ids: np.ndarray
@@ -48,6 +55,7 @@ class Vocabulary:
     fallback: float
     byte_ids: np.ndarray
     texts: list[bytes]
+    merges: sentencepiece.SentencePieceProcessor | None
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes are pieces, and the places of those in the tables."""
@@ -69,19 +77,12 @@ def _sums(characters: np.ndarray) -> np.ndarray:
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
-    """Read a model's pieces.
-
-    Models of the unigram kind hold the pieces' log-probabilities. Those of the BPE kind hold
-    ranks instead; a piece's score is then that of its rank by Zipf's law.
-    """
+    """Read a model's pieces, and its merges if it is of the BPE kind."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     n = model.get_piece_size()
     pieces = [model.id_to_piece(i) for i in range(n)]
     scores = np.array([model.get_score(i) for i in range(n)])
     normal = [i for i in range(n) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    ranks = -scores[normal]
-    if len(normal) > 1 and (np.abs(ranks - np.round(ranks)) < 1e-6).all():
-        scores[normal] = -np.log(2.0 + np.minimum(ranks, n))
     byte_ids = np.zeros(256, dtype=np.int64) + model.unk_id()
     texts = [p.replace("▁", " ").encode() for p in pieces]
     for i in range(n):
@@ -95,7 +96,15 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     seen = np.zeros(_SEEN_BITS, dtype=bool)
     seen[hashes >> np.uint64(42)] = True
     ids = np.array(normal)[order]
-    return Vocabulary(hashes[order], ids, scores[ids], seen, max(len(pieces[i]) for i in normal), float(scores[normal].min()) - 10, byte_ids, texts)
+    return Vocabulary(hashes[order], ids, scores[ids], seen, max(len(pieces[i]) for i in normal), float(scores[normal].min()) - 10, byte_ids, texts, _merges(model))
+
+
+def _merges(model: sentencepiece.SentencePieceProcessor) -> sentencepiece.SentencePieceProcessor | None:
+    spec = proto.ModelProto.FromString(model.serialized_model_proto())
+    if spec.trainer_spec.model_type != proto.TrainerSpec.BPE:
+        return None
+    spec.normalizer_spec.CopyFrom(proto.NormalizerSpec(name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False))
+    return sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
 
 
 def _characters(text: str) -> np.ndarray:
@@ -169,6 +178,21 @@ def _best_pieces(vocabulary: Vocabulary, characters: np.ndarray, bounds: np.ndar
     return pieces, total
 
 
+def _merged_pieces(vocabulary: Vocabulary, characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces that a BPE model's merges make of each word, and how many they are.
+
+    Marks that the text itself holds are words of their own, shown as negative ids.
+    """
+    own = characters[bounds[:-1]] == _OWN_MARK
+    text = np.where(characters == _OWN_MARK, _SPACE, characters).astype(np.uint32).tobytes().decode("utf-32-le")
+    edges = bounds.tolist()
+    ids = vocabulary.merges.encode([text[a:b] for a, b in zip(edges, edges[1:])], num_threads=1)
+    for word in np.flatnonzero(own):
+        ids[word] = [-1 - _OWN_MARK]
+    counts = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.int32, counts.sum()), counts
+
+
 def encode_slice(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts of a slice, one after another, and their number in each text.
 
@@ -182,6 +206,7 @@ def encode_slice(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray)
         return np.zeros(0, dtype=np.int32), np.zeros(len(offsets) - 1, dtype=np.int64)
     begins = np.zeros(n, dtype=bool)
     begins[1:] = (characters[1:] == _SPACE) & (characters[:-1] != _SPACE)
+    begins[1:] |= (characters[1:] == _OWN_MARK) | (characters[:-1] == _OWN_MARK)
     begins[bounds[:-1][bounds[:-1] < n]] = True
     word = np.append(np.flatnonzero(begins), n)
     length = np.diff(word)
@@ -189,7 +214,8 @@ def encode_slice(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray)
     hashes = mix((sums[word[1:]] - sums[word[:-1]]) * powers(n + 1, _INVERSE)[word[:-1]])
     _, kept, which = np.unique(hashes, return_index=True, return_inverse=True)
     own = np.concatenate(([0], np.cumsum(length[kept])))
-    pieces, counts = _best_pieces(vocabulary, characters[spans(word[kept], length[kept])], own)
+    pieces_of = _merged_pieces if vocabulary.merges else _best_pieces
+    pieces, counts = pieces_of(vocabulary, characters[spans(word[kept], length[kept])], own)
     begin = np.cumsum(counts) - counts
     out = pieces[spans(begin[which], counts[which])]
     ends = np.concatenate(([0], np.cumsum(counts[which])))[np.searchsorted(word[:-1], bounds)]
@@ -310,8 +336,29 @@ def _cuts(length: int, wide: int):
     return run
 
 
+def _word_cuts(giants: DataFrame, chunk: int) -> DataFrame:
+    """Places at which to cut each document: its start, and the first start of a word in each later chunk that has one."""
+
+    def cut(part):
+        # From the character before the chunk up to the first space that follows another character.
+        before = F.regexp_extract(F.substring("text", part * chunk, F.lit(chunk + 1)), "^ *+[^ ]++(?= )", 0)
+        return F.when(part == 0, 0).when(before != "", part * chunk - 1 + F.length(before))
+
+    parts = F.sequence(F.lit(0), F.ceil(F.length("text") / chunk).cast("int") - 1)
+    return giants.select("row", F.array_compact(F.transform(parts, cut)).alias("cuts"))
+
+
+def _path_cuts(giants: DataFrame, vocabulary: Vocabulary, chunk: int) -> DataFrame:
+    """Places at which to cut each document: where a piece of its best sequence ends near each chunk's start."""
+    parts = F.sequence(F.lit(0), F.ceil(F.length("text") / chunk).cast("int") - 1)
+    chunks = giants.select("row", "text", F.explode(parts).alias("part"))
+    chunks = chunks.select("row", "part", F.substring("text", F.col("part") * chunk + 1, F.lit(chunk + vocabulary.longest - 1)).alias("chunk"))
+    matrices = chunks.mapInArrow(_matrices(vocabulary, chunk), "row long, part int, matrix binary")
+    return matrices.groupBy("row").applyInArrow(_cuts(chunk, vocabulary.longest), "row long, cuts array<int>")
+
+
 def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
-    """Encode every document (doc_id, text) whole: doc_id and token_ids.
+    """Encode every document (doc_id, text) whole: doc_id and token_ids, the ids that the model itself gives.
 
     As usual for these models, a space is put before the text. Null and empty texts have no
     ids. Characters without a piece are spelt in bytes. Other columns are ignored.
@@ -324,11 +371,7 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
     short = docs.where(~giant).mapInArrow(_encode(vocabulary), f"doc_id {kind}, token_ids array<int>")
 
     giants = written(docs.where(giant).withColumn("row", F.monotonically_increasing_id()), "giant-documents")
-    parts = F.sequence(F.lit(0), F.ceil(F.length("text") / chunk).cast("int") - 1)
-    chunks = giants.select("row", "text", F.explode(parts).alias("part"))
-    chunks = chunks.select("row", "part", F.substring("text", F.col("part") * chunk + 1, F.lit(chunk + vocabulary.longest - 1)).alias("chunk"))
-    matrices = chunks.mapInArrow(_matrices(vocabulary, chunk), "row long, part int, matrix binary")
-    cuts = matrices.groupBy("row").applyInArrow(_cuts(chunk, vocabulary.longest), "row long, cuts array<int>")
+    cuts = _word_cuts(giants, chunk) if vocabulary.merges else _path_cuts(giants, vocabulary, chunk)
     cuts = written(cuts, "cuts")
     pieces = giants.join(cuts, "row").select("row", "doc_id", "text", "cuts", F.posexplode("cuts").alias("part", "cut"))
     after = F.coalesce(F.try_element_at("cuts", F.col("part") + 2), F.length("text"))
