@@ -54,6 +54,23 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<html><head><title>T</title><meta charset=utf-8><body><p>{ARTICLE}</p>",
+        f"<head><title>T</title><p>{ARTICLE}</p>",
+        f"<div><svg class='icon' /></div><p>{ARTICLE}</p><svg><text>Icon</text></svg>",
+        f"<div><button>Menu</div><p>{ARTICLE}</p><button><div>Close</div></button>",
+        f"<select><option>One<option>Two<p>{ARTICLE}</p>",
+        f"<object data=x><p>{ARTICLE}</p>",
+        f"<p>{ARTICLE[:30]}<button><div>Menu</div></button>{ARTICLE[30:]}</p><svg><g><svg></svg>Icon</g></svg>",
+        f"<p>{ARTICLE}</p><script>{ARTICLE}",
+    ],
+)
+def test_hidden_elements_end_where_html_ends_them(page):
+    assert main_text(page) == ARTICLE
+
+
 def test_all_pages_have_text(spark, sf001):
     rows = page_texts(spark, sf001).collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/pages.parquet").count()

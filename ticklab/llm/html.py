@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -33,7 +34,9 @@ MAX_LINK_DENSITY = 0.4
 #: Longer blocks with this share of stop words are running text; shorter ones depend on their neighbours.
 MIN_STOP_DENSITY, SHORT_WORDS = 0.15, 12
 
-_HIDDEN = "script style head title noscript template svg iframe object canvas select button textarea audio video math datalist".split()
+#: Elements whose content is raw text, which only their end tag ends, and others whose content is no text of the page.
+_RAW = "script style title noscript iframe textarea".split()
+_HIDDEN = frozenset("template svg object canvas select button audio video math datalist".split())
 _BLOCKS = frozenset(
     """
     address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1
@@ -53,7 +56,7 @@ _AROUND_NAMES = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(_HIDDEN) + r")(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(_RAW) + r")(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^"'>])*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
@@ -69,6 +72,40 @@ class Block:
     good: bool | None = None
 
 
+def _hidden_ends(tokens: list[re.Match], size: int) -> dict[int, int]:
+    """Where each hidden element ends, by the number of its start tag.
+
+    One that isn't closed before the block around it ends at the next block-level tag.
+    """
+    ends: dict[int, int] = {}
+    open_: list[tuple[str, int]] = []
+    unended: list[int] = []
+    counts = Counter()
+    for i, token in enumerate(tokens):
+        tag = (token["tag"] or "").lower()
+        if tag not in _HIDDEN and tag not in _BLOCKS:
+            continue
+        if tag in _BLOCKS and tag != "option":
+            ends.update((start, token.start()) for start in unended)
+            unended.clear()
+        if token["end"]:
+            while counts[tag]:
+                last, start = open_.pop()
+                counts[last] -= 1
+                if last == tag:
+                    if tag in _HIDDEN:
+                        ends[start] = token.end()
+                        unended = [u for u in unended if u < start]
+                    break
+        elif tag not in ("html", "body", "hr") and not (tag in ("svg", "math") and token["attributes"].endswith("/")):
+            open_.append((tag, i))
+            counts[tag] += 1
+            if tag in _HIDDEN:
+                unended.append(i)
+    ends.update((start, size) for start in unended)
+    return ends
+
+
 def text_blocks(page: str) -> list[Block]:
     """Split a page into the texts between block-level tags, with what the tags say about them."""
     blocks: list[Block] = []
@@ -92,9 +129,13 @@ def text_blocks(page: str) -> list[Block]:
             linked += len(text.strip())
 
     at = 0
-    for token in _TOKEN.finditer(page):
+    tokens = list(_TOKEN.finditer(page))
+    hidden_ends = _hidden_ends(tokens, len(page))
+    for i, token in enumerate(tokens):
+        if token.start() < at:
+            continue
         add(page[at : token.start()])
-        at = token.end()
+        at = hidden_ends.get(i, token.end())
         tag = (token["tag"] or "").lower()
         if tag == "a":
             in_link = not token["end"]
