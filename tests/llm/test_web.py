@@ -71,6 +71,24 @@ def test_hidden_elements_end_where_html_ends_them(page):
     assert main_text(page) == ARTICLE
 
 
+WIDGET = "<div class='elementor-widget elementor-widget-text-editor'>"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<form id=aspnetForm><div class=menu>Home</div><div><h1>Title</h1><p>{ARTICLE}</p></div><div class=comments>{ARTICLE * 9}</div></form>", f"Title\n\n{ARTICLE}"),
+        (f"<form id=aspnetForm><div><p>{ARTICLE}</p></div><form class=search><p>Search here</p></form></form>", ARTICLE),
+        (f"{WIDGET}<p>{ARTICLE}</p></div>{WIDGET}<p>{ARTICLE}</p></div><div class=comments>{ARTICLE * 9}</div>", f"{ARTICLE}\n\n{ARTICLE}"),
+        (f"<div class='sidebar-right'><article><p>{ARTICLE}</p></article><div class=sidebar><p>{ARTICLE}</p></div></div>", ARTICLE),
+        (f"<div class='sidebar-right'><article><p>{ARTICLE}</p></article></div><div class=related><article><p>{ARTICLE * 9}</p></article></div>", ARTICLE),
+        (f"<div class='comments-open'><main><p>{ARTICLE}</p></main><div id=comments><p>{ARTICLE * 9}</p></div></div>", ARTICLE),
+    ],
+)
+def test_wrappers_of_the_main_text_keep_it(page, text):
+    assert main_text(page) == text
+
+
 def test_all_pages_have_text(spark, sf001):
     rows = page_texts(spark, sf001).collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/pages.parquet").count()

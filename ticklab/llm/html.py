@@ -44,16 +44,18 @@ _BLOCKS = frozenset(
     tr ul
     """.split()
 )
-_AROUND = frozenset("nav aside footer form menu dialog".split())
+_AROUND = frozenset("nav aside footer menu dialog".split())
 _CLOSED_BY_NEXT = frozenset("option p li dt dd td th tr".split())
 
-#: Words in class, id and role that mark what surrounds an article.
+#: Words in class, id and role that hint at what surrounds an article.
 _AROUND_NAMES = re.compile(
     r"(?<!\bwith)(?<!\bhas)(?<!\bno)(?:^|[\s_-])(?:ad|ads|advert\w*|adbox|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|"
     r"signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+#: Those of them that name texts of others than the page's author, however long these are.
+_FOREIGN_NAMES = re.compile(r"ads?|advert.*|adbox|comments?|consent|cookies?|disqus|gdpr|modal|newsletter|notices?|popup|promo.*|related|replies|signup|sponsor.*|subscribe")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(_RAW) + r")(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
@@ -69,8 +71,35 @@ class Block:
     in_article: bool
     around: bool
     link_density: float
+    hints: tuple[tuple[int, str], ...] = ()
     good: bool | None = None
 
+    def is_running_text(self) -> bool:
+        words = [w.strip(".,;:!?()\"'«»“”").lower() for w in self.text.split()]
+        return self.link_density <= MAX_LINK_DENSITY and len(words) > SHORT_WORDS and sum(w in STOP_WORDS for w in words) >= MIN_STOP_DENSITY * len(words)
+
+
+def _weigh_hints(blocks: list[Block], wrappers: set[int]) -> None:
+    """Decide which forms and named elements surround the main text, and mark their blocks.
+
+    Those that hold the page's title or its article wrap the main text, and so do those that
+    hold most of the running text, be it in one element or in many of the same name. Names of
+    comments, notices and the like need the title or article.
+    """
+    for block in blocks:
+        block.hints = tuple(h for h in block.hints if h[0] not in wrappers)
+    running = [b for b in blocks if not b.around and not any(_FOREIGN_NAMES.fullmatch(name) for _, name in b.hints) and b.is_running_text()]
+    half = sum(len(b.text) for b in running) / 2
+    for key in (lambda hint: hint[0], lambda hint: hint[1]):
+        sizes = Counter()
+        for block in running:
+            for hint in set(map(key, block.hints)):
+                sizes[hint] += len(block.text)
+        for block in blocks:
+            block.hints = tuple(h for h in block.hints if sizes[key(h)] <= half)
+    for block in blocks:
+        block.around = block.around or bool(block.hints)
+
 
 def _hidden_ends(tokens: list[re.Match], size: int) -> dict[int, int]:
     """Where each hidden element ends, by the number of its start tag.
@@ -109,7 +138,9 @@ def _hidden_ends(tokens: list[re.Match], size: int) -> dict[int, int]:
 def text_blocks(page: str) -> list[Block]:
     """Split a page into the texts between block-level tags, with what the tags say about them."""
     blocks: list[Block] = []
-    open_: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    open_: list[tuple[str, int, bool, bool, tuple[tuple[int, str], ...]]] = [("", 0, False, False, ())]
+    wrappers: set[int] = set()
+    seen: set[str] = set()
     parts: list[str] = []
     linked, in_link, sections = 0, False, 0
 
@@ -117,8 +148,8 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, section, in_article, around = open_[-1]
-            blocks.append(Block(text, section, in_article, around, min(1.0, linked / len(text))))
+            _, section, in_article, around, hints = open_[-1]
+            blocks.append(Block(text, section, in_article, around, min(1.0, linked / len(text)), hints))
         parts.clear()
         linked = 0
 
@@ -151,15 +182,21 @@ def text_blocks(page: str) -> list[Block]:
             elif tag not in ("html", "body", "hr"):
                 if tag in _CLOSED_BY_NEXT and open_[-1][0] == tag:
                     open_.pop()
-                _, section, in_article, around = open_[-1]
+                _, section, in_article, around, hints = open_[-1]
                 names = " ".join(a or b or c for _, a, b, c in _ATTRIBUTE.findall(token["attributes"]))
-                apart = tag in _AROUND or (tag == "header" and not in_article) or bool(names and _AROUND_NAMES.search(names))
-                if apart or tag in ("article", "main"):
+                own = {name.strip(" \t\r\n\f_-").lower() for name in _AROUND_NAMES.findall(names)} | ({"form"} if tag == "form" else set())
+                if tag in ("article", "main", "h1") and not own and not around and tag not in seen:
+                    seen.add(tag)
+                    wrappers.update(number for number, _ in hints)
+                apart = tag in _AROUND or (tag == "header" and not in_article)
+                if apart or own or tag in ("article", "main"):
                     sections += 1
                     section = sections
-                open_.append((tag, section, in_article or tag in ("article", "main"), around or apart))
+                hints += tuple((sections, name) for name in sorted(own))
+                open_.append((tag, section, in_article or tag in ("article", "main"), around or apart, hints))
     add(page[at:])
     close()
+    _weigh_hints(blocks, wrappers)
     return blocks
 
 
@@ -172,10 +209,9 @@ def classify(blocks: list[Block]) -> None:
     which nothing is decided are main text.
     """
     for block in blocks:
-        words = [w.strip(".,;:!?()\"'«»“”").lower() for w in block.text.split()]
         if block.around or block.link_density > MAX_LINK_DENSITY:
             block.good = False
-        elif len(words) > SHORT_WORDS and sum(w in STOP_WORDS for w in words) >= MIN_STOP_DENSITY * len(words):
+        elif block.is_running_text():
             block.good = True
     decided = [(i, b.section, b.good) for i, b in enumerate(blocks) if b.good is not None]
     by_section: dict[int, list[tuple[int, bool]]] = {}
@@ -205,7 +241,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Extract the main text of every page (page_id, url, html).
 
     Returns page_id, url, text and n_chars. The text is that of the article, without menus,
-    headers, footers, sidebars, notices, adverts, forms, scripts and comments. It is empty
+    headers, footers, sidebars, notices, adverts, forms, scripts and comments; forms and
+    sidebars by name that wrap the article itself don't count as such. It is empty
     for a null or empty page, or one without main text. Other columns are ignored.
     """
 
