@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticklab.llm.languages import document_languages, fit_languages, marginals, predict_languages
-from ticklab.llm.licenses import license_notices, winnow
+from ticklab.llm.licenses import TEXTS, license_notices, winnow
 
 
 def test_held_out_accuracy(spark, sf01):
@@ -60,6 +60,19 @@ def test_notices_are_found_with_their_spans(spark):
     assert license_notices(frame.limit(0)).collect() == []
 
 
+def test_whole_licences_are_found_and_told_apart(spark):
+    notices = [
+        ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+        ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+        ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ]
+    known = [(name, text.rstrip(".!/>)\n")) for name, text in [*TEXTS, *notices]]
+    docs = spark.createDataFrame([(i, f"Some words. {text}. More words.") for i, (_, text) in enumerate(known)], "doc_id long, text string")
+    got = [tuple(r) for r in license_notices(docs).select("doc_id", "license", "coverage", "start", "end").orderBy("doc_id", "start").collect()]
+    assert got == [(i, name, 1.0, 12, 12 + len(text)) for i, (name, text) in enumerate(known)]
+
+
 def test_every_window_keeps_a_fingerprint():
     runs = np.random.default_rng(4).integers(0, 9, 200).astype(np.uint64)
     kept = set(winnow(runs, 4).tolist())

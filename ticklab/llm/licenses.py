@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklab.llm.tables import in_small_batches
 from ticklab.llm.words import PUNCTUATION, find_words, shingle_hashes, text_slices
 
-#: Licence notices by SPDX name; a name may have several.
-TEMPLATES = [
+#: Notices and opening clauses by SPDX name; a name may have several.
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     (
@@ -57,12 +59,70 @@ TEMPLATES = [
     ),
 ]
 
+NOTICES += [
+    (
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
+        "law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES "
+        "OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License.",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+]
+
+for _name, _title, _version, _work, _mark in [
+    ("GPL-2.0", "General", "2", "program", ";"),
+    ("LGPL-2.0", "Library General", "2", "library", ";"),
+    ("LGPL-2.1", "Lesser General", "2.1", "library", ";"),
+    ("LGPL-3.0", "Lesser General", "3", "program", ":"),
+    ("AGPL-3.0", "Affero General", "3", "program", ":"),
+]:
+    NOTICES += [
+        (_name, f"This work is licensed under the GNU {_title} Public License, version {_version}."),
+        (
+            f"{_name}-or-later",
+            f"This {_work} is free software{_mark} you can redistribute it and/or modify it under the terms of the GNU {_title} Public "
+            f"License as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version.",
+        ),
+    ]
+
+for _code, _title in [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    for _version, _kind in [("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"), ("1.0", "Generic")]:
+        NOTICES += [
+            (f"CC-{_code}-{_version}", f"Licensed under CC {_code} {_version}."),
+            (f"CC-{_code}-{_version}", f"This work is licensed under a Creative Commons {_title} {_version} {_kind} License."),
+        ]
+NOTICES = list(dict.fromkeys(NOTICES))
+
+#: Whole licence texts, a file for each SPDX name.
+TEXTS = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in sorted((files("ticklab.llm") / "license_texts").iterdir(), key=lambda f: f.name)]
+
+TEMPLATES = NOTICES + TEXTS
+
 #: Words in a fingerprint, and runs among which one is kept.
 RUN, WINDOW = 3, 3
 
 #: Least part of a notice's words that must be found in order.
 COVERAGE = 0.85
 
+#: Least part of a template's fingerprints that must lie near a diagonal before it is aligned there.
+MIN_PRINTS = 0.05
+
+#: Cells of an alignment hold three numbers of this many bits; no template has as many words.
+_BITS = 20
+
 
 def winnow(runs: np.ndarray, window: int) -> np.ndarray:
     """Places of the smallest value in each window of runs, the last of equal ones."""
@@ -89,39 +149,59 @@ def align(template: np.ndarray, document: np.ndarray, start: int, band: int) ->
     Returns how many of the template's words occur in order, and the first and the last place
     where one does. Only places within the band around the diagonal are compared.
     """
-    width = 2 * band + 1
-    above = [(0, 0, -1)] * (width + 1)
+    # A cell holds the count, then first and last place counted down, so the largest is the best.
+    width, low, one = 2 * band + 1, (1 << _BITS) - 1, 1 << 2 * _BITS
+    begin = start - band
+    near = np.zeros(len(template) + width, dtype=np.uint64)
+    inside = document[max(0, begin) : max(0, begin + len(near))]
+    near[max(0, -begin) : max(0, -begin) + len(inside)] = inside
+    above = np.zeros(width + 1, dtype=np.int64)
+    down = low - np.arange(len(near))
     for i, word in enumerate(template):
-        row, left = [], (0, 0, -1)
-        for k in range(width):
-            j = start + i + k - band
-            best = max(above[k + 1], left, key=lambda cell: (cell[0], cell[1]))
-            if 0 <= j < len(document) and document[j] == word:
-                count, first, last = above[k]
-                step = (count + 1, first if count else -j, j)
-                best = max(best, step, key=lambda cell: (cell[0], cell[1]))
-            row.append(best)
-            left = best
-        above = [*row, (0, 0, -1)]
-    count, first, last = max(above, key=lambda cell: (cell[0], cell[1], -cell[2]))
-    return count, -first, last
+        row, before = above[1:].copy(), above[:-1]
+        hit = np.flatnonzero(near[i : i + width] == word)
+        if len(hit):
+            place, cell = down[i + hit], before[hit]
+            step = np.where(cell > 0, (cell & ~low) + one, one | place << _BITS) | place
+            row[hit] = np.maximum(row[hit], step)
+            row = np.maximum.accumulate(row)
+        above[:-1], above[-1] = row, 0
+    best = int(above.max())
+    return best >> 2 * _BITS, begin + low - (best >> _BITS & low), begin + low - (best & low)
+
+
+def _starts(diagonals: np.ndarray, band: int, least: float) -> list[int]:
+    """Where a template may start: the middles of bands that hold enough fingerprints."""
+    diagonals, out = np.sort(diagonals), []
+    votes = np.searchsorted(diagonals, diagonals + band, side="right") - np.arange(len(diagonals))
+    left = np.flatnonzero(votes >= least)
+    while len(left):
+        near = left[diagonals[left] <= diagonals[left[0]] + band]
+        best = near[np.argmax(votes[near])]
+        out.append(int(diagonals[best + votes[best] // 2]))
+        left = left[diagonals[left] > out[-1] + band]
+    return out
 
 
 def _scan(templates: list[tuple[str, str]], coverage: float):
     texts, places = _index(templates)
     prints = np.sort(np.fromiter(places, np.uint64, len(places)))
+    least = MIN_PRINTS * np.bincount([number for found in places.values() for number, _ in found], minlength=len(texts))
 
     def spans_of(words, begin, end, hits):
         """The notices of one text: (template, matched words, first and last word)."""
-        document, tried, found = words.hashes[begin:end], {}, []
+        document, diagonals, found = words.hashes[begin:end], {}, []
         for run, at in hits:
             for number, place in places[run]:
-                band = 3 + len(texts[number]) // 10
-                if at - place - tried.get(number, -(1 << 60)) > band:
-                    tried[number] = at - place
-                    count, first, last = align(texts[number], document, at - place, band)
-                    if count >= coverage * len(texts[number]):
-                        found.append((count, count / len(texts[number]), number, first, last))
+                diagonals.setdefault(number, []).append(at - place)
+        for number, own in diagonals.items():
+            if len(own) < least[number]:
+                continue
+            band = 3 + len(texts[number]) // 10
+            for start in _starts(np.array(own), band, least[number]):
+                count, first, last = align(texts[number], document, start, band)
+                if count >= coverage * len(texts[number]):
+                    found.append((count, count / len(texts[number]), number, first, last))
         kept = []
         for _, part, number, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
             if all(last < a or first > b for _, _, a, b in kept):
@@ -161,7 +241,7 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     (part of the template's words found in order) and its span in the text, from character
     `start` up to `end`. Of overlapping notices the one with most words counts. Punctuation,
     case and a few words more or less don't matter. Null and empty texts hold none. The
-    templates are a short list kept by hand, which every task holds.
+    templates are notices and whole licence texts kept by hand, which every task holds.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return in_small_batches(docs.select("doc_id", "text")).mapInArrow(
