@@ -33,8 +33,16 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """Keep one row of each group of near-duplicates, that with the smallest id.
+
+    Rows are told apart by numbers of their own, as ids may be repeated or missing.
+    """
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = written(near_duplicates(rows, id_column="row").select(F.col("doc_id").alias("row"), "component_id"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first)
+    dropped = written(groups.select("row").join(kept.select("row"), "row", "left_anti"), "dropped")
+    return join_ids(rows, dropped, "row", "left_anti").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,15 @@ def test_stages_drop_only_what_they_find(spark, sf001):
     assert not ids & {9001, 9002, 9003, 9004, 9005} and len(ids) > 0.7 * docs.count()
 
 
+def test_one_row_of_each_group_stays(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    made_up = [(None, "a b c d e f"), (None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (5, "a b c d e f"), (None, "u v w x y z"), (None, "u v w x y z"), (9, "")]
+    rows = spark.createDataFrame([(i, t, "en", "test", len(t)) for i, t in made_up], docs.schema)
+    kept = corpus_pipeline.remove_near_duplicates(spark, rows, sf001)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("", 9), ("a b c d e f", 5), ("u v w x y z", None)]
+
+
 def test_run_encodes_what_is_kept(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001).collect()
     assert len(rows) == len({r.doc_id for r in rows}) > 0 and all(r.token_ids for r in rows)
