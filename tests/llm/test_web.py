@@ -33,6 +33,14 @@ def test_every_page_is_archived(spark, sf001):
     assert got == {k: (len(v), hashlib.sha1(v).hexdigest()) for k, v in pages.items()}
 
 
+def test_pages_without_an_id_are_archived(spark, scratch_dir):
+    rows = [(None, "http://a", LONG), (None, "http://b", LONG), (None, "http://c", "short"), (4, "http://d", LONG), (5, "http://e", LONG)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch_dir}/unnamed/pages.parquet")
+    got = archived_pages(spark, f"{scratch_dir}/unnamed").collect()
+    want = [(key, url, len(html.encode()), 1, 1) for key, url, html in rows]
+    assert sorted(((r.page_id, r.target_uri, r.payload_bytes, r.n_requests, r.n_metadata) for r in got), key=lambda r: r[1]) == want
+
+
 ARTICLE = "The story of the town is long and it has been told in many ways by the people who live there."
 
 

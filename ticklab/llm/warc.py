@@ -59,16 +59,18 @@ def write_archives(captures: DataFrame, folder: str, revisit_bytes: int = REVISI
     Of captures with equal payloads of at least `revisit_bytes` bytes, that with the largest
     key holds the payload and the others are revisit records that refer to it. A null
     payload is written as an empty one. Characters that may not stand in a header are
-    percent-encoded in the url; a null url is empty. Keys are integers and not null.
+    percent-encoded in the url; a null url is empty. Keys are integers; a
+    capture without one gets record ids of its own.
     """
     payload = F.coalesce("payload", F.lit(""))
     captures = captures.select("key", "url", payload.alias("payload"), F.sha1(payload.cast("binary")).alias("digest"))
     long_ = captures.where(F.octet_length("payload") >= revisit_bytes)
     first = long_.groupBy("digest").agg(F.max("key").alias("first"), F.min("key").alias("last")).where("first <> last")
     captures = captures.join(written(first.select("digest", "first"), "repeated-payloads"), "digest", "left")
+    captures = captures.withColumn("name", F.coalesce(F.col("key").cast("string"), F.concat(F.lit("unnamed-"), F.uuid())))
 
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7f]", "%20")
-    target, response = _header("WARC-Target-URI", url), _record_id(F.col("key"), "response")
+    target, response = _header("WARC-Target-URI", url), _record_id(F.col("name"), "response")
     together = _header("WARC-Concurrent-To", response)
     digest = _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"))
     http = F.concat(
@@ -80,12 +82,12 @@ def write_archives(captures: DataFrame, folder: str, revisit_bytes: int = REVISI
     profile = F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n")
     refers = _header("WARC-Refers-To", _record_id(F.col("first"), "response"))
     records = F.concat(
-        _record("request", _record_id(F.col("key"), "request"), "application/http; msgtype=request", F.concat(F.lit("GET "), url, F.lit(" HTTP/1.1\r\n\r\n")), target, together),
+        _record("request", _record_id(F.col("name"), "request"), "application/http; msgtype=request", F.concat(F.lit("GET "), url, F.lit(" HTTP/1.1\r\n\r\n")), target, together),
         F.lit(_RECORD_END),
         F.when((F.octet_length("payload") < revisit_bytes) | F.col("first").isNull() | (F.col("first") == F.col("key")), _record("response", response, message, F.concat(http, "payload"), target, digest))
         .otherwise(_record("revisit", response, message, http, target, digest, profile, refers)),
         F.lit(_RECORD_END),
-        _record("metadata", _record_id(F.col("key"), "metadata"), "application/warc-fields", F.concat(F.lit("capture: "), F.col("key").cast("string")), target, together),
+        _record("metadata", _record_id(F.col("name"), "metadata"), "application/warc-fields", F.concat(F.lit("capture: "), "name"), target, together),
     )
     captures.select(records.alias("value")).write.option("lineSep", _RECORD_END).option("compression", "gzip").text(folder)
 
@@ -187,7 +189,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = assemble_captures(written(read_records(spark, folder, payloads=False), "records"))
     page_id = r"capture:(-?\d+):"
     return captures.select(
-        F.regexp_extract("record_id", page_id, 1).cast("long").alias("page_id"),
+        F.regexp_extract("record_id", page_id, 1).try_cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",
         F.col("type").alias("record_type"),
