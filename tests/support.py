@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-WAREHOUSE_TABLES = ["raw_prices", "quote_payloads", "trend_metrics", "dq_check_results", "watchlist"]
+WAREHOUSE_TABLES = ["raw_prices", "quote_payloads", "trend_metrics", "dq_check_results", "watchlist", "state_log"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -77,6 +77,9 @@ def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False, rel: fl
     """Same columns and the same multiset of rows (or sequence when ``ordered``);
     doubles agree to a relative 1e-7 (rolling sums differ in the last bits)."""
     got = spark_df.toPandas()
+    # Integer columns with NULLs become floats with NaN, as in the other frame.
+    holed = [c for c, t in expected.dtypes.items() if pd.api.types.is_extension_array_dtype(t) and expected[c].isna().any()]
+    expected = expected.astype({c: "float64" for c in holed if pd.api.types.is_integer_dtype(expected[c])})
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g = [tuple(_norm_value(x, 17) for x in r) for r in got.astype(object).itertuples(index=False, name=None)]
     e = [tuple(_norm_value(x, 17) for x in r) for r in expected.astype(object).itertuples(index=False, name=None)]

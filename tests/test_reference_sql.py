@@ -4,9 +4,9 @@ import pytest
 
 import support
 from ticklab import queries as q
-from ticklab.operators import dedup, quality, summaries, views
+from ticklab.operators import backtest, cleaning, correlation, dedup, incidents, quality, summaries, views
 from ticklab.operators import quotes
-from ticklab.plans import trend_job
+from ticklab.plans import state_log_job, trend_job
 from ticklab.sources import tables, warehouse
 from ticklab.streaming import ticks as stream_ticks
 from ticklab.operators import trends
@@ -58,6 +58,11 @@ CASES = {
     "price_pivot_deduplicated": views.PRICE_PIVOT_DEDUPLICATED_SQL,
     "moving_average_pivot_deduplicated": views.MOVING_AVERAGE_PIVOT_DEDUPLICATED_SQL,
     "rejected_payloads": quotes.REJECTED_PAYLOADS_SQL,
+    "tick_cleaning_job": cleaning.TICK_CLEANING_SQL,
+    "trend_signal_backtest": backtest.SIGNAL_BACKTEST_SQL,
+    "check_incidents": incidents.CHECK_INCIDENTS_SQL,
+    "asset_correlation": correlation.ASSET_CORRELATION_SQL,
+    "trend_state_compaction": state_log_job.STATE_COMPACTION_SQL,
 }
 
 # Results whose order is part of the answer.

@@ -59,6 +59,20 @@ def tick_time(text: Column | str) -> Column:
     )
 
 
+def tick_time_text(time: Column | str) -> Column:
+    """An instant as ``observed_at`` text in the first layout, whatever the session time zone."""
+    t = F.col(time) if isinstance(time, str) else time
+    second = F.pmod(F.floor(F.unix_micros(t) / F.lit(1_000_000)), F.lit(86_400))
+    return F.format_string(
+        "%sT%02d:%02d:%02d.%06d+00:00",
+        utc_day(t).cast("string"),
+        F.floor(second / 3600),
+        F.floor(second / 60) % 60,
+        second % 60,
+        F.pmod(F.unix_micros(t), F.lit(1_000_000)),
+    )
+
+
 def tick_time_reference(text: Column | str) -> Column:
     """The same rule written with a regular expression; slower, kept for tests."""
     s = F.col(text) if isinstance(text, str) else text

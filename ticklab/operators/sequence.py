@@ -4,19 +4,20 @@ A rolling window over "the last L ticks of an asset" is naturally written as
 ``Window.partitionBy(asset).orderBy(time, id).rowsBetween(-L, 0)``. That puts a
 whole asset in one task, and a single asset can hold a large share of all ticks.
 
-``with_lookback`` splits such hot keys into time ranges (splits) and copies into
-every split the L ticks that precede it (its *halo*), so the window can be
-partitioned by ``(key, split)`` instead:
+``with_neighbours`` splits such hot keys into time ranges (splits) and copies into
+every split the L ticks that precede it, or follow it, or both (its *halo*), so the
+window can be partitioned by ``(key, split)`` instead:
 
 1. Keys with more than ``rows_per_split`` rows are hot.
 2. Their rows are counted per minute, and whole minutes are dealt to a split until it
-   holds about ``rows_per_split`` rows; other keys stay whole (split 0).
+   holds about ``rows_per_split`` rows; other keys stay whole.
 3. The last L rows of each hot split (its tail) are found with a ranked window
    that Spark limits map-side (``WindowGroupLimit``), so little is shuffled.
 4. Tails are numbered per key through a running sum over the split table (one
    row per split), and each split receives the last L tail rows before it via an
    equi-join on that number. The last L rows before a split are always among the
-   tails of earlier splits, however sparse those splits are.
+   tails of earlier splits, however sparse those splits are. Rows that follow a split are
+   found the same way from the other end.
 
 Callers then window over ``partitionBy(key, "_split")`` and drop ``_halo`` rows.
 """
@@ -51,73 +52,102 @@ def hot_splits(df: DataFrame, key: str, time: str, rows_per_split: int, counts:
     candidates = counts.where(F.col("_n") > F.lit(rows_per_split)).select(key)
     minutes = df.join(candidates, on=key, how="left_semi").groupBy(key, _minute(time)).agg(F.count(F.lit(1)).alias("_n"))
     so_far = F.sum("_n").over(Window.partitionBy(key).orderBy("_minute")) - F.col("_n")
-    return minutes.select(key, "_minute", F.floor(so_far / F.lit(rows_per_split)).cast("long").alias(SPLIT))
+    return minutes.select(key, "_minute", (F.floor(so_far / F.lit(rows_per_split)) + 1).cast("long").alias(SPLIT))
 
 
 def _minute(time: str) -> F.Column:
     return F.floor(F.unix_micros(F.col(time)) / F.lit(60_000_000)).alias("_minute")
 
 
-def with_lookback(
+def split_hot_keys(
+    df: DataFrame, key: str, time: str, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT, counts: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
+    """``df`` plus ``_split``, and whether any key holds more than ``rows_per_split`` rows.
+
+    Splits of a hot key are time ranges numbered from 1 upwards; rows of equal time share a
+    split. Split 0 holds all rows of other keys, and rows without a time.
+    """
+    columns = df.columns
+    counts = key_counts(df, key) if counts is None else counts
+    if counts.where(F.col("_n") > F.lit(rows_per_split)).isEmpty():
+        return df.withColumn(SPLIT, F.lit(0).cast("long")), False
+    # Checkpointing the splits to the shared folder computes them once.
+    shared_dir(df.sparkSession)
+    splits = hot_splits(df, key, time, rows_per_split, counts).checkpoint(eager=True)
+    tagged = df.withColumn("_minute", _minute(time)).join(splits, on=[key, "_minute"], how="left")
+    return tagged.select(*columns, F.coalesce(SPLIT, F.lit(0).cast("long")).alias(SPLIT)), True
+
+
+def with_neighbours(
     df: DataFrame,
     key: str,
     time: str,
     tiebreak: str,
-    lookback: int,
+    behind: int,
+    ahead: int,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     counts: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` plus ``_split`` and ``_halo`` columns (see module doc).
 
     Rows are ordered by ``(time, tiebreak)`` within a key. A window over
-    ``partitionBy(key, _split).orderBy(time, tiebreak).rowsBetween(-lookback, 0)``
+    ``partitionBy(key, _split).orderBy(time, tiebreak).rowsBetween(-behind, ahead)``
     sees, for every non-halo row, exactly the frame it would see over the whole key.
     ``counts`` (``key, _n``) may come from a cheaper read than ``df``; when no key
     exceeds ``rows_per_split`` the frame is left whole and nothing else is computed.
     """
-    if lookback < 0:
-        raise ValueError("lookback must be >= 0")
-    columns = df.columns
-    counts = key_counts(df, key) if counts is None else counts
-    n_candidates = counts.where(F.col("_n") > F.lit(rows_per_split)).count()
-    if n_candidates == 0:
-        return df.withColumn(SPLIT, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
-    # Hot keys exist. Checkpointing their splits to the shared folder computes them once.
-    shared_dir(df.sparkSession)
-    splits = hot_splits(df, key, time, rows_per_split, counts).checkpoint(eager=True)
-    tagged = (
-        df.withColumn("_minute", _minute(time))
-        .join(splits, on=[key, "_minute"], how="left")
-        .select(*columns, F.col(SPLIT).isNotNull().alias("_hot"), F.coalesce(SPLIT, F.lit(0).cast("long")).alias(SPLIT))
-    )
-    main = tagged.select(*columns, SPLIT, F.lit(False).alias(HALO))
-    if lookback == 0:
-        return main
+    if behind < 0 or ahead < 0:
+        raise ValueError("numbers of neighbours must be >= 0")
+    tagged, hot = split_hot_keys(df, key, time, rows_per_split, counts)
+    framed = tagged.withColumn(HALO, F.lit(False))
+    if hot and behind:
+        framed = framed.unionByName(_halo(tagged, key, time, tiebreak, behind, earlier=True))
+    if hot and ahead:
+        framed = framed.unionByName(_halo(tagged, key, time, tiebreak, ahead, earlier=False))
+    return framed
 
-    newest_first = Window.partitionBy(key, SPLIT).orderBy(
-        F.col(time).desc(), F.col(tiebreak).desc()
-    )
-    tails = (
-        tagged.where("_hot")
-        .select(*columns, SPLIT)
-        .withColumn("_rd", F.row_number().over(newest_first))
-        .where(F.col("_rd") <= F.lit(lookback))
+
+def with_lookback(
+    df: DataFrame,
+    key: str,
+    time: str,
+    tiebreak: str,
+    lookback: int,
+    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """``with_neighbours`` for windows that only look back."""
+    return with_neighbours(df, key, time, tiebreak, lookback, 0, rows_per_split, counts)
+
+
+def _halo(tagged: DataFrame, key: str, time: str, tiebreak: str, n: int, earlier: bool) -> DataFrame:
+    """For every split, copies of the n rows right before it (``earlier``) or right after it."""
+
+    def outwards(*names: str) -> list[F.Column]:
+        return [F.col(c).desc() if earlier else F.col(c).asc() for c in names]
+
+    columns = [c for c in tagged.columns if c != SPLIT]
+    # The n rows of each split that lie nearest to the splits they may serve.
+    borders = (
+        tagged.where(F.col(SPLIT) > 0)
+        .withColumn("_rd", F.row_number().over(Window.partitionBy(key, SPLIT).orderBy(*outwards(time, tiebreak))))
+        .where(F.col("_rd") <= F.lit(n))
         .checkpoint(eager=True)
     )
-    sizes = tails.groupBy(key, SPLIT).agg(F.count(F.lit(1)).alias("_s"))
-    earlier = Window.partitionBy(key).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    splits = sizes.withColumn("_r", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).cast("long"))
+    sizes = borders.groupBy(key, SPLIT).agg(F.count(F.lit(1)).alias("_s"))
+    passed = F.col(SPLIT).asc() if earlier else F.col(SPLIT).desc()
+    before = Window.partitionBy(key).orderBy(passed).rowsBetween(Window.unboundedPreceding, -1)
+    splits = sizes.withColumn("_r", F.coalesce(F.sum("_s").over(before), F.lit(0)).cast("long"))
 
-    numbered = tails.join(splits, on=[key, SPLIT]).withColumn(
+    numbered = borders.join(splits, on=[key, SPLIT]).withColumn(
         "_g", F.col("_r") + F.col("_s") - F.col("_rd") + F.lit(1)
     )
-    # A tail row numbered g serves the splits whose count of earlier tail rows
-    # lies in [g, g + lookback - 1]; each such count names one split.
+    # A border row numbered g serves the splits whose count of passed border rows
+    # lies in [g, g + n - 1]; each such count names one split.
     candidates = numbered.select(
-        *columns, "_g", F.explode(F.sequence(F.lit(0), F.lit(lookback - 1))).alias("_k")
+        *columns, "_g", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k")
     ).withColumn("_target", (F.col("_g") + F.col("_k")).cast("long"))
     receivers = splits.select(key, F.col(SPLIT).alias("_to"), F.col("_r").alias("_target"))
-    halo = candidates.join(receivers, on=[key, "_target"]).select(
+    return candidates.join(receivers, on=[key, "_target"]).select(
         *columns, F.col("_to").alias(SPLIT), F.lit(True).alias(HALO)
     )
-    return main.unionByName(halo)

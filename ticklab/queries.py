@@ -13,16 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklab import schemas
+from ticklab.operators import asof as A
+from ticklab.operators import backtest as B
+from ticklab.operators import correlation as C
 from ticklab.operators import dedup as D
 from ticklab.operators import forecast as FC
+from ticklab.operators import incidents as IN
 from ticklab.operators import quality as Q
 from ticklab.operators import quotes as P
 from ticklab.operators import summaries as S
 from ticklab.operators import trends as T
 from ticklab.operators import views as V
 from ticklab.plans import checks_job as CJ
+from ticklab.plans import cleaning_job as KJ
+from ticklab.plans import daily_job as DJ
 from ticklab.plans import ingest_job as IJ
 from ticklab.plans import report as RJ
+from ticklab.plans import state_log_job as LJ
 from ticklab.plans import trend_job as TJ
 from ticklab.session import configure, run_dir
 from ticklab.sources import tables
@@ -468,6 +475,59 @@ def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.read(spark, target).select(*[name for name, _ in RJ.REPORT_COLUMNS])
 
 
+def polls_to_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report made from landed polls alone, by way of new tick, trend and check tables."""
+    root = run_dir(spark, "daily_flow")
+    DJ.run_daily_flow(*_payloads(spark, tables_dir), root, AS_OF, 5, MAX_AGE_MINUTES)
+    return W.read(spark, f"{root}/daily_report").select(*[name for name, _ in RJ.REPORT_COLUMNS])
+
+
+def quote_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quoted price beside the asset's newest tick at that moment, with their difference."""
+    quotes = W.staged(quote_parse(spark, tables_dir), "quotes")
+    raw = tables.raw_prices(spark, tables_dir)
+    counts = tables.asset_counts(raw.select("asset").unionAll(quotes.select("asset")))
+    return A.reconcile_quotes(quotes, S.valid_ticks(tables.parse_ticks(raw)), counts=counts)
+
+
+def tick_cleaning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks sorted into a clean table and a quarantine; returns both, with each tick's outcome."""
+    configure(spark)
+    root = run_dir(spark, "clean_ticks")
+    KJ.clean_ticks(tables.raw_prices(spark, tables_dir), root)
+    clean = KJ.read_clean(spark, root).drop("day").withColumn("outcome", F.lit("clean"))
+    return clean.unionByName(KJ.read_quarantine(spark, root))
+
+
+def asset_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of hourly returns for every pair of watched assets, from cleaned ticks."""
+    configure(spark)
+    watchlist = tables.watchlist(spark, tables_dir)
+    root = run_dir(spark, "clean_ticks")
+    watched = tables.raw_prices(spark, tables_dir).join(P.watched_assets(watchlist), "asset", "left_semi")
+    KJ.clean_ticks(watched.select(schemas.RAW_PRICES.fieldNames()), root)
+    return C.asset_correlation(KJ.read_clean(spark, root), watchlist)
+
+
+def trend_signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per asset and trend label, how often each label follows five ticks later."""
+    return B.signal_backtest(_ticks(spark, tables_dir), 5, **_split_stats(spark, tables_dir))
+
+
+def check_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each quality check began to fail, for how many runs, and when it recovered."""
+    return IN.check_incidents(_log(spark, tables_dir))
+
+
+def trend_state_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of the streaming state tables, replaced by one current row per key."""
+    configure(spark)
+    root = run_dir(spark, "state_log")
+    LJ.append_entries(tables.read_table(spark, tables_dir, "state_log"), root)
+    LJ.compact_log(spark, root)
+    return LJ.read_log(spark, root)
+
+
 # --- streams (run until caught up, then the written state is returned) -------------
 
 

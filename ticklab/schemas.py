@@ -6,6 +6,7 @@ drifting file fails loudly instead of changing a column's type.
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -75,6 +76,39 @@ WATCHLIST = StructType(
     ]
 )
 
+STATE_LOG = StructType(
+    [
+        StructField("entry_id", LongType()),
+        StructField("batch_id", LongType()),
+        StructField("state_table", StringType()),
+        StructField("id", LongType()),
+        StructField("asset", StringType()),
+        StructField("event_time", TimestampType()),
+        StructField("price_usd", DoubleType()),
+        StructField("window_size", IntegerType()),
+        StructField("moving_avg_usd", DoubleType()),
+        StructField("volatility", DoubleType()),
+        StructField("momentum", DoubleType()),
+        StructField("trend_label", StringType()),
+    ]
+)
+
+# Ticks with a time, and what the cleaning job found about each.
+TICK_OUTCOMES = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("asset", StringType()),
+        StructField("price_usd", DoubleType()),
+        StructField("observed_at", TimestampType()),
+        StructField("outcome", StringType()),
+    ]
+)
+
+CLEAN_TICKS = StructType([*TICK_OUTCOMES.fields[:4], StructField("day", DateType())])
+
+# Versions of a set of tables that is replaced as a whole.
+COMMITS = StructType([StructField("number", LongType()), StructField("folder", StringType())])
+
 CHECK_RESULT = StructType(
     [
         StructField("check_name", StringType()),
@@ -90,6 +124,7 @@ TABLES = {
     "trend_metrics": TREND_METRICS,
     "dq_check_results": DQ_CHECK_RESULTS,
     "watchlist": WATCHLIST,
+    "state_log": STATE_LOG,
 }
 
 # Columns each table requires to be non-NULL on write.
