@@ -17,14 +17,16 @@ import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as proto
-from tokenizers import Tokenizer
 
 from ticklab.llm.tables import BROADCAST_IDS, in_small_batches, written
 from ticklab.llm.words import spans, text_slices
@@ -36,7 +38,12 @@ RANGE = 1 << 16
 FAN = 16
 
 #: Bytes of text encoded in one go; each distinct word among them is encoded once.
-SLICE = 1 << 22
+SLICE = 1 << 23
+
+#: Splits of a text that byte-level merges don't cross.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_ASCII_SPACE = np.array([chr(b).isspace() for b in range(128)] + [False] * 128)
 
 LINKS = "array<struct<a_id:int,b_id:int>>"
 
@@ -57,12 +64,18 @@ def _vocabulary(encode: Callable[[list[str]], list[list[int]]], tokens: list[byt
 
 
 @dataclass
-class _ByteLevel:
-    tokenizer: Tokenizer
+class _Merges:
+    """Byte-level BPE; made anew in each task, as it can't be sent as it is."""
+
+    ranks: dict[bytes, int]
 
     def __call__(self, words: list[str]) -> list[list[int]]:
-        self.tokenizer.encode_special_tokens = True  # copies sent to tasks lose this setting
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        if not hasattr(self, "encoding"):
+            self.encoding = tiktoken.Encoding("words", pat_str=_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        return list(map(self.encoding.encode_ordinary, words))
+
+    def __getstate__(self) -> dict:
+        return {"ranks": self.ranks}
 
 
 @dataclass
@@ -74,14 +87,23 @@ class _Pieces:
 
 
 def byte_level_vocabulary(tokenizer_file: str) -> Vocabulary:
-    """A byte-level BPE tokenizer (tokenizer.json). Special tokens in a text are plain text."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    """A byte-level BPE tokenizer (tokenizer.json) that splits texts by the usual pattern.
+
+    Its tokens must be numbered in the order of its merges. Special tokens in a text are plain text.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"tokens of {tokenizer_file} aren't numbered in the order of its merges")
     # Such vocabularies write printable bytes as themselves and number the others from 256.
     shown = [b for b in range(256) if chr(b).isprintable() and b != 32]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-    names = {i: t for t, i in json.loads(tokenizer.to_str())["model"]["vocab"].items()}
-    tokens = [bytes(byte_of[c] for c in names.get(i, "")) for i in range(max(names) + 1)]
-    return _vocabulary(_ByteLevel(tokenizer), tokens)
+    ranks = {bytes(byte_of[c] for c in t): i for t, i in model["vocab"].items()}
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    return _vocabulary(_Merges(ranks), tokens)
 
 
 def piece_vocabulary(model_file: str) -> Vocabulary:
@@ -95,17 +117,23 @@ def piece_vocabulary(model_file: str) -> Vocabulary:
     return _vocabulary(_Pieces(sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())), tokens)
 
 
-def word_starts(data: np.ndarray) -> np.ndarray:
-    """Places of spaces that no white space precedes: there, both kinds of tokenizers begin a token.
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Starts of texts, and spaces that no white space precedes: there, both kinds of tokenizers begin a token.
 
-    A few characters that only share their first bytes with white space count as such.
+    All texts begin with a space. A few characters that only share their first bytes with white
+    space count as such.
     """
     at = np.flatnonzero(data == 32)
-    one, two, three = (np.where(at >= back, data[at - back], 32) for back in (1, 2, 3))
-    wide = (two == 0xC2) & ((one == 0x85) | (one == 0xA0))
-    for first, second in ((0xE1, 0x9A), (0xE2, 0x80), (0xE2, 0x81), (0xE3, 0x80)):
-        wide |= (three == first) & (two == second)
-    return at[~((one == 32) | ((one >= 9) & (one <= 13)) | ((one >= 28) & (one <= 31)) | wide)]
+    one, two, three = (data[np.maximum(at - back, 0)] for back in (1, 2, 3))
+    first = (one < 0x80) & ~_ASCII_SPACE[one]
+    wide = np.flatnonzero(one >= 0x80)
+    one, two, three = one[wide], two[wide], three[wide]
+    space = (two == 0xC2) & ((one == 0x85) | (one == 0xA0))
+    for lead, second in ((0xE1, 0x9A), (0xE2, 0x80), (0xE2, 0x81), (0xE3, 0x80)):
+        space |= (three == lead) & (two == second)
+    first[wide] = ~space
+    first[np.searchsorted(at, offsets[:-1][np.diff(offsets) > 0])] = True
+    return at[first]
 
 
 @dataclass
@@ -117,50 +145,57 @@ class Tokens:
     bounds: np.ndarray
 
 
-def tokenize(vocabularies: tuple[Vocabulary, ...], data: np.ndarray, offsets: np.ndarray) -> tuple[list[Tokens], np.ndarray]:
-    """Tokens of all texts of a slice by each vocabulary, and which texts they all spell rightly.
+@dataclass
+class Encoded:
+    """Texts as sequences of distinct words. Word w of them all is word `which[w]` and begins at `starts[w]`.
 
-    Texts that some tokenizer alters have no tokens.
+    `bounds` delimits the words of each text, and `tokens` holds those of the distinct words, one
+    word after another. Texts that some tokenizer alters are not `spelt` and have no words.
     """
-    starts = np.union1d(word_starts(data), offsets[:-1][np.diff(offsets) > 0])
-    edges = np.append(starts, len(data)).tolist()
-    whole = data.tobytes()
-    places: dict[bytes, int] = {}
-    which = np.fromiter((places.setdefault(whole[a:b], len(places)) for a, b in zip(edges, edges[1:])), np.int64, len(starts))
-    words = list(places)
-    texts = [w.decode() for w in words]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    letters, begins = np.frombuffer(b"".join(words), np.uint8), np.cumsum(lengths) - lengths
-    right = np.ones(len(words), dtype=bool)
-    encoded = []
+
+    which: np.ndarray
+    starts: np.ndarray
+    bounds: np.ndarray
+    spelt: np.ndarray
+    tokens: list[Tokens]
+
+
+def encode_words(vocabularies: tuple[Vocabulary, ...], data: np.ndarray, offsets: np.ndarray) -> Encoded:
+    """Encode each distinct word of a slice by each vocabulary."""
+    starts = word_starts(data, offsets)
+    edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+    words = pa.Array.from_buffers(pa.string(), len(starts), [None, edges, pa.py_buffer(data)]).dictionary_encode()
+    which, words = words.indices.to_numpy(), words.dictionary
+    lengths = pc.binary_length(words).to_numpy().astype(np.int64)
+    letters, begins = np.frombuffer(words.buffers()[2] or b"", np.uint8), np.cumsum(lengths) - lengths
+    texts = words.to_pylist()
+    right = np.ones(len(texts), dtype=bool)
+    tokens = []
     for vocabulary in vocabularies:
         lists = vocabulary.encode(texts) if texts else []
         counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        ids = np.fromiter((i for ids in lists for i in ids), np.int64, counts.sum())
+        ids = np.fromiter(chain.from_iterable(lists), np.int32, counts.sum())
         bounds = np.concatenate(([0], np.cumsum(counts)))
-        sizes = np.concatenate(([0], np.cumsum(vocabulary.sizes[ids])))[bounds]
-        right &= np.diff(sizes) == lengths
+        ends = np.cumsum(vocabulary.sizes[ids])
+        edges = np.concatenate(([0], ends))[bounds]
+        right &= np.diff(edges) == lengths
         same = np.flatnonzero(right)
         spelt = vocabulary.letters[spans(vocabulary.starts[ids], vocabulary.sizes[ids])]
-        wrong = spelt[spans(sizes[same], lengths[same])] != letters[spans(begins[same], lengths[same])]
+        wrong = spelt[spans(edges[same], lengths[same])] != letters[spans(begins[same], lengths[same])]
         right[same[np.searchsorted(np.cumsum(lengths[same]), np.flatnonzero(wrong), side="right")]] = False
-        encoded.append((ids, bounds[:-1], counts))
-    text = np.searchsorted(offsets, starts, side="right") - 1
+        tokens.append(Tokens(ids, ends + np.repeat(begins - edges[:-1], counts), bounds))
+    bounds = np.searchsorted(starts, offsets)
     spelt = np.ones(len(offsets) - 1, dtype=bool)
-    spelt[text[~right[which]]] = False
-    kept = spelt[text]
-    which, text, starts = which[kept], text[kept], starts[kept]
-    out = []
-    for (ids, begin, counts), vocabulary in zip(encoded, vocabularies):
-        ids = ids[spans(begin[which], counts[which])]
-        sizes = vocabulary.sizes[ids]
-        # Texts without tokens leave gaps, so ends are counted from the start of each word.
-        last = np.cumsum(counts[which])
-        inner = np.cumsum(sizes)
-        before = np.concatenate(([0], inner))[last - counts[which]]
-        ends = inner + np.repeat(starts - before, counts[which])
-        out.append(Tokens(ids, ends, np.concatenate(([0], last))[np.searchsorted(text, np.arange(len(offsets)))]))
-    return out, spelt
+    if not right.all():
+        text = np.repeat(np.arange(len(spelt)), np.diff(bounds))
+        spelt[text[~right[which]]] = False
+        kept = spelt[text]
+        which, starts, bounds = which[kept], starts[kept], np.concatenate(([0], np.cumsum(kept)))[bounds]
+        for t in tokens:  # words that are altered have no tokens
+            counts = np.where(right, np.diff(t.bounds), 0)
+            good = np.repeat(right, np.diff(t.bounds))
+            t.ids, t.ends, t.bounds = t.ids[good], t.ends[good], np.concatenate(([0], np.cumsum(counts)))
+    return Encoded(which, starts, bounds, spelt, tokens)
 
 
 def _numbers(n: int, kept: dict[int, tuple] = {}) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,7 +225,12 @@ def write_groups(a: np.ndarray, a_last: np.ndarray, b: np.ndarray, b_last: np.nd
 
 def _common(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which tokens end where one of the other kind does."""
-    return np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
+    if not len(a_ends) or not len(b_ends):
+        return np.zeros(len(a_ends), dtype=bool), np.zeros(len(b_ends), dtype=bool)
+    first, last = min(a_ends[0], b_ends[0]), max(a_ends[-1], b_ends[-1])
+    ends = np.zeros((2, last - first + 1), dtype=bool)
+    ends[0, a_ends - first] = ends[1, b_ends - first] = True
+    return ends[1, a_ends - first], ends[0, b_ends - first]
 
 
 def _link_lists(a: np.ndarray, b: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
@@ -205,16 +245,26 @@ def _align(vocabularies: tuple[Vocabulary, ...]):
         for batch in batches:
             keys = batch.select(batch.schema.names[:-1])
             for row, data, offsets in text_slices(batch.column(batch.num_columns - 1), SLICE):
-                (a, b), _ = tokenize(vocabularies, data, offsets)
+                # Words begin and end with common ends, so each distinct one is aligned once.
+                words = encode_words(vocabularies, data, offsets)
+                a, b = words.tokens
                 a_last, b_last = _common(a.ends, b.ends)
                 text, ends = write_groups(a.ids, a_last, b.ids, b_last)
                 groups = np.concatenate(([0], np.cumsum(b_last)))[b.bounds]
                 bounds = np.concatenate(([0], ends))[groups]
+
+                def per_text(bounds: np.ndarray) -> np.ndarray:
+                    """Where what the distinct words have from `bounds` on ends in each text, if laid out."""
+                    return np.concatenate(([0], np.cumsum(np.diff(bounds)[words.which])))[words.bounds]
+
+                text = text[spans(bounds[words.which], np.diff(bounds)[words.which])]
+                links = spans(groups[words.which], np.diff(groups)[words.which])
+                bounds = per_text(bounds)
                 final = bounds[1:][np.diff(bounds) > 0] - 1
                 text, bounds = np.delete(text, final), bounds - np.searchsorted(final, bounds)
                 strings = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(text))
-                columns = [pa.array(np.diff(t.bounds)) for t in (a, b)]
-                columns += [strings, _link_lists(a.ids[a_last], b.ids[b_last], groups)]
+                columns = [pa.array(np.diff(per_text(t.bounds))) for t in (a, b)]
+                columns += [strings, _link_lists(a.ids[a_last][links], b.ids[b_last][links], per_text(groups))]
                 part = keys.slice(row, len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, "n_a", "n_b", "groups", "links"])
 
@@ -291,6 +341,13 @@ def _row(row: int, place: int, value: Fragment) -> pa.Table:
     return pa.Table.from_pylist([{"row": row, "place": place, **vars(value)}], FRAGMENT)
 
 
+def _laid_out(words: Encoded, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and ends of all tokens of a single text in its order."""
+    counts = np.diff(tokens.bounds)[words.which]
+    at = spans(tokens.bounds[words.which], counts)
+    return tokens.ids[at], np.cumsum(np.diff(tokens.ends, prepend=0)[at])
+
+
 def _deal(vocabularies: tuple[Vocabulary, ...], size: int):
     """Tokenize pieces of documents and deal their tokens to the byte ranges that they end in."""
 
@@ -299,16 +356,17 @@ def _deal(vocabularies: tuple[Vocabulary, ...], size: int):
             for i in range(len(batch)):
                 row, start = batch.column("row")[i].as_py(), batch.column("start")[i].as_py()
                 data = np.frombuffer(batch.column("text")[i].as_buffer(), np.uint8)
-                tokens, spelt = tokenize(vocabularies, data, np.array([0, len(data)]))
-                places = [(t.ends + start - 1) // size for t in tokens]
+                words = encode_words(vocabularies, data, np.array([0, len(data)]))
+                tokens = [_laid_out(words, t) for t in words.tokens]
                 out = {"row": [], "place": [], "spelt": [], "a": [], "a_ends": [], "b": [], "b_ends": []}
                 for place in range(start // size, (start + len(data) - 1) // size + 1):
                     out["row"].append(row)
                     out["place"].append(place)
-                    out["spelt"].append(bool(spelt[0]))
-                    for name, t, at in zip("ab", tokens, places):
-                        out[name].append(t.ids[at == place])
-                        out[f"{name}_ends"].append(t.ends[at == place] + start)
+                    out["spelt"].append(bool(words.spelt[0]))
+                    for name, (ids, ends) in zip("ab", tokens):
+                        here = (ends + start - 1) // size == place
+                        out[name].append(ids[here])
+                        out[f"{name}_ends"].append(ends[here] + start)
                 yield pa.RecordBatch.from_pydict(out, _DEALT)
 
     return run
