@@ -38,7 +38,7 @@ RANGE = 1 << 16
 FAN = 16
 
 #: Bytes of text encoded in one go; each distinct word among them is encoded once.
-SLICE = 1 << 23
+SLICE = 1 << 21
 
 #: Splits of a text that byte-level merges don't cross.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
