@@ -14,10 +14,10 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticklab.llm.tables import in_small_batches
+from ticklab.llm.tables import in_small_batches, written
 
 ASSIGN, ACCESS, HEX, GUESS = "assign", "access", "hex", "guess"
 KINDS = (ASSIGN, ACCESS, HEX, GUESS)
@@ -154,11 +154,16 @@ def hard_values(text: str, ranks: dict[str, int], known: list[tuple[int, int, st
 def common_words(docs: DataFrame, words: int = DICTIONARY_WORDS) -> dict[str, int]:
     """The most common words of all texts with their ranks from 1; ties by spelling.
 
-    Words directly behind a colon or an equals sign don't count, as they may be values.
+    There are `words` at most: of equally common words, either all are taken or none. Words directly
+    behind a colon or an equals sign don't count, as they may be values.
     """
     word = r"""(?<![\p{L}\p{N}_@$]|[:=]|[:=]["' ]|[:=] ["'])\p{L}{3,24}(?![\p{L}\p{N}_@$])"""
     found = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(word), F.lit(0))).alias("word"))
-    top = found.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(words)
+    counts = written(found.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    # One row for each number of occurrences: few, however many words there are.
+    taken = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("words", F.sum("words").over(Window.orderBy(F.desc("n"))))
+    least = taken.where(F.col("words") <= words).agg(F.min("n")).first()[0]
+    top = counts.where(F.col("n") >= F.lit(least)).orderBy(F.desc("n"), "word")
     return {r["word"]: i for i, r in enumerate(top.collect(), 1)}
 
 
