@@ -1,6 +1,7 @@
 """Web archives, main text and URL filter. All pages are made up for the test."""
 
 import hashlib
+from html.parser import HTMLParser
 
 import pytest
 
@@ -97,6 +98,63 @@ def test_wrappers_of_the_main_text_keep_it(page, text):
     assert main_text(page) == text
 
 
+POLISH = "Miasto leży nad rzeką, a jego mieszkańcy od dawna opowiadają sobie wiele różnych historii o dawnych czasach."
+CHINESE = "这座城市的历史很长，住在那里的人们用许多不同的方式讲述它的故事。"
+INGREDIENTS = "200 g flour, 2 eggs, 1 pinch salt, 300 ml milk, 50 g butter, 3 apples, 1 lemon, 20 g sugar"
+MENU = "<ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul>"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"{MENU}<p>{POLISH}</p><p>Koniec.</p>", f"{POLISH}\n\nKoniec."),
+        (f"{MENU}<p>{CHINESE}</p>", CHINESE),
+        (f"{MENU}<p>{INGREDIENTS}</p>", INGREDIENTS),
+        (f"{MENU}<p>{ARTICLE}</p><p>{INGREDIENTS}</p>", f"{ARTICLE}\n\n{INGREDIENTS}"),
+        (f"<div class=cookies>{ARTICLE}</div>{MENU}<p>{POLISH}</p>", POLISH),
+        (f"{WIDGET}<p>{POLISH}</p></div>{WIDGET}<p>{CHINESE}</p></div>", f"{POLISH}\n\n{CHINESE}"),
+        (f"<article><p>{ARTICLE}</p><p><a href=x>See the other story</a></p><p>{ARTICLE}</p><p><a href=y>Next story</a></p></article>", f"{ARTICLE}\n\nSee the other story\n\n{ARTICLE}"),
+        (f"<p>{ARTICLE}</p><ol class=commentlist><li>{ARTICLE}</ol><div id=usercomments><p>{ARTICLE}</div>", ARTICLE),
+        (f"<p>{ARTICLE}</p><div hidden><p>{ARTICLE}</p></div><p class='not hidden'>{ARTICLE}</p>", f"{ARTICLE}\n\n{ARTICLE}"),
+    ],
+)
+def test_main_text_in_any_language_without_comments_or_hidden_parts(page, text):
+    assert main_text(page) == text
+
+
+class ArticleReader(HTMLParser):
+    """The blocks of a page's article, read by the standard library's parser."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.blocks, self.inside = [""], False
+
+    def handle_starttag(self, tag, attributes):
+        self.inside |= tag == "article"
+        if tag in ("p", "h1", "h2", "ul", "li", "table", "tr", "td", "div"):
+            self.blocks.append("")
+        elif tag == "br":
+            self.handle_data(" ")
+
+    def handle_endtag(self, tag):
+        self.inside &= tag != "article"
+        if tag in ("p", "h1", "h2", "ul", "li", "table", "tr", "td", "div"):
+            self.blocks.append("")
+
+    def handle_data(self, data):
+        if self.inside:
+            self.blocks[-1] += data
+
+
+def test_texts_equal_those_of_another_parser(spark, sf01):
+    got = {r.page_id: r.text for r in page_texts(spark, sf01).collect()}
+    for page in spark.read.parquet(f"{sf01}/pages.parquet").where("html LIKE '%<article>%'").collect():
+        reader = ArticleReader()
+        reader.feed(page.html)
+        reader.close()
+        assert got[page.page_id] == "\n\n".join(" ".join(b.split()) for b in reader.blocks if b.strip()), page.page_id
+
+
 def test_all_pages_have_text(spark, sf001):
     rows = page_texts(spark, sf001).collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/pages.parquet").count()

@@ -34,6 +34,10 @@ MAX_LINK_DENSITY = 0.4
 #: Longer blocks with this share of stop words are running text; shorter ones depend on their neighbours.
 MIN_STOP_DENSITY, SHORT_WORDS = 0.15, 12
 
+#: What counts as a word: what white space separates, and each character of scripts that don't use it
+#: (Thai, Lao, Burmese, Khmer, Japanese and Chinese).
+_WORD = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]|[^\s\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]+")
+
 #: Elements whose content is raw text, which only their end tag ends, and others whose content is no text of the page.
 _RAW = "script style title noscript iframe textarea".split()
 _HIDDEN = frozenset("template svg object canvas select button audio video math datalist".split())
@@ -47,16 +51,20 @@ _BLOCKS = frozenset(
 _AROUND = frozenset("nav aside footer menu dialog".split())
 _CLOSED_BY_NEXT = frozenset("option p li dt dd td th tr".split())
 
+#: Names of readers' comments.
+_COMMENTS = r"(?:blog|page|post|reader|user)?comments?(?:area|block|body|box|form|list|section|thread|wrap\w*)?"
+
 #: Words in class, id and role that hint at what surrounds an article.
 _AROUND_NAMES = re.compile(
-    r"(?<!\bwith)(?<!\bhas)(?<!\bno)(?:^|[\s_-])(?:ad|ads|advert\w*|adbox|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
+    r"(?<!\bwith)(?<!\bhas)(?<!\bno)(?:^|[\s_-])(?:ad|ads|advert\w*|adbox|banner|breadcrumbs?|" + _COMMENTS + r"|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|"
     r"signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
 #: Those of them that name texts of others than the page's author, however long these are.
-_FOREIGN_NAMES = re.compile(r"ads?|advert.*|adbox|comments?|consent|cookies?|disqus|gdpr|modal|newsletter|notices?|popup|promo.*|related|replies|signup|sponsor.*|subscribe")
+_FOREIGN_NAMES = re.compile(r"ads?|advert.*|adbox|" + _COMMENTS + r"|consent|cookies?|disqus|gdpr|modal|newsletter|notices?|popup|promo.*|related|replies|signup|sponsor.*|subscribe")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_HIDDEN_ATTRIBUTE = re.compile(r"""(?:"[^"]*"|'[^']*'|[^"'])*?\shidden(?=[\s=/]|$)""", re.I)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(_RAW) + r")(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^"'>])*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)""",
@@ -74,9 +82,19 @@ class Block:
     hints: tuple[tuple[int, str], ...] = ()
     good: bool | None = None
 
-    def is_running_text(self) -> bool:
+    def is_long(self) -> bool:
+        """Whether the block has enough words to be judged by itself, and few of them are links."""
+        return self.link_density <= MAX_LINK_DENSITY and len(_WORD.findall(self.text)) > SHORT_WORDS
+
+    def has_stop_words(self) -> bool:
         words = [w.strip(".,;:!?()\"'«»“”").lower() for w in self.text.split()]
-        return self.link_density <= MAX_LINK_DENSITY and len(words) > SHORT_WORDS and sum(w in STOP_WORDS for w in words) >= MIN_STOP_DENSITY * len(words)
+        return sum(w in STOP_WORDS for w in words) >= MIN_STOP_DENSITY * len(words)
+
+
+def running_text(blocks: list[Block]) -> list[Block]:
+    """The long blocks with stop words; all long ones if none has any, as in other languages."""
+    long = [b for b in blocks if b.is_long()]
+    return [b for b in long if b.has_stop_words()] or long
 
 
 def _weigh_hints(blocks: list[Block], wrappers: set[int]) -> None:
@@ -88,15 +106,20 @@ def _weigh_hints(blocks: list[Block], wrappers: set[int]) -> None:
     """
     for block in blocks:
         block.hints = tuple(h for h in block.hints if h[0] not in wrappers)
-    running = [b for b in blocks if not b.around and not any(_FOREIGN_NAMES.fullmatch(name) for _, name in b.hints) and b.is_running_text()]
+    running = running_text([b for b in blocks if not b.around and not any(_FOREIGN_NAMES.fullmatch(name) for _, name in b.hints)])
     half = sum(len(b.text) for b in running) / 2
-    for key in (lambda hint: hint[0], lambda hint: hint[1]):
-        sizes = Counter()
-        for block in running:
-            for hint in set(map(key, block.hints)):
-                sizes[hint] += len(block.text)
-        for block in blocks:
-            block.hints = tuple(h for h in block.hints if sizes[key(h)] <= half)
+    sizes = Counter()
+    for block in running:
+        for part in {part for hint in block.hints for part in hint}:
+            sizes[part] += len(block.text)
+
+    def wraps(hints: tuple[tuple[int, str], ...], i: int) -> bool:
+        """Whether the element, or it and others of its name that don't hold it, has most of the running text."""
+        number, name = hints[i]
+        return max(sizes[number], sizes[name] - max((sizes[n] for n, other in hints[:i] if other == name), default=0)) > half
+
+    for block in blocks:
+        block.hints = tuple(h for i, h in enumerate(block.hints) if not wraps(block.hints, i))
     for block in blocks:
         block.around = block.around or bool(block.hints)
 
@@ -188,7 +211,7 @@ def text_blocks(page: str) -> list[Block]:
                 if tag in ("article", "main", "h1") and not own and not around and tag not in seen:
                     seen.add(tag)
                     wrappers.update(number for number, _ in hints)
-                apart = tag in _AROUND or (tag == "header" and not in_article)
+                apart = tag in _AROUND or (tag == "header" and not in_article) or bool(_HIDDEN_ATTRIBUTE.match(token["attributes"]))
                 if apart or own or tag in ("article", "main"):
                     sections += 1
                     section = sections
@@ -203,16 +226,20 @@ def text_blocks(page: str) -> list[Block]:
 def classify(blocks: list[Block]) -> None:
     """Mark blocks as main text or not.
 
-    The first pass decides by place, link density, length and stop words. Blocks that it
-    leaves open take the label of the nearest decided block, one of their own section if
-    there is any; at equal distance main text wins. Open blocks of an article or page in
-    which nothing is decided are main text.
+    The first pass decides by place, link density, length and stop words. Long blocks without stop
+    words, such as lists, are main text too if their section holds running text or is an article,
+    or if the page has no other running text. Short blocks are left open. They take the label of the
+    nearest decided block, one of their own section if there is any; at equal distance main text
+    wins. Open blocks of an article or page in which nothing is decided are main text. Links between
+    main texts of one article belong to it.
     """
+    inside = [b for b in blocks if not b.around]
+    sections = {b.section for b in running_text(inside)}
     for block in blocks:
         if block.around or block.link_density > MAX_LINK_DENSITY:
             block.good = False
-        elif block.is_running_text():
-            block.good = True
+        elif block.is_long():
+            block.good = block.in_article or block.section in sections
     decided = [(i, b.section, b.good) for i, b in enumerate(blocks) if b.good is not None]
     by_section: dict[int, list[tuple[int, bool]]] = {}
     for i, section, good in decided:
@@ -222,6 +249,21 @@ def classify(blocks: list[Block]) -> None:
         if block.good is None:
             near = by_section.get(block.section) or ([] if block.in_article else everywhere)
             block.good = _nearest(near, i)
+    _keep_links_between(inside)
+
+
+def _keep_links_between(blocks: list[Block]) -> None:
+    """Mark blocks of links as main text where main text of the same article stands before and after them."""
+    before: Block | None = None
+    links: list[Block] = []
+    for block in blocks:
+        if block.link_density > MAX_LINK_DENSITY:
+            links.append(block)
+            continue
+        if before and before.good and block.good and before.section == block.section:
+            for link in links:
+                link.good = link.in_article and link.section == block.section
+        before, links = block, []
 
 
 def _nearest(decided: list[tuple[int, bool]], i: int) -> bool:
