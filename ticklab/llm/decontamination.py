@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklab.llm.tables import in_small_batches, join_ids, written
@@ -18,6 +18,15 @@ from ticklab.llm.words import PUNCTUATION, find_words, shingle_hashes, text_slic
 #: Shortest tile, in words.
 MIN_MATCH = 5
 
+#: Items of fewer words say too little to be looked for within longer texts.
+SHORTEST_ITEM = 3
+
+#: Scripts without spaces between words; each of their characters counts as a word.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+#: Characters beyond ASCII that are no letters, digits or marks: white space, punctuation and signs.
+_WIDE_SEPARATORS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]+"
+
 #: Part of an item's words that tiles must cover for the document to count as contaminated.
 COVERAGE = 0.5
 
@@ -28,25 +37,28 @@ FILTER_BITS = 1 << 23
 _MULTIPLIER = np.uint64(0x2127599BF4325C37)
 
 
-def _runs(batches, size: int, wanted: np.ndarray | None):
-    """Rows (id, position, run) for the word runs of each text, or for those in the filter."""
+def _runs(batches, sizes: list[int], wanted: np.ndarray | None):
+    """Rows (id, position, run, n_words) for the word runs of each text, or for those in the filter.
+
+    A text with fewer words than a size has one run of that size, all of its words.
+    """
     for batch in batches:
         for row, data, offsets in text_slices(batch.column(1)):
             words = find_words(data, offsets, PUNCTUATION)
-            runs, first = shingle_hashes(words, size)
-            if wanted is not None:
-                bit = runs % np.uint64(FILTER_BITS)
-                hit = wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
-                runs, first = runs[hit], first[hit]
-            text = words.text[first]
-            yield pa.RecordBatch.from_arrays(
-                [
+            for size in sizes:
+                runs, first = shingle_hashes(words, size)
+                if wanted is not None:
+                    bit = runs % np.uint64(FILTER_BITS)
+                    hit = wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+                    runs, first = runs[hit], first[hit]
+                text = words.text[first]
+                columns = [
                     batch.column(0).take(pa.array(text + row)),
                     pa.array(first - words.bounds[text]),
                     pa.array(runs.view(np.int64)),
-                ],
-                ["id", "position", "run"],
-            )
+                    pa.array(np.diff(words.bounds)[text]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "position", "run", "n_words"])
 
 
 def _filter(runs: DataFrame) -> np.ndarray:
@@ -137,8 +149,30 @@ def _tile_pairs(min_match: int):
     return run
 
 
-def _lower(frame: DataFrame, key: str) -> DataFrame:
-    return frame.select(F.col(key).cast("long").alias("id"), F.lower("text").alias("text")).where("id is not null")
+def _normal(frame: DataFrame, key: str) -> DataFrame:
+    """id and text in lower case, in which spaces part all words."""
+    text = F.regexp_replace(F.regexp_replace(F.lower("text"), _WIDE_SEPARATORS, " "), f"({_UNSPACED})", " $1 ")
+    return frame.select(F.col(key).cast("long").alias("id"), text.alias("text")).where("id is not null")
+
+
+def candidate_pairs(seeds: DataFrame, item_runs: DataFrame, coverage: float, min_match: int) -> DataFrame:
+    """Pairs (doc_id, item_id) with enough runs in common for tiles to reach the coverage.
+
+    seeds holds the runs of documents (doc_id, run), item_runs those of items (item_id, position,
+    run, n_words). If a document must share t of an item's n runs, it shares one of the n - t + 1
+    rarest. So documents and items meet on rare runs only, and the other runs, however common, are
+    counted just for the pairs found.
+    """
+    needed = F.greatest(F.lit(1), F.ceil(F.col("n_words") * coverage / min_match))
+    item = Window.partitionBy("item_id")
+    known = item_runs.join(seeds.groupBy("run").agg(F.count("*").alias("documents")), "run", "left")
+    rarest = F.row_number().over(item.orderBy(F.col("documents").asc_nulls_first(), "position"))
+    ranked = known.select("item_id", "run", "documents", rarest.alias("rarest"), (F.count("*").over(item) - needed + 1).alias("enough"))
+    rare = ranked.where((F.col("rarest") <= F.col("enough")) & F.col("documents").isNotNull()).select("item_id", "run").distinct()
+    found = seeds.join(rare, "run").select("doc_id", "item_id").distinct()
+    shared = found.join(item_runs, "item_id").join(seeds, ["doc_id", "run"], "left_semi")
+    counts = shared.groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"), F.first(needed).alias("needed"))
+    return counts.where("shared >= needed").select("doc_id", "item_id")
 
 
 def contaminated(
@@ -150,31 +184,25 @@ def contaminated(
     """Find documents that hold benchmark items, whole or cut up and reordered.
 
     docs has doc_id and text, benchmark item_id and text. Words are runs of letters and
-    digits in lower case; punctuation and white space don't count. Returns a row for each
-    document and item of which tiles of `min_match` words or more cover at least the part
-    `coverage`: doc_id, item_id, coverage and tiles (positions and lengths in words).
-
-    An item of fewer than `min_match` words is found only in documents that consist of just
-    its words. Null and empty texts match nothing. Rows that repeat an id with the same text
-    count once; rows with a null id are left out.
+    digits in lower case, and single characters in scripts without spaces; punctuation and white
+    space don't count. Returns a row for each document and item of which tiles of `min_match` words
+    or more cover at least the part `coverage`: doc_id, item_id, coverage and tiles (positions and
+    lengths in words).
+
+    An item of fewer than `min_match` words is found where all of it stands in one piece, one of
+    fewer than SHORTEST_ITEM only in documents that consist of just its words. Null and empty
+    texts match nothing. Rows that repeat an id with the same text count once; rows with a null id
+    are left out.
     """
-    texts, items = in_small_batches(_lower(docs, "doc_id")), _lower(benchmark, "item_id").distinct()
-    schema = "id long, position long, run long"
-    item_runs = written(items.mapInArrow(lambda b: _runs(b, min_match, None), schema), "item-runs")
-    sizes = item_runs.groupBy("id").agg((F.max("position") + min_match).alias("n_words"))
+    texts, items = in_small_batches(_normal(docs, "doc_id")), _normal(benchmark, "item_id").distinct()
+    schema = "id long, position long, run long, n_words long"
+    item_runs = written(items.mapInArrow(lambda b: _runs(b, [min_match], None), schema), "item-runs")
+    short = item_runs.where(F.col("n_words").between(SHORTEST_ITEM, min_match - 1)).select("n_words").distinct()
+    sizes = [min_match, *(r["n_words"] for r in short.collect())]
     wanted = _filter(item_runs)
-    seeds = texts.mapInArrow(lambda b: _runs(b, min_match, wanted), schema).select(F.col("id").alias("doc_id"), "run")
-    pairs = (
-        seeds.join(item_runs.withColumnRenamed("id", "item_id"), "run")
-        .select("doc_id", "item_id", "position")
-        .distinct()
-        .groupBy("doc_id", "item_id")
-        .count()
-        .join(sizes.withColumnRenamed("id", "item_id"), "item_id")
-        .where(F.col("count") * min_match >= coverage * F.col("n_words"))
-        .select("doc_id", "item_id")
-    )
-    pairs = written(pairs, "candidate-pairs")
+    seeds = texts.mapInArrow(lambda b: _runs(b, sizes, wanted), schema).select(F.col("id").alias("doc_id"), "run")
+    seeds = written(seeds.distinct(), "seeds")
+    pairs = written(candidate_pairs(seeds, item_runs.withColumnRenamed("id", "item_id"), coverage, min_match), "candidate-pairs")
     ids = written(pairs.select(F.col("doc_id").alias("id")).distinct(), "candidate-documents")
     hit = join_ids(texts, ids, "id", "left_semi").distinct().withColumnRenamed("id", "doc_id")
     both = pairs.join(hit, "doc_id").join(items.select(F.col("id").alias("item_id"), F.col("text").alias("item_text")), "item_id")
