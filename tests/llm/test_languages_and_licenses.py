@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ticklab.llm.languages import document_languages, fit_languages, marginals, predict_languages
+from ticklab.llm.languages import document_languages, fit_languages, marginals, pair_marginals, predict_languages
 from ticklab.llm.licenses import TEXTS, license_notices, winnow
 
 
@@ -21,14 +21,18 @@ def test_held_out_accuracy(spark, sf01):
 def test_marginals_equal_a_sum_over_all_labellings():
     rng = np.random.default_rng(1)
     scores, moves = rng.normal(size=(5, 3)), rng.normal(size=(3, 3))
-    want = np.zeros((5, 3))
+    want, pairs = np.zeros((5, 3)), np.zeros((5, 3, 3))
     for begin, end in ((0, 4), (4, 5)):
         for labels in np.ndindex(*[3] * (end - begin)):
             weight = np.exp(sum(scores[begin + i, y] for i, y in enumerate(labels)) + sum(moves[a, b] for a, b in zip(labels, labels[1:])))
             for i, y in enumerate(labels):
                 want[begin + i, y] += weight
+                if i:
+                    pairs[begin + i, labels[i - 1], y] += weight
     want /= want.sum(axis=1, keepdims=True)
     assert np.allclose(marginals(scores, moves, np.array([0, 4, 4, 5])), want)
+    inner, got = pair_marginals(scores, moves, np.array([0, 4, 4, 5]))
+    assert inner.tolist() == [1, 2, 3] and np.allclose(got, pairs[inner] / pairs[inner].sum(axis=(1, 2), keepdims=True))
 
 
 def test_odd_texts_have_a_defined_language(spark):

@@ -69,8 +69,8 @@ class Field:
     transition: np.ndarray
 
 
-def marginals(scores: np.ndarray, transition: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Probability of each language for each word, by the forward-backward algorithm.
+def forward_backward(scores: np.ndarray, transition: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of each language for each word, by the words up to it and by those after it.
 
     Sequences are runs of rows of `scores`, delimited by `bounds`, and advance together.
     """
@@ -91,16 +91,33 @@ def marginals(scores: np.ndarray, transition: np.ndarray, bounds: np.ndarray) ->
             state = potential[rows]
         state /= state.sum(axis=1, keepdims=True)
         forward[rows] = state
+    backward = np.ones_like(forward)
     back = np.ones((len(lengths), scores.shape[1]), dtype=scores.dtype)
     for t in range(steps - 2, -1, -1):
         n = active[t + 1]
         rows = begins[:n] + t + 1
         state = (potential[rows] * back[:n]) @ move.T
         back[:n] = state / state.sum(axis=1, keepdims=True)
-        forward[rows - 1] *= back[:n]
+        backward[rows - 1] = back[:n]
+    return forward, backward
+
+
+def marginals(scores: np.ndarray, transition: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Probability of each language for each word, given all words of its sequence."""
+    forward, backward = forward_backward(scores, transition, bounds)
+    forward *= backward
     return forward / forward.sum(axis=1, keepdims=True)
 
 
+def pair_marginals(scores: np.ndarray, transition: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words that follow another one of their sequence, and the probability of each pair of languages there."""
+    forward, backward = forward_backward(scores, transition, bounds)
+    inner = np.setdiff1d(np.arange(len(scores)), bounds[:-1])
+    after = np.exp(scores[inner] - scores[inner].max(axis=1, keepdims=True)) * backward[inner]
+    pairs = forward[inner - 1][:, :, None] * np.exp(transition)[None] * after[:, None, :]
+    return inner, pairs / pairs.sum(axis=(1, 2), keepdims=True)
+
+
 def _fit(texts: list[str], labels: list[str], epochs: int = 4, batch: int = 96, rate: float = 0.15) -> Field:
     """Fit a field on runs of words in known languages, spliced into mixed sequences."""
     languages = sorted(set(labels))
@@ -144,11 +161,8 @@ def _fit(texts: list[str], labels: list[str], epochs: int = 4, batch: int = 96,
         step -= 1e-4 * emission
         seen_e += step**2
         emission += (rate * step / np.sqrt(seen_e)).astype(np.float32)
-        inner = np.flatnonzero(np.arange(len(words)) % _SEQUENCE)
-        # Expected moves: the chance of each pair of languages, given both words' surroundings.
-        pair = expected[inner - 1][:, :, None] * np.exp(transition)[None] * expected[inner][:, None, :]
-        pair /= pair.sum(axis=(1, 2), keepdims=True)
-        step = (wanted[inner - 1].T @ wanted[inner] - pair.sum(axis=0)) / batch
+        inner, pairs = pair_marginals(scores, transition, rows_of)
+        step = (wanted[inner - 1].T @ wanted[inner] - pairs.sum(axis=0)) / batch
         seen_t += step**2
         transition += (rate * step / np.sqrt(seen_t)).astype(np.float32)
     return Field(languages, emission, transition)
