@@ -21,33 +21,41 @@ from ticklab.llm.tables import join_ids, written
 MIN_LANGUAGE_SHARE = 0.3
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents other than those listed; rows without a doc_id stay."""
-    return join_ids(docs, written(ids.select(F.col("doc_id").cast("long")).distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+#: Numbers the rows of a stage's documents, as their ids may be repeated or missing.
+ROW = "_row_number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _without(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Numbered rows other than those listed by the one column of `numbers`."""
+    dropped = written(numbers.toDF(ROW).distinct(), "dropped")
+    return join_ids(rows, dropped, ROW, "left_anti").drop(ROW)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those in no recognisable language."""
-    found = predict_languages(docs, fit_languages(docs))
-    return _without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SHARE)))
+    rows = _numbered(docs)
+    found = predict_languages(rows.withColumn("doc_id", F.col(ROW)), fit_languages(docs))
+    return _without(rows, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SHARE)).select("doc_id"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates, that with the smallest id.
-
-    Rows are told apart by numbers of their own, as ids may be repeated or missing.
-    """
-    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = written(near_duplicates(rows, id_column="row").select(F.col("doc_id").alias("row"), "component_id"), "groups")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
-    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first)
-    dropped = written(groups.select("row").join(kept.select("row"), "row", "left_anti"), "dropped")
-    return join_ids(rows, dropped, "row", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, that with the smallest id."""
+    rows = _numbered(docs)
+    groups = written(near_duplicates(rows, id_column=ROW).select(F.col("doc_id").alias(ROW), "component_id"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW)
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first)
+    return _without(rows, groups.select(ROW).join(kept.select(ROW), ROW, "left_anti"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = _numbered(docs)
+    found = contaminated(rows.withColumn("doc_id", F.col(ROW)), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(rows, found.select("doc_id"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
