@@ -1,5 +1,7 @@
 """The corpus pipeline from end to end."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -29,3 +31,25 @@ def test_one_row_of_each_group_stays(spark, sf001):
 def test_run_encodes_what_is_kept(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001).collect()
     assert len(rows) == len({r.doc_id for r in rows}) > 0 and all(r.token_ids for r in rows)
+
+
+def test_stages_drop_rows_rather_than_ids_and_keep_other_columns(spark, sf001):
+    """The rows are made up: bad and good texts share an id or have none."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").first().text
+    made_up = [(1001, "12 34"), (1001, "the people of the town told the story of the river"), (None, "!!"), (None, "and the river was in the story of the people")]
+    bad = [(1002, item), (1002, "there was a town and it had a river with the people"), (None, item)]
+    rows = spark.createDataFrame([(i, t, "en", "test", len(t)) for i, t in made_up + bad], docs.schema)
+    kept = docs.union(rows).withColumn("row", F.lit("mine"))
+    good = {made_up[1][1], made_up[3][1], bad[1][1]}
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, sf001)
+    texts = {r.text for r in kept.where("row = 'mine' and source = 'test'").collect()}
+    assert texts == good
+
+
+def test_stages_of_an_empty_table(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs_or_ids = stage(spark, docs, sf001)
+        assert docs_or_ids.isEmpty()
