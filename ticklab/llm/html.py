@@ -7,6 +7,8 @@ import re
 from bisect import bisect
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -82,10 +84,12 @@ class Block:
     hints: tuple[tuple[int, str], ...] = ()
     good: bool | None = None
 
+    @cached_property
     def is_long(self) -> bool:
         """Whether the block has enough words to be judged by itself, and few of them are links."""
-        return self.link_density <= MAX_LINK_DENSITY and len(_WORD.findall(self.text)) > SHORT_WORDS
+        return self.link_density <= MAX_LINK_DENSITY and next(islice(_WORD.finditer(self.text), SHORT_WORDS, None), None) is not None
 
+    @cached_property
     def has_stop_words(self) -> bool:
         words = [w.strip(".,;:!?()\"'«»“”").lower() for w in self.text.split()]
         return sum(w in STOP_WORDS for w in words) >= MIN_STOP_DENSITY * len(words)
@@ -93,8 +97,8 @@ class Block:
 
 def running_text(blocks: list[Block]) -> list[Block]:
     """The long blocks with stop words; all long ones if none has any, as in other languages."""
-    long = [b for b in blocks if b.is_long()]
-    return [b for b in long if b.has_stop_words()] or long
+    long = [b for b in blocks if b.is_long]
+    return [b for b in long if b.has_stop_words] or long
 
 
 def _weigh_hints(blocks: list[Block], wrappers: set[int]) -> None:
@@ -238,7 +242,7 @@ def classify(blocks: list[Block]) -> None:
     for block in blocks:
         if block.around or block.link_density > MAX_LINK_DENSITY:
             block.good = False
-        elif block.is_long():
+        elif block.is_long:
             block.good = block.in_article or block.section in sections
     decided = [(i, b.section, b.good) for i, b in enumerate(blocks) if b.good is not None]
     by_section: dict[int, list[tuple[int, bool]]] = {}
