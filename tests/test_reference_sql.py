@@ -4,10 +4,11 @@ import pytest
 
 import support
 from ticklab import queries as q
-from ticklab.operators import backtest, cleaning, correlation, dedup, incidents, quality, summaries, views
+from ticklab.operators import backtest, cleaning, correlation, dedup, episodes, incidents, market, quality, summaries, views
 from ticklab.operators import quotes
-from ticklab.plans import state_log_job, trend_job
+from ticklab.plans import report, state_log_job, trend_job
 from ticklab.sources import tables, warehouse
+from ticklab.streaming import outages
 from ticklab.streaming import ticks as stream_ticks
 from ticklab.operators import trends
 
@@ -63,6 +64,10 @@ CASES = {
     "check_incidents": incidents.CHECK_INCIDENTS_SQL,
     "asset_correlation": correlation.ASSET_CORRELATION_SQL,
     "trend_state_compaction": state_log_job.STATE_COMPACTION_SQL,
+    "trend_episodes": episodes.TREND_EPISODES_SQL,
+    "market_index": market.MARKET_INDEX_SQL,
+    "report_archive": report.REPORT_ARCHIVE_SQL,
+    "feed_outages": outages.FEED_OUTAGES_SQL,
 }
 
 # Results whose order is part of the answer.

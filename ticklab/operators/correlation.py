@@ -16,13 +16,18 @@ from ticklab.operators.quotes import watched_array
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+def hourly_prices(clean: DataFrame) -> DataFrame:
+    """``asset, hour, price``: the last price of each hour with ticks; ``hour`` counts from 1970."""
+    hour = F.floor(F.unix_micros("observed_at") / F.lit(_MICROS_PER_HOUR)).alias("hour")
+    return clean.groupBy("asset", hour).agg(F.max_by("price_usd", "observed_at").alias("price"))
+
+
 def hourly_returns(clean: DataFrame) -> DataFrame:
     """``asset, hour, change``: the logarithm of each hour's last price over that of the hour before.
 
-    ``hour`` counts from 1970. Hours that directly follow one without ticks have no return.
+    Hours that directly follow one without ticks have no return.
     """
-    hour = F.floor(F.unix_micros("observed_at") / F.lit(_MICROS_PER_HOUR)).alias("hour")
-    prices = clean.groupBy("asset", hour).agg(F.max_by("price_usd", "observed_at").alias("price"))
+    prices = hourly_prices(clean)
     order = Window.partitionBy("asset").orderBy("hour")
     before = F.when(F.lag("hour").over(order) == F.col("hour") - 1, F.lag("price").over(order))
     return prices.select("asset", "hour", F.ln(F.col("price") / before).alias("change")).where(F.col("change").isNotNull())

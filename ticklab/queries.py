@@ -17,10 +17,13 @@ from ticklab.operators import asof as A
 from ticklab.operators import backtest as B
 from ticklab.operators import correlation as C
 from ticklab.operators import dedup as D
+from ticklab.operators import episodes as E
 from ticklab.operators import forecast as FC
 from ticklab.operators import incidents as IN
+from ticklab.operators import market as M
 from ticklab.operators import quality as Q
 from ticklab.operators import quotes as P
+from ticklab.operators import smoothing as SM
 from ticklab.operators import summaries as S
 from ticklab.operators import trends as T
 from ticklab.operators import views as V
@@ -29,6 +32,7 @@ from ticklab.plans import cleaning_job as KJ
 from ticklab.plans import daily_job as DJ
 from ticklab.plans import ingest_job as IJ
 from ticklab.plans import report as RJ
+from ticklab.plans import sketch_job as KL
 from ticklab.plans import state_log_job as LJ
 from ticklab.plans import trend_job as TJ
 from ticklab.session import configure, run_dir
@@ -36,6 +40,7 @@ from ticklab.sources import tables
 from ticklab.sources import warehouse as W
 from ticklab.streaming import common as SC
 from ticklab.streaming import ingest as SI
+from ticklab.streaming import outages as SO
 from ticklab.streaming import ticks as ST
 from ticklab.streaming import trends as STR
 
@@ -499,14 +504,54 @@ def tick_cleaning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.unionByName(KJ.read_quarantine(spark, root))
 
 
-def asset_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Correlation of hourly returns for every pair of watched assets, from cleaned ticks."""
+def _watched_clean_ticks(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean ticks of watched assets, and the watchlist."""
     configure(spark)
     watchlist = tables.watchlist(spark, tables_dir)
     root = run_dir(spark, "clean_ticks")
     watched = tables.raw_prices(spark, tables_dir).join(P.watched_assets(watchlist), "asset", "left_semi")
     KJ.clean_ticks(watched.select(schemas.RAW_PRICES.fieldNames()), root)
-    return C.asset_correlation(KJ.read_clean(spark, root), watchlist)
+    return KJ.read_clean(spark, root), watchlist
+
+
+def asset_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of hourly returns for every pair of watched assets, from cleaned ticks."""
+    return C.asset_correlation(*_watched_clean_ticks(spark, tables_dir))
+
+
+def market_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly index of all watched assets, each weighing the same, from cleaned ticks."""
+    return M.market_index(*_watched_clean_ticks(spark, tables_dir))
+
+
+def price_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exponential moving averages over about 5, 10 and 20 ticks, for every tick."""
+    return SM.exponential_averages(_ticks(spark, tables_dir), (5, 10, 20), **_split_stats(spark, tables_dir))
+
+
+def trend_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when each asset rose, fell or stayed flat, for how long and by how much."""
+    return E.trend_episodes(_ticks(spark, tables_dir), 5, **_split_stats(spark, tables_dir))
+
+
+def price_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly price percentiles per asset, from stored daily sketches."""
+    configure(spark)
+    path = run_dir(spark, "price_sketches")
+    KL.sketch_days(tables.raw_prices(spark, tables_dir), path)
+    return KL.weekly_percentiles(spark, path)
+
+
+# First and last day of the report archive (UTC dates).
+ARCHIVE_DAYS = ("2026-05-02", "2026-05-29")
+
+
+def report_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily reports of four weeks as they would have read then, written by report date."""
+    configure(spark)
+    target = run_dir(spark, "report_archive")
+    RJ.write_report_archive(tables.trend_metrics(spark, tables_dir), tables.check_log(spark, tables_dir), *ARCHIVE_DAYS, target)
+    return W.read(spark, target).select(*[name for name, _ in RJ.REPORT_COLUMNS])
 
 
 def trend_signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -618,6 +663,15 @@ def trend_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return STR.read_trends(spark, f"{root}/trend_metrics")
 
 
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each asset went without a tick for over an hour, kept current as ticks stream in."""
+    configure(spark)
+    root = run_dir(spark, "feed_outages")
+    raw = SC.table_stream(spark, tables_dir, "raw_prices")
+    _finish(SO.start_tick_hours(raw, f"{root}/hours", f"{root}/_checkpoint", available_now=True))
+    return SO.read_outages(spark, f"{root}/hours", AS_OF)
+
+
 # --- forecast ----------------------------------------------------------------------
 
 
