@@ -60,13 +60,13 @@ def write_archives(captures: DataFrame, folder: str, revisit_bytes: int = REVISI
     key holds the payload and the others are revisit records that refer to it. A null
     payload is written as an empty one. Characters that may not stand in a header are
     percent-encoded in the url; a null url is empty. Keys are integers; a
-    capture without one gets record ids of its own.
+    capture without one gets record ids of its own, and none refers to it.
     """
     payload = F.coalesce("payload", F.lit(""))
     captures = captures.select("key", "url", payload.alias("payload"), F.sha1(payload.cast("binary")).alias("digest"))
     long_ = captures.where(F.octet_length("payload") >= revisit_bytes)
-    first = long_.groupBy("digest").agg(F.max("key").alias("first"), F.min("key").alias("last")).where("first <> last")
-    captures = captures.join(written(first.select("digest", "first"), "repeated-payloads"), "digest", "left")
+    first = long_.groupBy("digest").agg(F.max("key").alias("first"), F.count("*").alias("n")).where("n > 1")
+    captures = captures.join(written(first.drop("n"), "repeated-payloads"), "digest", "left")
     captures = captures.withColumn("name", F.coalesce(F.col("key").cast("string"), F.concat(F.lit("unnamed-"), F.uuid())))
 
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7f]", "%20")
@@ -84,7 +84,7 @@ def write_archives(captures: DataFrame, folder: str, revisit_bytes: int = REVISI
     records = F.concat(
         _record("request", _record_id(F.col("name"), "request"), "application/http; msgtype=request", F.concat(F.lit("GET "), url, F.lit(" HTTP/1.1\r\n\r\n")), target, together),
         F.lit(_RECORD_END),
-        F.when((F.octet_length("payload") < revisit_bytes) | F.col("first").isNull() | (F.col("first") == F.col("key")), _record("response", response, message, F.concat(http, "payload"), target, digest))
+        F.when((F.octet_length("payload") < revisit_bytes) | F.col("first").isNull() | F.col("first").eqNullSafe(F.col("key")), _record("response", response, message, F.concat(http, "payload"), target, digest))
         .otherwise(_record("revisit", response, message, http, target, digest, profile, refers)),
         F.lit(_RECORD_END),
         _record("metadata", _record_id(F.col("name"), "metadata"), "application/warc-fields", F.concat(F.lit("capture: "), "name"), target, together),
@@ -97,7 +97,7 @@ def _parse(record: bytes, payloads: bool) -> tuple:
     head, _, block = record.partition(_HEADER_END)
     lines = re.findall(r"^([^:\r\n]+):[ \t]*([^\r\n]*)", head.decode("utf-8", "replace"), re.M)
     headers = {name.lower(): value.strip() for name, value in lines}
-    kind, body = headers.get("warc-type"), block[: int(headers["content-length"])]
+    kind, body = headers.get("warc-type"), block[: int(headers.get("content-length", len(block)))]
     size = digest = None
     if kind in ("response", "revisit"):
         http, _, body = body.partition(_HEADER_END)
@@ -149,14 +149,20 @@ def _records(payloads: bool):
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """Read the records of WARC files, gzipped or plain, one file a task.
 
+    A payload may hold whole records of another archive, so only what comes before tells where a
+    record begins. Spark cuts large plain files; their pieces are put in order again first.
+
     payload_bytes and payload_digest (SHA-1 in hex) describe the full payload of responses,
     and of revisits what their headers say of it. body is the payload, or the block of other
     records; with payloads=False it is null for responses. Records cut off at the end of a
     file are left out.
     """
     pieces = spark.read.option("lineSep", _VERSION.decode()).text(folder)
-    lines = pieces.select(F.col("value").cast("binary"), F.col("_metadata.file_path").alias("file"))
-    return in_small_batches(lines).mapInArrow(_records(payloads), _RECORD_SCHEMA)
+    columns = [F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("file")]
+    gzipped = F.col("_metadata.file_path").endswith(".gz")
+    place = [F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("number")]
+    cut = pieces.where(~gzipped).select(*columns, *place).repartition("file").sortWithinPartitions("file", "start", "number")
+    return in_small_batches(pieces.where(gzipped).select(*columns).unionAll(cut.drop("start", "number"))).mapInArrow(_records(payloads), _RECORD_SCHEMA)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
