@@ -1,12 +1,17 @@
 """Web archives, main text and URL filter. All pages are made up for the test."""
 
+import glob
+import gzip
 import hashlib
+import math
 from html.parser import HTMLParser
 
 import pytest
 
 from ticklab.llm.html import extract_text, main_text, page_texts
-from ticklab.llm.urls import judge_urls, judged_pages
+from pyspark.sql import functions as F
+
+from ticklab.llm.urls import OUTLIERS, _shrunk, host_reputation, judge_urls, judged_pages
 from ticklab.llm.warc import archived_pages, assemble_captures, read_records, write_archives
 
 LONG = "WARC/1.1\r\nContent-Length: 7\r\n\r\n" + "é and text " * 100
@@ -42,6 +47,32 @@ def test_pages_without_an_id_are_archived(spark, scratch_dir):
     assert sorted(((r.page_id, r.target_uri, r.payload_bytes, r.n_requests, r.n_metadata) for r in got), key=lambda r: r[1]) == want
 
 
+def test_plain_archives_are_read_alike_however_they_are_cut(spark, scratch_dir):
+    inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" * 40
+    pages = [(i, f"http://a/{i}", f"{i} {inner if i % 3 else 'WARC/1.'}") for i in range(60)]
+    write_archives(spark.createDataFrame(pages, "key long, url string, payload string").coalesce(2), f"{scratch_dir}/gzipped")
+    for i, file in enumerate(glob.glob(f"{scratch_dir}/gzipped/*.gz")):
+        with open(f"{scratch_dir}/plain-{i}.warc", "wb") as out:
+            out.write(gzip.open(file).read())
+    want = sorted(map(str, read_records(spark, f"{scratch_dir}/gzipped").collect()))
+    assert len(want) == 180
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (usual, "1500b"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            assert sorted(map(str, read_records(spark, f"{scratch_dir}/*.warc").collect())) == want
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_equal_payloads_refer_to_a_named_capture(spark, scratch_dir):
+    for i, (keys, kinds) in enumerate([((None, 5), {"revisit": None, "response": 5}), ((None, None), {"response": None}), ((4, 4), {"response": 4})]):
+        write_archives(spark.createDataFrame([(k, "u", LONG) for k in keys], "key long, url string, payload string"), f"{scratch_dir}/{i}")
+        got = assemble_captures(read_records(spark, f"{scratch_dir}/{i}")).collect()
+        assert {r.type for r in got} == set(kinds)
+        assert all(r.refers_to == "<urn:capture:5:response>" for r in got if r.type == "revisit")
+
+
 ARTICLE = "The story of the town is long and it has been told in many ways by the people who live there."
 
 
@@ -196,3 +227,39 @@ def test_every_page_is_judged(spark, sf001):
     got = judged_pages(spark, sf001)
     assert got.columns[:5] == ["page_id", "host", "path", "rule", "verdict"]
     assert got.count() == spark.read.parquet(f"{sf001}/pages.parquet").count()
+
+
+def test_posteriors_equal_those_of_the_mixed_prior(spark):
+    rows = [(0, 0, 0.9), (3, 0, 0.9), (3, 3, 0.9), (300, 0, 0.9), (40, 30, 0.5), (1000, 990, 0.999)]
+    got = _shrunk(spark.createDataFrame(rows, "n long, good long, parent double"), "parent", "share").collect()
+    beyond = sum(n * (g / n - p) ** 2 - p * (1 - p) for n, g, p in rows if n)
+    weight = 1 / min(0.5, max(1e-6, beyond / sum(p * (1 - p) * (n - 1) for n, _, p in rows if n))) - 1
+
+    def log_beta(a, b):
+        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+
+    for r, (n, good, p) in zip(got, rows):
+        parts = []
+        for part, a, b in ((1 - OUTLIERS, weight * p, weight * (1 - p)), (OUTLIERS, 1, 1)):
+            x, y = a + good, b + n - good
+            parts.append((part * math.exp(log_beta(x, y) - log_beta(a, b)), x / (x + y), x * (x + 1) / (x + y) / (x + y + 1)))
+        total = sum(w for w, _, _ in parts)
+        mean, square = (sum(t[0] * t[k] for t in parts) / total for k in (1, 2))
+        assert (r.share, r.share_deviation) == pytest.approx((mean, math.sqrt(square - mean**2)), rel=1e-6)
+
+
+def test_a_bad_host_stands_out_among_many_good_ones(spark):
+    good = spark.range(1_000_000).select(F.concat(F.lit("h"), F.col("id") % 500_000, F.lit(".com")).alias("host"), (F.hash("id") % 10 != 0).cast("int").alias("good"))
+    bad = spark.range(300).select(F.lit("bad.com").alias("host"), F.lit(0).alias("good"))
+    few = spark.range(3).select(F.lit("few.com").alias("host"), F.lit(0).alias("good"))
+    hosts = host_reputation(good.union(bad).union(few))
+    bounds = {r.host: r.upper_bound for r in hosts.where("host in ('bad.com', 'few.com')").collect()}
+    assert bounds["bad.com"] < 0.05 and bounds["few.com"] > 0.5
+    assert hosts.where("upper_bound < 0.5").count() == 1
+
+
+def test_hosts_below_a_shared_suffix_have_reputations_of_their_own(spark):
+    pages = [(f"{name}.blogs.example.net", good) for name, good in (("bad", 0), ("fine", 1)) for _ in range(50)] + [("new.blogs.example.net", None)]
+    pages = spark.createDataFrame(pages, "host string, good int")
+    own = {r.host.split(".")[0]: r.reputation for r in host_reputation(pages, ["blogs.example.net"]).collect()}
+    assert own["bad"] < 0.1 and own["fine"] > 0.9 and 0.3 < own["new"] < 0.7

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ RULES = [
     ("block", "com", "/de/"),
 ]
 
-#: Common public suffixes of two labels; names one label below them are registered domains.
+#: Common public suffixes of more than one label; names one label below them are registered domains.
 SUFFIXES = """
     ac.jp ac.nz ac.uk co.id co.il co.in co.jp co.ke co.kr co.nz co.th co.uk co.za com.ar com.au com.bd com.br com.cn
     com.co com.eg com.hk com.mx com.my com.ng com.pe com.ph com.pk com.sa com.sg com.tr com.tw com.ua com.vn edu.au
@@ -28,6 +31,9 @@ SUFFIXES = """
 #: The bound is BOUND_SDS standard deviations of the posterior above its mean.
 MIN_GOOD, BOUND_SDS = 0.5, 1.645
 
+#: Share of hosts that are expected to have nothing in common with their domain.
+OUTLIERS = 0.01
+
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path of a url; both are empty without `://` or for null."""
@@ -37,25 +43,43 @@ def _host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(url, parts, 2)
 
 
-def _registered_domain(host: Column) -> Column:
-    """The label before the public suffix and the suffix; a host of one label, or an address, is its own."""
+def _registered_domain(host: Column, suffixes: Sequence[str]) -> Column:
+    """The label before the longest public suffix, and the suffix; a host of one label, or an address, is its own."""
     name = F.regexp_replace(F.regexp_extract(host, r"([^@]*)$", 1), r":\d*$", "")
     labels = F.split(name, r"\.")
-    two = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".")
-    three = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), 3), ".")
-    return F.when(name.rlike(r"^[\d.]+$|^\["), name).when(two.isin(SUFFIXES), three).otherwise(two)
+
+    def last(n: int) -> Column:
+        return F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
+
+    domain = last(2)
+    for n in sorted({s.count(".") + 1 for s in suffixes}):
+        domain = F.when(last(n).isin([s for s in suffixes if s.count(".") + 1 == n]), last(n + 1)).otherwise(domain)
+    return F.when(name.rlike(r"^[\d.]+$|^\["), name).otherwise(domain)
 
 
 def _suffix(domain: Column) -> Column:
     return F.when(domain.rlike(r"^[\d.]+$|^\["), F.lit("")).otherwise(F.regexp_replace(domain, r"^[^.]*\.?", ""))
 
 
-def _shrunk(groups: DataFrame, parent: str, name: str) -> DataFrame:
-    """Posterior of each group's share of good pages, with its parent's mean as the prior's.
+def _log_gamma(x: Column) -> Column:
+    """Logarithm of the gamma function of a positive number, by Stirling's series at x + 8."""
+    z = x + 8
+    series = (z - 0.5) * F.ln(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z)
+    product = x
+    for i in range(1, 8):
+        product = product * (x + i)
+    return series - F.ln(product)
+
 
-    groups has n labelled pages, of which `good` were good. How strongly a group is drawn to
-    the prior follows from the beta-binomial distribution: the more the groups' shares
-    scatter beyond what their sizes explain, the weaker the prior (method of moments).
+def _log_beta(a: Column, b: Column) -> Column:
+    return _log_gamma(a) + _log_gamma(b) - _log_gamma(a + b)
+
+
+def _prior_weight(groups: DataFrame, parent: str) -> float:
+    """How many pages the parent's share counts for when a group's share is estimated.
+
+    The more the groups' shares scatter beyond what their sizes explain, the fewer (method of
+    moments for the beta-binomial distribution).
     """
     p = F.col(parent)
     noise = p * (1 - p)
@@ -64,37 +88,70 @@ def _shrunk(groups: DataFrame, parent: str, name: str) -> DataFrame:
         .agg(F.sum(F.col("n") * (F.col("good") / F.col("n") - p) ** 2 - noise), F.sum(noise * (F.col("n") - 1)))
         .first()
     )
-    likeness = min(0.5, max(0.001, (beyond or 0) / room if room else 0.5))
-    weight = F.lit(1 / likeness - 1)
-    return groups.withColumns({name: (F.col("good") + weight * p) / (F.col("n") + weight), f"{name}_weight": F.col("n") + weight})
+    return 1 / min(0.5, max(1e-6, (beyond or 0) / room if room else 0.5)) - 1
+
+
+def _drawn(groups: DataFrame, parent: str, name: str) -> DataFrame:
+    """Posterior mean of each group's share of good pages, with its parent's as the prior's."""
+    weight = _prior_weight(groups, parent)
+    return groups.withColumn(name, (F.col("good") + weight * F.col(parent)) / (F.col("n") + weight))
 
 
-def host_reputation(pages: DataFrame) -> DataFrame:
+def _shrunk(groups: DataFrame, parent: str, name: str) -> DataFrame:
+    """Mean and standard deviation of the posterior of each group's share of good pages.
+
+    groups has n labelled pages, of which `good` were good. The prior mixes two beta
+    distributions: most groups resemble their parent, but a few, OUTLIERS of them, may have any
+    share. So a group with many pages unlike its parent's is judged by its own pages, however
+    much alike the others are.
+    """
+    p, weight = F.col(parent), F.lit(_prior_weight(groups, parent))
+    groups = groups.withColumns({"_a": weight * p, "_b": weight * (1 - p), "_bad": (F.col("n") - F.col("good")).cast("double")})
+    a, b, good, bad = F.col("_a"), F.col("_b"), F.col("good").cast("double"), F.col("_bad")
+    alike = math.log(1 - OUTLIERS) + _log_beta(a + good, b + bad) - _log_beta(a, b)
+    apart = math.log(OUTLIERS) + _log_beta(1 + good, 1 + bad)
+    groups = groups.withColumn("_odd", 1 / (1 + F.exp(alike - apart)))
+
+    def moments(a: Column, b: Column) -> tuple[Column, Column]:
+        mean = a / (a + b)
+        return mean, mean * mean + mean * (1 - mean) / (a + b + 1)
+
+    odd = F.col("_odd")
+    mean, square = ((1 - odd) * x + odd * y for x, y in zip(moments(a + good, b + bad), moments(1 + good, 1 + bad)))
+    deviation = F.sqrt(F.greatest(F.lit(0.0), square - mean * mean))
+    return groups.withColumns({name: mean, f"{name}_deviation": deviation}).drop("_a", "_b", "_bad", "_odd")
+
+
+def host_reputation(pages: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Posterior share of good pages for every host.
 
     pages has host and good (1, 0, or null for pages without a label). Each host is drawn
     to its registered domain, that to its public suffix, and that to the share among all
-    pages; a host without labelled pages takes its domain's share. Returns host, n, good,
-    reputation and its upper bound.
+    pages; a host without labelled pages takes about its domain's share. Returns host, n, good, reputation and its upper bound.
     """
     hosts = pages.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-    domain = _registered_domain(F.col("host"))
+    domain = _registered_domain(F.col("host"), suffixes)
     hosts = written(hosts.withColumn("domain", domain).withColumn("suffix", _suffix(F.col("domain"))), "hosts")
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     domains = written(hosts.groupBy("domain", "suffix").agg(*sums), "domains")
-    suffixes = written(domains.groupBy("suffix").agg(*sums), "suffixes")
-    n, good = suffixes.agg(F.sum("n"), F.sum("good")).first()
-    everywhere = ((good or 0) + 1) / ((n or 0) + 2)
-
-    suffixes = _shrunk(suffixes.withColumn("all", F.lit(everywhere)), "all", "of_suffix").select("suffix", "of_suffix")
-    domains = _shrunk(domains.join(suffixes, "suffix"), "of_suffix", "of_domain").select("domain", "of_domain")
-    hosts = _shrunk(hosts.join(domains, "domain"), "of_domain", "reputation")
-    mean = F.col("reputation")
-    deviation = F.sqrt(mean * (1 - mean) / (F.col("reputation_weight") + 1))
-    return hosts.select("host", "n", "good", "reputation", F.least(F.lit(1.0), mean + BOUND_SDS * deviation).alias("upper_bound"))
-
-
-def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str, str]] = RULES, min_good: float = MIN_GOOD) -> DataFrame:
+    endings = written(domains.groupBy("suffix").agg(*sums), "suffixes")
+    n, good = endings.agg(F.sum("n"), F.sum("good")).first()
+    everywhere = F.lit(((good or 0) + 1) / ((n or 0) + 2))
+
+    endings = _drawn(endings.withColumn("everywhere", everywhere), "everywhere", "of_suffix").select("suffix", "of_suffix")
+    domains = _drawn(domains.join(endings, "suffix"), "of_suffix", "of_domain").select("domain", "of_domain")
+    hosts = _shrunk(written(hosts.join(domains, "domain"), "host-priors"), "of_domain", "reputation")
+    bound = F.least(F.lit(1.0), F.col("reputation") + BOUND_SDS * F.col("reputation_deviation"))
+    return hosts.select("host", "n", "good", "reputation", bound.alias("upper_bound"))
+
+
+def judge_urls(
+    pages: DataFrame,
+    labels: DataFrame,
+    rules: list[tuple[str, str, str]] = RULES,
+    min_good: float = MIN_GOOD,
+    suffixes: Sequence[str] = SUFFIXES,
+) -> DataFrame:
     """Allow or block every page by its url.
 
     pages has page_id, url and key, labels has key and good (1 or 0). A rule (verdict, host,
@@ -103,11 +160,12 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str,
     reputation is below `min_good`. Returns page_id, host, path, rule (host and path, or
     null), verdict, reputation and upper_bound, for every row of pages. Pages without a host
     count as one host. A key that is labelled more than once is good if all its labels are.
+    `suffixes` are the public suffixes of more than one label, such as those of shared blog hosts.
     """
     host, path = _host_and_path(F.col("url"))
     known = labels.where("key is not null").groupBy("key").agg(F.min("good").alias("good"))
     parts = pages.select("page_id", "key", host.alias("host"), path.alias("path"))
-    hosts = written(host_reputation(parts.join(known, "key", "left")), "host-reputation")
+    hosts = written(host_reputation(parts.join(known, "key", "left"), suffixes), "host-reputation")
 
     rule = verdict = F.lit(None).cast("string")
     for decision, of_host, of_path in sorted(rules, key=lambda r: len(r[1] + r[2])):
