@@ -162,3 +162,18 @@ def test_splits_stay_even_despite_an_early_tick_and_a_burst(spark):
     split = with_lookback(ticks, "asset", "t", "id", 4, rows_per_split=100)
     sizes = [r["count"] for r in split.groupBy("_split").count().collect()]
     assert split.where("not _halo").count() == 1001 and max(sizes) <= 170
+
+
+def test_rows_of_hot_assets_are_shuffled_once_for_their_windows(spark):
+    from ticklab.operators.sequence import split_hot_keys
+
+    ticks = spark.sql("SELECT id, 'a' AS asset, timestamp_seconds(id) AS t FROM range(1000)")
+    # Small tables are broadcast anyway; large ones must not depend on that.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tagged, hot = split_hot_keys(ticks, "asset", "t", 100)
+        plan = tagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert hot and "Exchange hashpartitioning" not in plan

@@ -41,7 +41,7 @@ def _starts(ticks: DataFrame, n: int, rows_per_split: int, key_counts: DataFrame
     before = trend_label(momentum_expr(F.col("_older"), F.col("price_before")))
     starts = rows.withColumn("trend_label", label).where(F.col("_older").isNull() | (F.col("trend_label") != before))
     place = F.col("_place") + F.coalesce("_before", F.lit(0))
-    return starts.join(_places_before(framed), ["asset", SPLIT], "left").select(
+    return starts.join(F.broadcast(_places_before(framed)), ["asset", SPLIT], "left").select(
         "id", "asset", "trend_label", "observed_at", "oldest", "price_before", place.alias("place")
     )
 

@@ -9,8 +9,8 @@ every split the L ticks that precede it, or follow it, or both (its *halo*), so
 window can be partitioned by ``(key, split)`` instead:
 
 1. Keys with more than ``rows_per_split`` rows are hot.
-2. Their rows are counted per minute, and whole minutes are dealt to a split until it
-   holds about ``rows_per_split`` rows; other keys stay whole.
+2. Quantiles of their times cut them into splits of about ``rows_per_split`` rows; other
+   keys stay whole. The cuts are broadcast, so rows are tagged without a shuffle.
 3. The last L rows of each hot split (its tail) are found with a ranked window
    that Spark limits map-side (``WindowGroupLimit``), so little is shuffled.
 4. Tails are numbered per key through a running sum over the split table (one
@@ -24,6 +24,8 @@ Callers then window over ``partitionBy(key, "_split")`` and drop ``_halo`` rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,21 +44,29 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def hot_splits(df: DataFrame, key: str, time: str, rows_per_split: int, counts: DataFrame) -> DataFrame:
-    """``(key, _minute, _split)`` for keys holding more than ``rows_per_split`` rows.
+def hot_splits(df: DataFrame, key: str, time: str, rows_per_split: int, counts: DataFrame) -> DataFrame | None:
+    """``(key, _starts)``: when each split but the first begins, for keys holding more than ``rows_per_split`` rows.
 
-    Whole minutes are dealt to a split until it holds that many rows, so splits are even
-    however the rows lie in time. ``counts`` may be an upper bound of the rows per key:
-    it only decides which keys are split.
+    None if there is no such key. Splits hold about that many rows however these lie in
+    time. ``counts`` may be an upper bound of the rows per key: it only decides which keys are split.
     """
-    candidates = counts.where(F.col("_n") > F.lit(rows_per_split)).select(key)
-    minutes = df.join(candidates, on=key, how="left_semi").groupBy(key, _minute(time)).agg(F.count(F.lit(1)).alias("_n"))
-    so_far = F.sum("_n").over(Window.partitionBy(key).orderBy("_minute")) - F.col("_n")
-    return minutes.select(key, "_minute", (F.floor(so_far / F.lit(rows_per_split)) + 1).cast("long").alias(SPLIT))
+    hot = counts.where(F.col("_n") > F.lit(rows_per_split))
+    most = hot.agg(F.max("_n")).first()[0]
+    if most is None:
+        return None
+    # One set of quantiles serves all keys: those with fewer splits take some of them.
+    steps = math.ceil(most / rows_per_split)
+    marks = F.percentile_approx(F.unix_micros(time), [i / steps for i in range(1, steps)], max(10_000, 50 * steps))
+    splits = F.least(F.ceil(F.count(time) / F.lit(rows_per_split)), F.lit(steps))
+    found = df.join(F.broadcast(hot.select(key)), on=key, how="left_semi").groupBy(key).agg(
+        marks.alias("_marks"), splits.alias("_splits")
+    )
 
+    def passed(i: F.Column) -> F.Column:
+        return F.floor(i * F.col("_splits") / F.lit(steps))
 
-def _minute(time: str) -> F.Column:
-    return F.floor(F.unix_micros(F.col(time)) / F.lit(60_000_000)).alias("_minute")
+    starts = F.filter("_marks", lambda _, i: passed(i + 1) > passed(i))
+    return found.select(key, F.array_distinct(starts).alias("_starts"))
 
 
 def split_hot_keys(
@@ -67,15 +77,17 @@ def split_hot_keys(
     Splits of a hot key are time ranges numbered from 1 upwards; rows of equal time share a
     split. Split 0 holds all rows of other keys, and rows without a time.
     """
-    columns = df.columns
     counts = key_counts(df, key) if counts is None else counts
-    if counts.where(F.col("_n") > F.lit(rows_per_split)).isEmpty():
+    splits = hot_splits(df, key, time, rows_per_split, counts)
+    if splits is None:
         return df.withColumn(SPLIT, F.lit(0).cast("long")), False
-    # Checkpointing the splits to the shared folder computes them once.
+    # Checkpointing the splits to the shared folder computes them once. They are few, so
+    # every task gets them all and the rows stay where they are.
     shared_dir(df.sparkSession)
-    splits = hot_splits(df, key, time, rows_per_split, counts).checkpoint(eager=True)
-    tagged = df.withColumn("_minute", _minute(time)).join(splits, on=[key, "_minute"], how="left")
-    return tagged.select(*columns, F.coalesce(SPLIT, F.lit(0).cast("long")).alias(SPLIT)), True
+    tagged = df.join(F.broadcast(splits.checkpoint(eager=True)), on=key, how="left")
+    begun = F.size(F.filter("_starts", lambda start: start <= F.unix_micros(time)))
+    split = F.when(F.col("_starts").isNotNull() & F.col(time).isNotNull(), begun + 1).otherwise(0)
+    return tagged.select(*df.columns, split.cast("long").alias(SPLIT)), True
 
 
 def with_neighbours(
