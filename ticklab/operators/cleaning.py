@@ -13,46 +13,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklab.functions.ticks import INVALID_TICK_SQL, TICKS_CTE, invalid_tick
-from ticklab.operators.sequence import DEFAULT_ROWS_PER_SPLIT, HALO, SPLIT, with_neighbours
+from ticklab.operators.sequence import DEFAULT_ROWS_PER_SPLIT, SPLIT, split_hot_keys
 
 SPIKE_FACTOR = 10.0
 
 
-def first_ticks(valid: DataFrame) -> DataFrame:
-    """The first landed row of each asset and tick time, and how many rows (``copies``) there are."""
-    first = valid.groupBy("asset", "observed_at").agg(
-        F.min("id").alias("id"), F.min_by("price_usd", "id").alias("price_usd"), F.count(F.lit(1)).alias("copies")
+def _edges(tagged: DataFrame) -> DataFrame:
+    """``asset, _split, _earlier, _later``: the prices right before and right after each split of a hot asset.
+
+    Both belong to first landed rows, as those of a repeated tick do not count.
+    """
+    last_first_row = F.struct("observed_at", (-F.col("id")).alias("_last"))
+    ends = tagged.where(F.col(SPLIT) > 0).groupBy("asset", SPLIT).agg(
+        F.min_by("price_usd", F.struct("observed_at", "id")).alias("_first_price"),
+        F.max_by("price_usd", last_first_row).alias("_last_price"),
+    )
+    order = Window.partitionBy("asset").orderBy(SPLIT)
+    return ends.select(
+        "asset", SPLIT, F.lag("_last_price").over(order).alias("_earlier"), F.lead("_first_price").over(order).alias("_later")
     )
-    return first.select("id", "asset", "price_usd", "observed_at", "copies")
 
 
-def judge_spikes(
-    first: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT, counts: DataFrame | None = None
+def judge_ticks(
+    valid: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT, counts: DataFrame | None = None
 ) -> DataFrame:
-    """Each row of ``first_ticks`` with its outcome, ``spike`` or ``clean``."""
-    ticks = first.select("id", "asset", "price_usd", "observed_at")
-    framed = with_neighbours(ticks, "asset", "observed_at", "id", 1, 1, rows_per_split, counts)
-    order = Window.partitionBy("asset", SPLIT).orderBy("observed_at", "id")
+    """Each valid tick with its outcome: ``duplicate``, ``spike`` or ``clean``.
+
+    Rows of equal time share a split, so one exchange serves to find the duplicates and then
+    the neighbours of all other ticks.
+    """
+    columns = ["id", "asset", "price_usd", "observed_at"]
+    tagged, hot = split_hot_keys(valid.select(*columns), "asset", "observed_at", rows_per_split, counts)
+    landed = Window.partitionBy("asset", SPLIT).orderBy("observed_at", "id")
+    repeated = F.coalesce(F.lag("observed_at").over(landed) == F.col("observed_at"), F.lit(False))
+    series = Window.partitionBy("asset", SPLIT, "_repeated").orderBy("observed_at")
+    judged = (
+        tagged.withColumn("_repeated", repeated)
+        .withColumn("_before", F.lag("price_usd").over(series))
+        .withColumn("_after", F.lead("price_usd").over(series))
+    )
     price, before, after = F.col("price_usd"), F.col("_before"), F.col("_after")
+    if hot:
+        judged = judged.join(F.broadcast(_edges(tagged)), ["asset", SPLIT], "left")
+        before, after = F.coalesce(before, "_earlier"), F.coalesce(after, "_later")
     factor = F.lit(SPIKE_FACTOR)
     above = (price > factor * before) & (price > factor * after)
     below = (before > factor * price) & (after > factor * price)
-    return (
-        framed.withColumn("_before", F.lag("price_usd").over(order))
-        .withColumn("_after", F.lead("price_usd").over(order))
-        .where(~F.col(HALO))
-        .select(*ticks.columns, F.when(above | below, "spike").otherwise("clean").alias("outcome"))
-    )
+    outcome = F.when(F.col("_repeated"), "duplicate").when(above | below, "spike").otherwise("clean")
+    return judged.select(*columns, outcome.alias("outcome"))
 
 
-def set_aside(ticks: DataFrame, first: DataFrame) -> DataFrame:
-    """The ``invalid`` and ``duplicate`` rows of ``ticks``; ``first`` is the ``first_ticks`` of its valid rows."""
-    bad = invalid_tick("asset", "price_usd", "observed_at")
-    columns = ["id", "asset", "price_usd", "observed_at"]
-    invalid = ticks.where(bad).select(*columns, F.lit("invalid").alias("outcome"))
-    repeated = first.where("copies > 1").select("asset", "observed_at", F.col("id").alias("_first"))
-    copies = ticks.where(~bad).join(repeated, ["asset", "observed_at"]).where(F.col("id") != F.col("_first"))
-    return invalid.unionByName(copies.select(*columns, F.lit("duplicate").alias("outcome")))
+def invalid_ticks(ticks: DataFrame) -> DataFrame:
+    """The ticks that lack an asset, a price above zero or a time, with that outcome."""
+    bad = ticks.where(invalid_tick("asset", "price_usd", "observed_at"))
+    return bad.select("id", "asset", "price_usd", "observed_at", F.lit("invalid").alias("outcome"))
 
 
 # Reference SQL (DuckDB): every tick with its outcome.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ticklab import schemas
 from ticklab.functions.ticks import utc_day
-from ticklab.operators.cleaning import first_ticks, judge_spikes, set_aside
+from ticklab.operators.cleaning import invalid_ticks, judge_ticks
 from ticklab.operators.sequence import DEFAULT_ROWS_PER_SPLIT
 from ticklab.operators.summaries import valid_ticks
 from ticklab.sources import snapshots
@@ -22,12 +22,11 @@ from ticklab.sources.warehouse import staged
 def clean_ticks(raw: DataFrame, root: str, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> None:
     """Write the clean ticks of ``raw`` and the quarantine as the current tables at ``root``."""
     ticks = parse_ticks(raw)
-    first = staged(first_ticks(valid_ticks(ticks)), "first-ticks")
-    judged = staged(judge_spikes(first, rows_per_split, asset_counts(raw)), "judged-ticks")
+    judged = staged(judge_ticks(valid_ticks(ticks), rows_per_split, asset_counts(raw)), "judged-ticks")
     clean = judged.where(F.col("outcome") == "clean").withColumn("day", utc_day("observed_at"))
     # Ranges of days and times: few files for a quiet day, several even ones for a busy day.
     clean = clean.repartitionByRange("day", "observed_at", "asset").drop("outcome")
-    quarantine = set_aside(ticks, first).unionByName(judged.where(F.col("outcome") != "clean"))
+    quarantine = invalid_ticks(ticks).unionByName(judged.where(F.col("outcome") != "clean"))
     snapshots.publish(root, {"clean": clean, "quarantine": quarantine}, {"clean": ["day"]})
 
 
