@@ -212,3 +212,13 @@ def test_snapshots_of_an_upsert_log_read_the_same(spark, scratch_dir):
         assert sorted(map(tuple, got)) == [(1, "a", 3.0), (2, "b", 5.0), (3, "c", 6.0)]
     assert spark.read.parquet(f"{scratch_dir}/2-snapshots/batch=3").count() == 3
     assert not os.path.exists(f"{scratch_dir}/100-snapshots")
+
+
+def test_first_refresh_batch_looks_for_no_earlier_ticks(spark, scratch_dir, monkeypatch):
+    from builders import frame, ticks
+    from ticklab.streaming import trends as refresh
+
+    monkeypatch.setattr(refresh, "_top_before", None)
+    raw = frame(spark, "raw_prices", ticks([1, 2, 3, 4, 5, 6]))
+    refresh.refresh_batch(spark, raw, 0, f"{scratch_dir}/ticks", f"{scratch_dir}/trends", 5)
+    assert {r.id for r in refresh.read_trends(spark, f"{scratch_dir}/trends").collect()} == {5, 6}

@@ -82,10 +82,15 @@ def refresh_batch(
     )
     stored = spark.read.schema(TICK_STORE).parquet(tick_store).where(F.col(state.BATCH) <= F.lit(int(batch_id)))
     new = stored.where(F.col(state.BATCH) == F.lit(int(batch_id)))
-    first_new = new.groupBy("asset").agg(F.min(F.struct("observed_at", "id")).alias("_first"))
     start_day = new.agg(F.min("day")).first()[0]
     if start_day is None:
         return
+    if stored.where(F.col(state.BATCH) < F.lit(int(batch_id))).isEmpty():
+        # Every stored tick is new: no row needs a lead-in, and none can be left out.
+        ticks = new.select("id", "asset", "price_usd", "observed_at")
+        _log_rows(trend_metrics(ticks, window), trend_table, batch_id)
+        return
+    first_new = new.groupBy("asset").agg(F.min(F.struct("observed_at", "id")).alias("_first"))
     stored = stored.withColumn("_new", F.col(state.BATCH) == F.lit(int(batch_id)))
     columns = ["id", "asset", "price_usd", "observed_at", "_new"]
     horizon = stored.where(F.col("day") >= F.date_sub(F.lit(start_day), horizon_days))
@@ -110,7 +115,10 @@ def refresh_batch(
     # Rows per asset in the horizon bound the windowed rows per touched asset from
     # above (plus the lead-in), read from the asset column alone.
     counts = horizon.groupBy("asset").agg((F.count(F.lit(1)) + F.lit(window)).alias("_n"))
-    rows = trend_metrics(from_first.unionByName(lead_in), window, key_counts=counts, marked="_new")
+    _log_rows(trend_metrics(from_first.unionByName(lead_in), window, key_counts=counts, marked="_new"), trend_table, batch_id)
+
+
+def _log_rows(rows: DataFrame, trend_table: str, batch_id: int) -> None:
     rows = warehouse.null_guard(rows.select(*TREND_COLUMNS), "trend_metrics")
     state.upsert_batch(rows, trend_table, batch_id, ["id"], schemas.TREND_METRICS)
 
