@@ -4,6 +4,7 @@ import pytest
 
 from builders import frame
 from ticklab.operators import cleaning
+from ticklab.plans import trend_job
 from ticklab.sources.tables import only_windowable, parse_ticks
 
 
@@ -22,3 +23,11 @@ def shuffled_joins(df):
 
 def test_cleaning_joins_no_ticks(raw):
     assert shuffled_joins(cleaning.judge_ticks(only_windowable(parse_ticks(raw)), 100)) == 0
+
+
+# Two joins serve the few ticks at the borders of splits.
+BORDER_JOINS = 2
+
+
+def test_fresh_trends_join_only_border_ticks(raw):
+    assert shuffled_joins(trend_job.compute_trends(raw, 5, rows_per_split=100)) <= BORDER_JOINS
