@@ -3,7 +3,7 @@
 import pytest
 
 from builders import frame
-from ticklab.operators import backtest, cleaning
+from ticklab.operators import backtest, cleaning, forecast
 from ticklab.plans import trend_job
 from ticklab.sources.tables import only_windowable, parse_ticks
 
@@ -35,3 +35,7 @@ def test_fresh_trends_join_only_border_ticks(raw):
 
 def test_backtest_joins_only_border_ticks(raw):
     assert shuffled_joins(backtest.signal_pairs(only_windowable(parse_ticks(raw)), 5, 100)) <= BORDER_JOINS
+
+
+def test_forecast_features_join_only_border_ticks(raw):
+    assert shuffled_joins(forecast.window_features(only_windowable(parse_ticks(raw)), 5, rows_per_split=100)) <= BORDER_JOINS
